@@ -103,9 +103,9 @@ class OrderedGroups:
         last_row: int,
         direction: Callable[[str], Column] = F.asc,
     ) -> "OrderedGroups":
-        def so_far(column: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
+        def so_far(column: Column, groups: Sequence[str], order: Sequence[str], up_to: int = last_row) -> Column:
             window = Window.partitionBy(*groups).orderBy(*map(direction, order))
-            return accumulate(column).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+            return accumulate(column).over(window.rowsBetween(Window.unboundedPreceding, up_to))
 
         ordinary = self.ordinary.withColumn(name, so_far(value, self.keys, self.order))
         if self.sliced is None:
@@ -113,7 +113,7 @@ class OrderedGroups:
         slice_keys = [*self.keys, _SLICE]
         summaries = self.sliced.groupBy(*slice_keys).agg(slice_summary.alias("_carried"))
         # At most one row per slice plus one per hot group.
-        carried = F.broadcast(summaries.withColumn("_carried", so_far(F.col("_carried"), self.keys, [_SLICE])))
+        carried = F.broadcast(summaries.withColumn("_carried", so_far(F.col("_carried"), self.keys, [_SLICE], -1)))
         sliced = join_groups(self.sliced.withColumn(name, so_far(value, slice_keys, self.order)), carried, slice_keys)
         sliced = sliced.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried")
         return replace(self, ordinary=ordinary, sliced=sliced)

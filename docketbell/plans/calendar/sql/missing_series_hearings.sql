@@ -1,7 +1,7 @@
 WITH requested AS (
     SELECT series_id, case_id, session_id, hearing_type_id,
-        unnest(generate_series(first_date, last_date, to_days(coalesce(step_days, 1)))) + to_minutes(start_minutes)
-            AS start_at
+        first_date + CAST(unnest(generate_series(0, last_date - first_date, coalesce(step_days, 1))) AS INTEGER)
+            + to_minutes(start_minutes) AS start_at
     FROM hearing_series
     WHERE case_id IS NOT NULL AND session_id IS NOT NULL AND hearing_type_id IS NOT NULL
         AND first_date <= last_date AND coalesce(step_days, 1) >= 1 AND start_minutes BETWEEN 0 AND 1439
