@@ -25,7 +25,7 @@ def court_today(zone: str = COURT_ZONE) -> date:
 
 def court_time(instant: ColumnOrName, zone: str = COURT_ZONE) -> Column:
     """What the court's clock shows at an instant."""
-    utc_clock = _epoch() + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+    utc_clock = _epoch() + _microsecond() * F.unix_micros(instant)
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock)
 
 
@@ -70,7 +70,7 @@ def run_date(start_at: ColumnOrName, lead_days: int = LEAD_DAYS) -> Column:
 
 def wall_micros(wall_clock: ColumnOrName) -> Column:
     """A wall-clock time as a count of microseconds, for measuring and bucketing."""
-    return ((as_column(wall_clock) - _epoch()).cast("decimal(19, 6)") * SECOND).cast("bigint")
+    return F.call_function("div", as_column(wall_clock) - _epoch(), _microsecond())
 
 
 def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
@@ -80,3 +80,7 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")

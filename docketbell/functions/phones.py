@@ -9,27 +9,29 @@ from docketbell.functions.columns import ColumnOrName, as_column
 from docketbell.functions.text import folded, null_if_empty
 from docketbell.settings import TEXTABLE_TYPES
 
-_DIALABLE = r"\A1?([2-9][0-9]{9})\z"
-_EXTENSION = r"\A[^A-Za-z]*+(?i:ext|x)[. ]*+([0-9]+)"
+# An optional 1 and ten digits that start with 2 to 9, amid any punctuation, up to a letter or the end.
+# Java's \d, \p{Alpha} and \p{Alnum} match ASCII only.
+_DIALABLE = r"\A\P{Alnum}*+1?\P{Alnum}*+[2-9](?:\P{Alnum}*+\d){9}\P{Alnum}*+(?!\d)"
+_EXTENSION = r"\A\P{Alpha}*+(?i:ext|x)[. ]*+(\d+)"
 
 
 def digits(number: ColumnOrName = "phone_number") -> Column:
     """The digits ahead of the first letter; what follows a letter is an extension or a note."""
-    return F.regexp_replace(number, r"(?s)[A-Za-z].*|[^0-9A-Za-z]+", "")
+    return F.regexp_replace(number, r"(?s)\P{Alnum}++|\p{Alpha}.*", "")
 
 
 def is_dialable(number: ColumnOrName = "phone_number") -> Column:
-    return digits(number).rlike(_DIALABLE)
+    return as_column(number).rlike(_DIALABLE)
 
 
 def e164(number: ColumnOrName = "phone_number") -> Column:
-    """The number as `+1` and ten digits, or null if it cannot be dialed."""
-    return F.when(is_dialable(number), F.concat(F.lit("+1"), F.substring(digits(number), -10, 10)))
+    """A dialable number as `+1` and ten digits."""
+    return F.concat(F.lit("+1"), F.substring(digits(number), -10, 10))
 
 
 def extension(number: ColumnOrName = "phone_number") -> Column:
-    """The digits after an `ext` or `x` that directly follows a dialable number."""
-    return F.when(is_dialable(number), null_if_empty(F.regexp_extract(number, _EXTENSION, 1)))
+    """The digits after an `ext` or `x` that directly follows the number, or null."""
+    return null_if_empty(F.regexp_extract(number, _EXTENSION, 1))
 
 
 def phone_status(number: ColumnOrName = "phone_number") -> Column:

@@ -36,21 +36,17 @@ def judge_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_defendant_conflicts(court: Tables, minutes: int) -> DataFrame:
     """Count each hearing's conflicts without forming pairs, so a defendant with very many hearings costs no more.
 
-    Hearings are folded into slots of one defendant, room and time. Time is cut into blocks as long as the conflict
-    distance; slots with only one room nearby are set aside, and the rest are swept block by block.
+    Hearings with no other session nearby are set aside. The rest are folded into slots of one defendant, room and
+    time, and swept in blocks of time as long as the conflict distance.
     """
     reach = minutes * MINUTE
     named = court.parties.where(~is_unknown_party())
-    cases = court.cases.withColumnRenamed("first_defendant_id", "party_id").join(named, "party_id", "left_semi")
-    time = wall_micros("start_at")
-    hearings = (
-        court.hearings.join(cases, "case_id")
-        .join(court.sessions, "session_id")
-        .withColumns({"time": time, "block": floor_to(time, reach)})
-        .select("hearing_id", "start_at", "block", *_SLOT)
-    )
-    suspects = stage(_near_another_room(stage(hearings), reach))
-    slots = suspects.groupBy("block", *_SLOT).agg(F.count("*").alias("size"), F.min("hearing_id").alias("lowest_id"))
+    cases = court.cases.withColumnRenamed("first_defendant_id", "party_id")
+    hearings = stage(court.hearings.join(cases, "case_id").select("hearing_id", "party_id", "session_id", "start_at"))
+    suspects = _near_another_session(hearings.withColumn("time", wall_micros("start_at")), reach)
+    suspects = suspects.join(named, "party_id", "left_semi").join(court.sessions, "session_id")
+    suspects = stage(suspects.select("hearing_id", "start_at", *_SLOT))
+    slots = suspects.groupBy(*_SLOT).agg(F.count("*").alias("size"), F.min("hearing_id").alias("lowest_id"))
     conflicts = join_groups(suspects, _sweep(slots, reach), _SLOT)
     return conflicts.select("hearing_id", "party_id", "start_at", "conflict_count", "first_conflict_id")
 
@@ -61,16 +57,17 @@ def defendant_conflicts(spark: SparkSession, data_dir: str, *, minutes: int = 60
     return find_defendant_conflicts(Database(spark, data_dir), minutes)
 
 
-def _near_another_room(hearings: DataFrame, reach: int) -> DataFrame:
-    """The hearings whose defendant has more than one room in their own block and the two beside it."""
-    around = F.explode(F.array(*[F.col("block") + shift for shift in (-reach, 0, reach)]))
+def _near_another_session(hearings: DataFrame, reach: int) -> DataFrame:
+    """A cheap first cut: the hearings whose defendant has several sessions in or near the same long period."""
+    time, period = F.col("time"), 24 * reach
+    touched = F.explode(F.array_distinct(F.array(floor_to(time - reach, period), floor_to(time + reach, period))))
     mixed = (
-        hearings.select("party_id", "room_code", around.alias("block"))
-        .groupBy("party_id", "block")
-        .agg((F.min("room_code") != F.max("room_code")).alias("mixed"))
+        hearings.withColumn("period", touched)
+        .groupBy("party_id", "period")
+        .agg((F.min("session_id") != F.max("session_id")).alias("mixed"))
         .where("mixed")
     )
-    return join_groups(hearings, mixed, ["party_id", "block"], "left_semi")
+    return hearings.withColumn("period", floor_to(time, period)).join(stage(mixed), ["party_id", "period"], "left_semi")
 
 
 def _sweep(slots: DataFrame, reach: int) -> DataFrame:
@@ -79,7 +76,8 @@ def _sweep(slots: DataFrame, reach: int) -> DataFrame:
     Those hearings are all of the slot's block, the start of the next block and the end of the previous one. A forward
     and a backward lane per block line them up so that they are exactly the entries ahead of the slot's probe.
     """
-    time, block = F.col("time"), F.col("block")
+    time = F.col("time")
+    block = floor_to(time, reach)
 
     def entry(lane_block: Column, forward: bool, position: Column, probe: bool) -> dict:
         return {"lane": lane_block, "forward": forward, "position": position, "probe": probe}

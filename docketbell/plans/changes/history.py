@@ -1,16 +1,20 @@
 """What the calendar said at each moment."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketbell.jobs import job
 from docketbell.operators.ordering import OrderedGroups
-from docketbell.plans.changes.edits import CHANGE_ORDER, is_delete, usable_changes
+from docketbell.plans.changes.edits import CHANGE_ORDER, apply_winners, is_delete, usable_changes, winning_changes
 from docketbell.schema import HEARING_VALUES
 from docketbell.sources.database import Database
 from docketbell.sources.formats import publish
 from docketbell.sources.storage import output_folder, stage
 
+WEEK_AFTER_EXTRACT = datetime(2024, 3, 12, tzinfo=UTC)
+
 
 def hearing_versions(hearings: DataFrame, changes: DataFrame) -> DataFrame:
     """Every state in which a hearing existed, numbered, with the edits' times as `valid_from` and `valid_to`.
@@ -45,3 +49,10 @@ def hearing_history(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     court = Database(spark, data_dir)
     versions = hearing_versions(court.hearings, court.hearing_changes)
     return publish(versions, f"{output_folder(spark, out_dir)}/hearing_history")
+
+
+@job
+def calendar_at(spark: SparkSession, data_dir: str, *, moment: datetime = WEEK_AFTER_EXTRACT) -> DataFrame:
+    """The calendar as a run at a past moment saw it, which is with only the edits that had been received by then."""
+    court = Database(spark, data_dir)
+    return apply_winners(court.hearings, winning_changes(court.hearing_changes.where(F.col("received_at") <= moment)))

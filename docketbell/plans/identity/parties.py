@@ -7,7 +7,8 @@ from docketbell.functions.names import name_key, names_someone
 from docketbell.jobs import job
 from docketbell.operators.components import connected_components, star_links
 from docketbell.operators.constraints import require_valid
-from docketbell.plans.reminders.recipients import dialable_phones
+from docketbell.operators.joins import join_groups
+from docketbell.plans.reminders.recipients import dialable_phones, hearings_per_recipient, listed_numbers
 from docketbell.schema import CASE_PARTIES, TABLES
 from docketbell.sources.database import Database, Tables
 from docketbell.sources.formats import publish
@@ -32,6 +33,21 @@ def duplicate_party_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_parties(Database(spark, data_dir))
 
 
+def find_borrowable_numbers(court: Tables) -> DataFrame:
+    groups, numbers = stage(linked_parties(court)), stage(listed_numbers(court.phones))
+    # The newest record's number is the likeliest to be current.
+    newest = F.max(F.struct(F.col("party_id").alias("holder_id"), "e164"))
+    offers = groups.join(numbers, "party_id").groupBy("group_id").agg(newest.alias("offer"))
+    unreachable = groups.join(numbers, "party_id", "left_anti").join(hearings_per_recipient(court), "party_id")
+    return join_groups(unreachable, offers, ["group_id"]).select("party_id", "hearing_count", "offer.*")
+
+
+@job
+def numbers_from_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recipients without a usable mobile number, with the one on the newest other record of the same person."""
+    return find_borrowable_numbers(Database(spark, data_dir))
+
+
 def repoint_parties(court: Tables, survivors: DataFrame) -> dict[str, DataFrame]:
     """The tables that mention parties, after each `party_id` in `survivors` gives way to its `survivor_id`."""
 
@@ -50,7 +66,7 @@ def repoint_parties(court: Tables, survivors: DataFrame) -> dict[str, DataFrame]
     return {
         "parties": court.parties.join(survivors, "party_id", "left_anti"),
         "cases": repointed(court.cases, "first_defendant_id"),
-        "case_parties": links.select(*CASE_PARTIES.columns),
+        "case_parties": stage(links.select(*CASE_PARTIES.columns)),
         "phones": repointed(court.phones, "party_id"),
     }
 
@@ -65,9 +81,9 @@ def merge_duplicate_parties(spark: SparkSession, data_dir: str, *, out_dir: str
     merged = court.output(out_dir)
     with scratch_scope(spark):
         replaced = linked_parties(court).where(F.col("party_id") != F.col("group_id"))
-        survivors = publish(replaced.select("party_id", F.col("group_id").alias("survivor_id")), f"{merged.root}/party_map")
-    tables = repoint_parties(court, survivors)
-    side_by_side(spark, lambda name: require_valid(tables[name], TABLES[name]), tables)
-    side_by_side(spark, lambda name: merged.replace(name, tables[name]), tables)
+        survivors = replaced.select("party_id", F.col("group_id").alias("survivor_id"))
+        tables = repoint_parties(court, publish(survivors, f"{merged.root}/party_map"))
+        side_by_side(spark, lambda name: require_valid(tables[name], TABLES[name]), tables)
+        side_by_side(spark, lambda name: merged.replace(name, tables[name]), tables)
     is_first = F.col("party_id").eqNullSafe(F.col("first_defendant_id")).alias("is_first_defendant")
     return merged.case_parties.join(merged.cases, "case_id", "left").select(*CASE_PARTIES.columns, is_first)

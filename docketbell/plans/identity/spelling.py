@@ -1,6 +1,6 @@
 """Names that are one typing error apart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketbell.functions.names import name_key, names_someone
@@ -12,19 +12,21 @@ from docketbell.sources.storage import stage
 def one_edit_pairs(names: DataFrame) -> DataFrame:
     """All pairs among rows with distinct `name`s that one edit turns into each other, as structs `a` and `b`.
 
-    Each name is filed once per position, under what remains when that letter is left out. Two names in one file
-    differ in just that letter, so a file holds at most one name per letter of the alphabet and yields only true
-    pairs. An inserted letter shows as a remainder that is a name itself. The files hold hashes, not text.
+    Each name is filed under what remains when one letter is left out, and under itself. Names with the same remainder
+    and position differ in just that letter, so there is at most one per letter of the alphabet and each meeting is a
+    true pair. An inserted letter shows as a remainder that is a whole name. Only hashes are shuffled, and only once.
     """
     hashed = names.select(F.xxhash64("name").alias("id"), F.struct(*names.columns).alias("row"))
-    position = F.explode(F.sequence(F.lit(1), F.length("row.name"))).alias("position")
-    remainder = F.xxhash64(F.overlay("row.name", F.lit(""), "position", F.lit(1))).alias("remainder")
-    files = hashed.select("*", position).select("id", "position", remainder)
-
-    replaced = files.join(files.withColumnRenamed("id", "other_id"), ["position", "remainder"])
-    replaced = replaced.where(F.col("id") < F.col("other_id")).select("id", "other_id")
-    inserted = files.select("id", F.col("remainder").alias("other_id"))
-    candidates = replaced.unionByName(inserted).join(hashed.toDF("other_id", "other"), "other_id").join(hashed, "id")
+    name, position = F.col("row.name"), F.col("position")
+    remainder = F.when(position == 0, F.col("id")).otherwise(F.xxhash64(F.overlay(name, F.lit(""), position, F.lit(1))))
+    files = hashed.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name))))
+    files = files.select("id", "position", remainder.alias("remainder")).repartition("remainder")
+
+    same_gap = Window.partitionBy("remainder", "position").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    whole_name = F.max(F.when(position == 0, F.col("id"))).over(Window.partitionBy("remainder"))
+    partners = files.select("id", F.array_append(F.collect_list("id").over(same_gap), whole_name).alias("partners"))
+    links = partners.select("id", F.explode("partners").alias("other_id")).where(F.col("id") != F.col("other_id"))
+    candidates = links.join(hashed.toDF("other_id", "other"), "other_id").join(hashed, "id")
 
     # The distance is measured only to rule out a collision of hashes.
     confirmed = candidates.where(F.levenshtein("row.name", "other.name", 1) == 1)

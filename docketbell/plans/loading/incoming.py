@@ -77,10 +77,13 @@ def number_omitted_keys(court: Tables, rows: DataFrame, only: Column | bool = Tr
     The mark is the highest key that is stored or that any row supplies, so a new key collides with nothing.
     """
     keys = stored_keys(court).unionByName(supplied_keys(rows).select(*TABLE_KEY))
-    # One row per loadable table.
-    marks = F.broadcast(keys.groupBy("target_table").agg(F.max("key_value").alias("high_water")))
-    marked = with_key_value(rows).join(marks, "target_table", "left").fillna({"high_water": 0})
-    marked = marked.withColumn("assigned", per_table(lambda spec: is_omitted(spec.key)) & only)
+    mark_of_table = dict(keys.groupBy("target_table").max("key_value").collect())
+    marked = with_key_value(rows).withColumns(
+        {
+            "high_water": per_table(lambda spec: F.lit(mark_of_table.get(spec.name, 0)).cast("bigint")),
+            "assigned": per_table(lambda spec: is_omitted(spec.key)) & only,
+        }
+    )
     return assign_keys(marked, "key_value", F.col("assigned"), F.col("high_water"), ["row_id"], ["target_table"])
 
 

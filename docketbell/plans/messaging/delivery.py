@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docketbell.functions.dates import SECOND, court_date, micros_between
 from docketbell.jobs import job
+from docketbell.operators.joins import join_groups
 from docketbell.operators.quantiles import exact_percentiles
 from docketbell.plans.messaging.events import STATUSES, first_time_of, is_kind
 from docketbell.sources.database import Database
@@ -39,3 +40,25 @@ def summarize_deliveries(events: DataFrame) -> DataFrame:
 def daily_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per court day, how many texts were delivered, failed or are still open, and how fast delivery was."""
     return summarize_deliveries(Database(spark, data_dir).message_events)
+
+
+def find_failing_numbers(events: DataFrame, min_failures: int) -> DataFrame:
+    outcomes = stage(
+        events.where(is_kind("failed", "delivered"))
+        .groupBy("e164", "message_id")
+        .agg(first_time_of("delivered").alias("delivered_at"), first_time_of("failed").alias("failed_at"))
+    )
+    last_delivery = outcomes.groupBy("e164").agg(F.max("delivered_at").alias("last_delivered_at"))
+    failures = join_groups(outcomes.where(F.isnull("delivered_at")), last_delivery, ["e164"])
+    return (
+        failures.where(F.isnull("last_delivered_at") | (F.col("failed_at") > F.col("last_delivered_at")))
+        .groupBy("e164", "last_delivered_at")
+        .agg(F.count("*").alias("failure_count"), F.max("failed_at").alias("last_failed_at"))
+        .where(F.col("failure_count") >= min_failures)
+    )
+
+
+@job
+def failing_numbers(spark: SparkSession, data_dir: str, *, min_failures: int = 2) -> DataFrame:
+    """Numbers whose texts have all failed since their last delivery, and which clerks should replace."""
+    return find_failing_numbers(Database(spark, data_dir).message_events, min_failures)

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketbell.functions.dates import run_date
+from docketbell.functions.dates import court_date, run_date
 from docketbell.jobs import job
-from docketbell.operators.joins import join_groups
+from docketbell.operators.joins import flag_matches, join_groups
 from docketbell.plans.messaging.events import is_kind, opt_out_register
 from docketbell.plans.reminders.pairing import hearings_due
 from docketbell.plans.reminders.recipients import numbers_to_text
@@ -59,3 +59,21 @@ def find_unqueued(court: Tables, as_of: date) -> DataFrame:
 def catch_up_reminders(spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Reminders for the coming week that are due or overdue but were never queued, to make up a missed run."""
     return find_unqueued(Database(spark, data_dir), as_of)
+
+
+def measure_daily_runs(court: Tables) -> DataFrame:
+    queued = court.message_events.where(is_kind("queued"))
+    first_run, last_run = (queued.agg(court_date(edge("occurred_at"))).scalar() for edge in (F.min, F.max))
+    logged = court.hearings.withColumn("as_of", run_date("start_at")).where(F.col("as_of").between(first_run, last_run))
+    owed = flag_matches(numbers_to_text(court, logged), queued, ["hearing_id", "e164"], "queued")
+    return owed.groupBy("as_of").agg(
+        F.count("*").alias("owed_count"),
+        F.count_if("queued").alias("queued_count"),
+        (~F.bool_or("queued")).alias("run_missed"),
+    )
+
+
+@job
+def daily_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run date in the span of the gateway's log, the texts owed and queued, which shows the missed runs."""
+    return measure_daily_runs(Database(spark, data_dir))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from docketbell.functions.dates import HOUR, SECOND, micros_between
 from docketbell.jobs import job
+from docketbell.operators.joins import join_groups
 from docketbell.operators.ordering import OrderedGroups
-from docketbell.plans.messaging.events import is_kind
+from docketbell.plans.messaging.events import consent_commands, is_kind
 from docketbell.sources.database import Database
 from docketbell.sources.storage import stage
 
@@ -35,3 +36,28 @@ def attach_reminders(events: DataFrame, max_wait_hours: int) -> DataFrame:
 def match_replies(spark: SparkSession, data_dir: str, *, max_wait_hours: int = 168) -> DataFrame:
     """Each reply with the reminder it most likely answers: the last one queued for its number in the week before."""
     return attach_reminders(Database(spark, data_dir).message_events, max_wait_hours)
+
+
+def find_texts_after_stop(events: DataFrame) -> DataFrame:
+    commands = stage(consent_commands(events))
+    queued = events.where(is_kind("queued")).select("e164", "occurred_at", "event_id", "message_id", "hearing_id")
+    queued = join_groups(queued, commands.select("e164").distinct(), ["e164"], "left_semi").distinct()
+    timeline = stage(queued.unionByName(commands, allowMissingColumns=True))
+    is_command = F.col("opted_out").isNotNull()
+    # A text queued at the very instant of a STOP could not have known of it.
+    groups = OrderedGroups.of(timeline.withColumn("rank", is_command), ["e164"], ["occurred_at", "rank", "event_id"])
+    decided = groups.previous("command", F.when(is_command, F.struct("opted_out", "occurred_at"))).rows()
+    return decided.where(~is_command & F.col("command.opted_out")).select(
+        "event_id",
+        "message_id",
+        "e164",
+        "hearing_id",
+        F.col("occurred_at").alias("queued_at"),
+        F.col("command.occurred_at").alias("opted_out_at"),
+    )
+
+
+@job
+def texts_after_opt_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that were queued while their number's latest command was STOP, which the court has to account for."""
+    return find_texts_after_stop(Database(spark, data_dir).message_events)

@@ -11,8 +11,13 @@ from docketbell.sources.database import Database
 
 
 def parse_numbers(phones: DataFrame) -> DataFrame:
-    return phones.select(
-        "phone_id", "party_id", phone_status().alias("phone_status"), e164().alias("e164"), extension().alias("extension")
+    valid = F.col("phone_status") == "valid"
+    return phones.withColumn("phone_status", phone_status()).select(
+        "phone_id",
+        "party_id",
+        "phone_status",
+        F.when(valid, e164()).alias("e164"),
+        F.when(valid, extension()).alias("extension"),
     )
 
 

@@ -39,8 +39,10 @@ def hearings_per_recipient(court: Tables) -> DataFrame:
 
 
 def case_reach(court: Tables) -> DataFrame:
-    """Every case with its `reach`, one of the levels above, or null if its first defendant is not linked to it."""
+    """Every case with the `reach` of its first defendant, `party_id`, or null if that party is not linked to it."""
     level = F.when(~is_listed_type(), HAS_PHONE).when(is_dialable(), HAS_DIALABLE).otherwise(HAS_MOBILE)
     best_entry = court.phones.groupBy("party_id").agg(F.max(level).alias("reach"))
-    reached = join_groups(recipients(court), best_entry, ["party_id"], "left").fillna({"reach": HAS_LINK})
-    return court.cases.join(reached.select("case_id", "reach"), "case_id", "left")
+    defendants = court.cases.withColumnRenamed("first_defendant_id", "party_id")
+    linked = defendants.join(court.case_parties, ["case_id", "party_id"], "left")
+    reach = F.when(F.col("case_party_id").isNotNull(), F.coalesce("reach", F.lit(HAS_LINK)))
+    return join_groups(linked, best_entry, ["party_id"], "left").withColumn("reach", reach)

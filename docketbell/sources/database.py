@@ -67,10 +67,12 @@ class Database(Tables):
 
     def stream(self, name: str) -> DataFrame:
         """Read a table's files as they appear, with its declared types and in batches of bounded size."""
-        batch_bytes = self.spark.conf.get(STREAM_BATCH_BYTES, str(16 << 30))
-        reader = self.spark.readStream.schema(TABLES[name].ddl)
+        if not storage.exists(self.spark, self.path(name)):
+            raise FileNotFoundError(f"There is no table at {self.path(name)}.")
+        reader = self.spark.readStream.schema(TABLES[name].ddl).option("recursiveFileLookup", True)
+        reader = reader.option("maxBytesPerTrigger", self.spark.conf.get(STREAM_BATCH_BYTES, str(16 << 30)))
         # A file source takes a folder or a pattern; the braces let the table be a single file too.
-        return reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True).parquet(self.path(f"{{{name}}}"))
+        return reader.parquet(self.path(f"{{{name}}}"))
 
     def has(self, name: str) -> bool:
         """Whether the table was written here completely."""
