@@ -24,8 +24,10 @@ def with_tokens(replies: DataFrame) -> DataFrame:
     return replies.withColumn("tokens", F.concat(words, F.regexp_extract_all(spaced, F.lit("(?s)(?=(...))"), 1)))
 
 
-def fit_intent_model(examples: DataFrame) -> PipelineModel:
-    """Fit a multinomial logistic regression to distinct pairs of `text` and `intent`, weighted by their `count`."""
+def fit_intent_model(labelled: DataFrame) -> PipelineModel:
+    """Fit a multinomial logistic regression, with equal replies folded into one weighted example beforehand."""
+    examples = labelled.groupBy("text", "intent").agg(F.count_distinct("event_id").alias("count"))
+    examples = stage(examples.sortWithinPartitions("text", "intent"))
     labels = StringIndexer(inputCol="intent", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     stages = [
         HashingTF(inputCol="tokens", outputCol="present", numFeatures=HASHED_FEATURES, binary=True),
@@ -56,5 +58,5 @@ def classify_replies(
         return distinct_replies.select("event_id", F.lit(None).cast("string").alias("predicted_intent"))
 
     folder = f"{output_folder(spark, out_dir)}/models/reply_intent"
-    model = fit_or_load(folder, lambda: fit_intent_model(stage(labelled.groupBy("text", "intent").count())), retrain)
+    model = fit_or_load(folder, lambda: fit_intent_model(labelled), retrain)
     return model.transform(with_tokens(distinct_replies)).select("event_id", "predicted_intent")

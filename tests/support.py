@@ -3,11 +3,14 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from docketbell.jobs import Job, plain_sql
@@ -45,7 +48,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -89,6 +92,30 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_after(owner: object, method: str, calls: int) -> Iterator[None]:
+    """Expect the block to be killed right after the given call of a method has done its work."""
+    original, finished = getattr(owner, method), count(1)
+
+    def then_stop(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(finished) == calls:
+            raise Stopped("stopped on purpose")
+        return result
+
+    with patch.object(owner, method, then_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The data files below a folder. Every write names its files anew, so an equal set means no rewrite."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
