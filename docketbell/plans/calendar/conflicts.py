@@ -18,11 +18,11 @@ _SLOT = ["party_id", "room_code", "time"]
 def find_double_bookings(court: Tables) -> DataFrame:
     sessions = court.sessions.withColumn("judge", folded("judge_name")).where(F.col("judge") != "")
     return (
-        court.hearings.join(sessions, "session_id")
-        .groupBy("judge", "start_at", "room_code")
+        court.hearings.groupBy("session_id", "start_at")
         .count()
+        .join(sessions, "session_id")
         .groupBy("judge", "start_at")
-        .agg(F.sort_array(F.collect_list("room_code")).alias("room_codes"), F.sum("count").alias("hearing_count"))
+        .agg(F.sort_array(F.collect_set("room_code")).alias("room_codes"), F.sum("count").alias("hearing_count"))
         .where(F.size("room_codes") > 1)
     )
 

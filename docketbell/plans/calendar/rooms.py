@@ -34,14 +34,15 @@ def daily_docket(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
 
 
 def measure_room_load(court: Tables) -> DataFrame:
-    hearings = join_sessions(court.calendar, court.sessions)
+    sittings = join_sessions(court.calendar.groupBy("session_id", "hearing_date", "start_at").count(), court.sessions)
+    cases = join_sessions(court.calendar, court.sessions).groupBy(*ROOM_DAY)
     busiest = F.min(F.struct((-F.col("count")).alias("negated_count"), "start_at"))
     days = (
-        hearings.groupBy(*ROOM_DAY, "start_at")
-        .count()
+        sittings.groupBy(*ROOM_DAY, "start_at")
+        .agg(F.sum("count").alias("count"))
         .groupBy(*ROOM_DAY)
         .agg(F.sum("count").alias("hearing_count"), busiest.alias("peak"))
-        .join(hearings.groupBy(*ROOM_DAY).agg(F.count_distinct("case_id").alias("case_count")), ROOM_DAY)
+        .join(cases.agg(F.count_distinct("case_id").alias("case_count")), ROOM_DAY)
     )
     # With one row per room and date, the calendar's length bounds each window.
     week = Window.partitionBy("room_code").orderBy(F.unix_date("hearing_date")).rangeBetween(-6, 0)

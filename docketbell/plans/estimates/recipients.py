@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketbell.functions.dates import run_date
 from docketbell.jobs import job
 from docketbell.operators.joins import join_groups
-from docketbell.plans.reminders.pairing import textable_phones
+from docketbell.plans.reminders.pairing import distinct_entries
 from docketbell.plans.reminders.recipients import hearings_per_recipient, listed_numbers, recipients
 from docketbell.sources.database import Database, Tables
 from docketbell.sources.formats import publish
@@ -41,8 +41,9 @@ def approx_monthly_recipients(spark: SparkSession, data_dir: str, *, out_dir: st
 
 def find_frequent_values(court: Tables, min_share: float) -> DataFrame:
     """Exact counts, cheaply: each entry is weighted by its party's hearings instead of being paired with them."""
-    weighted = join_groups(textable_phones(court.phones), hearings_per_recipient(court), ["party_id"])
-    counts = stage(weighted.groupBy("phone_number").agg(F.sum("hearing_count").alias("estimated_count")))
+    weighted = join_groups(distinct_entries(court.phones), hearings_per_recipient(court), ["party_id"])
+    pairs = F.sum(F.col("entry_count") * F.col("hearing_count"))
+    counts = stage(weighted.groupBy("phone_number").agg(pairs.alias("estimated_count")))
     return counts.where(F.col("estimated_count") / counts.agg(F.sum("estimated_count")).scalar() >= min_share)
 
 

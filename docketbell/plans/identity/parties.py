@@ -18,7 +18,7 @@ from docketbell.sources.storage import scratch_scope, side_by_side, stage
 def linked_parties(court: Tables) -> DataFrame:
     """The parties that share a name and a number with another, with `group_id` and `group_size`."""
     named = court.parties.select("party_id", name_key().alias("name")).where(names_someone(F.col("name")))
-    holders = stage(dialable_phones(court.phones).select("party_id", "e164").join(named, "party_id"))
+    holders = stage(dialable_phones(court.phones).select("party_id", "e164").distinct().join(named, "party_id"))
     return connected_components(star_links(holders, ["name", "e164"], "party_id")).withColumnRenamed("node", "party_id")
 
 

@@ -23,9 +23,11 @@ def forecast_rooms(court: Tables, start: date, days: int) -> DataFrame:
     age_weeks = F.floor((F.datediff(F.lit(start), "hearing_date") - 1) / 7)
     history = stage(
         court.calendar.where(F.col("hearing_date") < start)
+        .groupBy("session_id", "hearing_date")
+        .count()
         .join(court.sessions, "session_id")
         .groupBy("room_code", F.weekday("hearing_date").alias("weekday"), age_weeks.alias("age_weeks"))
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     recent_count = F.col("count") * F.pow(F.lit(WEEKLY_DECAY), "age_weeks")
     by_weekday = F.array(*[F.sum(F.when(F.col("weekday") == day, F.col("count")).otherwise(0)) for day in range(7)])

@@ -10,6 +10,7 @@ from docketbell.plans.loading.phones import upsert_phones
 from docketbell.plans.loading.recurring import append_recurring_hearings
 from docketbell.plans.reminders.daily import hearing_reminders
 from docketbell.schema import CASES, LOADABLE, LOOKUPS, PARTIES, STORED
+from docketbell.sources.catalog import register_tables
 from docketbell.sources.database import Database
 from tests.scenarios import TODAY, at, scenario_tables
 from tests.support import assert_matches_sql, assert_same_rows, data_files, rows, stopping_after, write_tables
@@ -35,6 +36,8 @@ def test_a_stopped_build_is_finished_and_a_finished_one_left_alone(spark, awkwar
     files = data_files(out_dir)
     build_court_database(spark, awkward_dir, out_dir=out_dir, namespace="resumed")
     assert data_files(out_dir) == files
+    with pytest.raises(ValueError, match="already registered"):
+        register_tables(Database(spark, awkward_dir), "resumed")
 
 
 def test_a_stopped_load_is_finished_without_loading_a_batch_twice(spark, awkward, awkward_dir, out_dir):
