@@ -1,3 +1 @@
 """Spark jobs for court scheduling data and the text reminders that are sent from it."""
-
-__version__ = "0.1.0"

@@ -38,7 +38,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, folder, file_format, rows = (options.pop(name) for name in ("function", "save", "save_format", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("docketbell").setLevel(logging.INFO)
-    result = function(SparkSession.builder.appName(f"docketbell {function.__name__}").getOrCreate(), **options)
+    builder = SparkSession.builder.appName(f"docketbell {function.__name__}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
+    result = function(spark, **options)
     if folder:
         result.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(folder)
     else:

@@ -20,6 +20,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def matching_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `keys` occur in `others`, which may repeat them any number of times."""
+    return join_groups(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a boolean column that tells whether `others` has a row with the same `keys`."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))

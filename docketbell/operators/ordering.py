@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from docketbell.functions.columns import ColumnOrName
 from docketbell.operators.joins import join_groups
 from docketbell.settings import HOT_GROUP_ROWS
-from docketbell.sources.storage import stage
+from docketbell.sources.storage import stage, stage_sorted, staged_bytes
+
+MAX_BROADCAST_BYTES = 8 << 20
 
 _SLICE = "_slice"
 
@@ -18,17 +20,21 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     """Number each group's rows from 1 without gaps, for groups that are few and large; no `keys` means one group.
 
     A distributed sort cuts the rows into even slices and counts through each. Adding up the slices' sizes, a table
-    with one row per slice of a group, then tells how far each local count has to be shifted.
+    with one row per slice of a group, then tells how far each local count has to be shifted. The rows come back in
+    the order of `keys` and their number.
     """
     if not keys:
         return number_rows(rows.withColumn("_all", F.lit(0)), ["_all"], order, name).drop("_all")
     counters = {_SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    counted = stage(rows.orderBy(*keys, *order).withColumns(counters))
+    counted = stage_sorted(rows.orderBy(*keys, *order).withColumns(counters))
     slices = counted.groupBy(*keys, _SLICE).agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
     last_number = F.sum("size").over(Window.partitionBy(*keys).orderBy(_SLICE))
     shifts = stage(slices.select(*keys, _SLICE, (last_number - F.col("last_serial")).alias("_shift")))
-    numbered = join_groups(counted, shifts, [*keys, _SLICE]).withColumn(name, F.col("_serial") + F.col("_shift"))
-    return numbered.drop(*counters, "_shift")
+    if staged_bytes(shifts) <= MAX_BROADCAST_BYTES:
+        shifted = join_groups(counted, F.broadcast(shifts), [*keys, _SLICE])
+    else:
+        shifted = join_groups(counted, shifts, [*keys, _SLICE]).orderBy("_serial")
+    return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop(*counters, "_shift")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, name: str) -> DataFrame:

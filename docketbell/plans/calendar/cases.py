@@ -15,6 +15,7 @@ from docketbell.sources.storage import stage
 
 
 def next_hearings(court: Tables, as_of: date) -> DataFrame:
+    """A hearing on `as_of` itself is still to come; among hearings that start together the lowest id is next."""
     upcoming = F.col("hearing_date") >= as_of
     per_case = court.calendar.groupBy("case_id").agg(
         F.min(F.when(upcoming, F.struct("start_at", "hearing_id"))).alias("next"),
@@ -38,6 +39,7 @@ def next_hearing_per_case(spark: SparkSession, data_dir: str, *, as_of: date = E
 
 
 def sequence_hearings(hearings: DataFrame) -> DataFrame:
+    """Number each case's hearings by start and id, and measure the calendar days since the one before."""
     sequenced = (
         OrderedGroups.of(hearings, ["case_id"], ["start_at", "hearing_id"])
         .total("sequence_number", F.lit(1))
@@ -63,6 +65,7 @@ def case_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_daily_runs(calendar: DataFrame, min_days: int) -> DataFrame:
+    """One row per unbroken stretch of at least `min_days` dates; a free weekend day ends a stretch too."""
     # With one row per case and date, the calendar's length bounds each window.
     days = calendar.groupBy("case_id", "hearing_date").count()
     run = F.unix_date("hearing_date") - F.row_number().over(Window.partitionBy("case_id").orderBy("hearing_date"))
@@ -86,6 +89,7 @@ def daily_hearing_runs(spark: SparkSession, data_dir: str, *, min_days: int = 3)
 
 
 def summarize_waits(court: Tables) -> DataFrame:
+    """A wait runs from filing to the first hearing's date and may be negative. The percentiles are exact."""
     keys = ["case_type", "filed_month"]
     first_hearings = court.calendar.groupBy("case_id").agg(F.min("hearing_date").alias("heard_on"))
     waits = stage(

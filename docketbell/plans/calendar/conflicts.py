@@ -16,6 +16,7 @@ _SLOT = ["party_id", "room_code", "time"]
 
 
 def find_double_bookings(court: Tables) -> DataFrame:
+    """Judges are told apart by name, ignoring letter case and padding; sessions without a name are left out."""
     sessions = court.sessions.withColumn("judge", folded("judge_name")).where(F.col("judge") != "")
     return (
         court.hearings.groupBy("session_id", "start_at")
@@ -74,7 +75,8 @@ def _sweep(slots: DataFrame, reach: int) -> DataFrame:
     """Per slot with a conflict, the number and lowest id of the hearings within `reach` in other rooms.
 
     Those hearings are all of the slot's block, the start of the next block and the end of the previous one. A forward
-    and a backward lane per block line them up so that they are exactly the entries ahead of the slot's probe.
+    and a backward lane per block line them up so that they are exactly the entries ahead of the slot's probe. A lane
+    holds one defendant's distinct rooms and start times in two blocks, however many hearings share them.
     """
     time = F.col("time")
     block = floor_to(time, reach)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docketbell.jobs import job
 from docketbell.operators.lookups import decode_rooms
 from docketbell.operators.ordering import number_rows
-from docketbell.plans.reminders.pairing import join_hearing_types, join_sessions
+from docketbell.plans.reminders.pairing import describe_hearings, join_sessions
 from docketbell.sources.database import Database, Tables
 from docketbell.sources.day_folders import DayFolders
 from docketbell.sources.storage import output_folder
@@ -15,13 +15,13 @@ ROOM_DAY = ["room_code", "hearing_date"]
 
 
 def docket_entries(court: Tables) -> DataFrame:
-    hearings = join_hearing_types(court.calendar.join(court.cases, "case_id"), court.hearing_types)
-    shown = ["start_at", "case_number", "hearing_type"]
-    entries = join_sessions(hearings, court.sessions).select("hearing_id", *ROOM_DAY, *shown, "judge_name")
-    entries = number_rows(entries, ROOM_DAY, ["start_at", "case_number", "hearing_id"], "docket_position")
-    return decode_rooms(entries, court.lookups).select(
-        "hearing_id", "hearing_date", "room_code", "docket_position", *shown, "court_room", "judge_name"
-    )
+    """Every hearing with its `docket_position`, in order of day, room and position."""
+    docket = ["hearing_date", "room_code"]
+    shown = ["start_at", "case_number", "hearing_type", "court_room", "judge_name"]
+    hearings = describe_hearings(court, court.calendar.join(court.cases, "case_id"))
+    entries = hearings.select("hearing_id", *docket, *shown)
+    entries = number_rows(entries, docket, ["start_at", "case_number", "hearing_id"], "docket_position")
+    return entries.select("hearing_id", *docket, "docket_position", *shown)
 
 
 @job
@@ -34,6 +34,7 @@ def daily_docket(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
 
 
 def measure_room_load(court: Tables) -> DataFrame:
+    """The busiest start is the earliest among equals, and the week is the date and the six before it."""
     sittings = join_sessions(court.calendar.groupBy("session_id", "hearing_date", "start_at").count(), court.sessions)
     cases = join_sessions(court.calendar, court.sessions).groupBy(*ROOM_DAY)
     busiest = F.min(F.struct((-F.col("count")).alias("negated_count"), "start_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docketbell.functions.columns import any_null, first_match
 from docketbell.functions.dates import at_time
 from docketbell.jobs import job
-from docketbell.operators.joins import join_groups
+from docketbell.operators.joins import matching_rows
 from docketbell.operators.schedules import expand_schedule
 from docketbell.schema import HEARING_SERIES, HEARING_VALUES
 from docketbell.sources.database import Database
@@ -30,11 +30,13 @@ def requested_hearings(series: DataFrame) -> DataFrame:
     """One row per hearing that a well-formed series asks for; a series without a step is daily."""
     step = F.coalesce("step_days", F.lit(1))
     days = expand_schedule(series.where(series_fault().isNull()), "first_date", "last_date", step)
-    return days.withColumn("start_at", at_time("day", minute=F.col("start_minutes"))).select("series_id", *HEARING_VALUES)
+    hearings = days.withColumn("start_at", at_time("day", minute=F.col("start_minutes")))
+    return hearings.select("series_id", *HEARING_VALUES)
 
 
 def unscheduled_requests(series: DataFrame, hearings: DataFrame) -> DataFrame:
-    scheduled = join_groups(hearings, series.select("case_id").distinct(), ["case_id"], "left_semi")
+    """Each distinct request that no hearing matches in case, session, type and start, and the series behind it."""
+    scheduled = matching_rows(hearings, series, ["case_id"])
     # Counting both sides together is an anti-join in one shuffle, before which copies of a hearing are folded.
     pooled = requested_hearings(series).unionByName(scheduled, allowMissingColumns=True)
     tallies = pooled.groupBy(*HEARING_VALUES).agg(

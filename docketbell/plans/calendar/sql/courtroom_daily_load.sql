@@ -9,7 +9,7 @@ days AS (
     GROUP BY ALL
 )
 SELECT room_code, hearing_date, description AS court_room, hearing_count, case_count, peak_start_at, peak_count,
-    CAST(sum(hearing_count) OVER (PARTITION BY room_code ORDER BY hearing_date RANGE INTERVAL 6 DAY PRECEDING) AS BIGINT)
-        AS week_count
+    CAST(sum(hearing_count) OVER (PARTITION BY room_code ORDER BY hearing_date RANGE INTERVAL 6 DAY PRECEDING)
+        AS BIGINT) AS week_count
 FROM days
 LEFT JOIN lookups ON lookup_type = 'CourtRoom' AND lookup_code = room_code

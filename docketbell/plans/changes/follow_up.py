@@ -51,6 +51,7 @@ def refresh_reminder_lists(spark: SparkSession, data_dir: str, *, out_dir: str |
 
 
 def notices_due(court: Tables) -> DataFrame:
+    """Compare each hearing's latest edit with what is stored, for the numbers that were reminded before that edit."""
     stored = court.hearings.select(
         "hearing_id", F.col("start_at").alias("old_start_at"), F.col("session_id").alias("old_session_id")
     )

@@ -7,8 +7,8 @@ WITH usable AS (
 steps AS (
     SELECT hearing_id, changed_at,
         row_number() OVER (PARTITION BY hearing_id ORDER BY changed_at NULLS FIRST, change_id) AS step,
-        CASE WHEN change_kind IS DISTINCT FROM 'delete' THEN struct_pack(case_id, session_id, hearing_type_id, start_at) END
-            AS state
+        CASE WHEN change_kind IS DISTINCT FROM 'delete' THEN struct_pack(case_id, session_id, hearing_type_id, start_at)
+        END AS state
     FROM (FROM hearings UNION ALL BY NAME FROM usable)
 ),
 effective AS (

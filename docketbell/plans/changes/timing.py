@@ -10,6 +10,7 @@ from docketbell.sources.database import Database
 
 
 def flag_short_notice(changes: DataFrame) -> DataFrame:
+    """An edit is on `short_notice` if its hearing starts before the day that a run on the edit's date lists."""
     edits = changes.select("change_id", court_time("changed_at").alias("court_time"), "start_at").distinct()
     day = date_of("court_time")
     window_start = day_start(shift_days(day, LEAD_DAYS))

@@ -14,6 +14,7 @@ QUANTILE_ACCURACY = 2000
 
 
 def estimate_case_ages(court: Tables) -> DataFrame:
+    """Per type code the exact number of hearings with a filing date, and ages near the percentiles."""
     age = F.datediff("hearing_date", "filed_date")
     quantiles = F.percentile_approx(age, [percent / 100 for percent in AGE_PERCENTS], QUANTILE_ACCURACY)
     return (
@@ -43,6 +44,8 @@ def draw_sample(hearings: DataFrame, per_stratum: int, seed: int) -> DataFrame:
 
 
 @job
-def sample_hearings_for_review(spark: SparkSession, data_dir: str, *, per_stratum: int = 20, seed: int = 0) -> DataFrame:
+def sample_hearings_for_review(
+    spark: SparkSession, data_dir: str, *, per_stratum: int = 20, seed: int = 0
+) -> DataFrame:
     """A repeatable random sample of hearings from every month and type, for checking reminders by hand."""
     return draw_sample(Database(spark, data_dir).hearings, per_stratum, seed)

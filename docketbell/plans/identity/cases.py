@@ -20,6 +20,7 @@ def case_defendants(court: Tables) -> DataFrame:
 
 
 def group_cases(court: Tables) -> DataFrame:
+    """Per case the lowest id of its group, with the group's numbers of cases and of distinct defendants."""
     defendants = stage(case_defendants(court))
     linked = connected_components(star_links(defendants, ["party_id"], "case_id"))
     linked = stage(linked.withColumnsRenamed({"node": "case_id", "group_size": "case_count"}))

@@ -23,6 +23,7 @@ def linked_parties(court: Tables) -> DataFrame:
 
 
 def group_parties(court: Tables) -> DataFrame:
+    """Per party the lowest id and the size of its group; a party linked to no other is a group of one."""
     grouped = court.parties.select("party_id").join(linked_parties(court), "party_id", "left")
     return grouped.withColumn("group_id", F.coalesce("group_id", "party_id")).fillna({"group_size": 1})
 
@@ -34,6 +35,7 @@ def duplicate_party_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_borrowable_numbers(court: Tables) -> DataFrame:
+    """Per unreachable recipient: their hearings, and a number with the `holder_id` of the record that has it."""
     groups, numbers = stage(linked_parties(court)), stage(listed_numbers(court.phones))
     # The newest record's number is the likeliest to be current.
     newest = F.max(F.struct(F.col("party_id").alias("holder_id"), "e164"))

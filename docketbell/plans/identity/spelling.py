@@ -38,6 +38,7 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
 
 
 def find_similar_names(parties: DataFrame) -> DataFrame:
+    """Pairs of bare-letter names in alphabetical order, with the number of parties that bear each."""
     names = stage(parties.groupBy(name_key().alias("name")).count().where(names_someone(F.col("name"))))
     return one_edit_pairs(names).select(
         F.col("a.name").alias("name_a"),

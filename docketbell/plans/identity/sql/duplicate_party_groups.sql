@@ -1,6 +1,8 @@
 WITH RECURSIVE dialable AS (
     SELECT *, '+1' || right(digits, 10) AS e164, phone_type IN ('CELL', 'MOBILE') AS listed
-    FROM (SELECT *, regexp_replace(regexp_extract(phone_number, '^[^A-Za-z]*'), '[^0-9]', '', 'g') AS digits FROM phones)
+    FROM (
+        SELECT *, regexp_replace(regexp_extract(phone_number, '^[^A-Za-z]*'), '[^0-9]', '', 'g') AS digits FROM phones
+    )
     WHERE regexp_full_match(digits, '1?[2-9][0-9]{9}')
 ),
 named AS (

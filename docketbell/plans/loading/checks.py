@@ -13,6 +13,7 @@ from docketbell.sources.database import Database, Tables
 
 
 def count_missing_values(rows: DataFrame) -> DataFrame:
+    """One row per required column of the loadable tables, all from a single pass."""
     rules = [
         F.struct(
             F.lit(spec.name).alias("target_table"),
@@ -47,6 +48,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_missing_parents(court: Tables, rows: DataFrame) -> DataFrame:
+    """Per reference and missing key, the stored and incoming rows that name it. Any incoming row can be a parent."""
     def pooled(spec: TableSpec, column: str) -> DataFrame:
         values = court[spec.name].select(column, F.lit(True).alias("stored"))
         if spec in LOADABLE:
@@ -73,9 +75,11 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_defaults(rows: DataFrame) -> DataFrame:
+    """Per incoming row of a table with a default: the column, its `final_value`, and whether it was `defaulted`."""
     def report(spec: TableSpec, column: str) -> DataFrame:
         filled = incoming.fill_defaults(rows.where(is_for(spec)).withColumn("defaulted", incoming.is_omitted(column)))
-        return filled.select("row_id", F.lit(column).alias("column_name"), F.col(column).alias("final_value"), "defaulted")
+        final_value = F.col(column).alias("final_value")
+        return filled.select("row_id", F.lit(column).alias("column_name"), final_value, "defaulted")
 
     return stack(report(spec, column) for spec in LOADABLE for column in spec.defaults)
 

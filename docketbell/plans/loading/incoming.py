@@ -51,6 +51,7 @@ def with_key_value(rows: DataFrame) -> DataFrame:
 
 
 def supplied_keys(rows: DataFrame) -> DataFrame:
+    """The rows that supply their own key, with it as `key_value`."""
     return with_key_value(rows).dropna(subset=["key_value"])
 
 
@@ -66,6 +67,7 @@ def fill_defaults(rows: DataFrame, only: Column | bool = True) -> DataFrame:
 
 
 def stored_keys(court: Tables, specs: Iterable[TableSpec] = LOADABLE) -> DataFrame:
+    """Every stored key of the tables, as `target_table` and `key_value`."""
     return stack(
         court.keys_of(spec.name, "key_value").select(F.lit(spec.name).alias("target_table"), "*") for spec in specs
     )
@@ -107,7 +109,8 @@ def repeated_unique_values(court: Tables, rows: DataFrame, *kept: str) -> DataFr
         value = list(spec.unique)
         holders = rows.where(is_for(spec)).dropna(subset=value)
         firsts = holders.groupBy(*value).agg(F.min("row_id").alias("first_row_id"))
-        taken = court[spec.name].join(firsts, value, "left_semi").groupBy(*value).agg(F.min(spec.key).alias("stored_key"))
+        stored = court[spec.name].join(firsts, value, "left_semi")
+        taken = stored.groupBy(*value).agg(F.min(spec.key).alias("stored_key"))
         compared = join_groups(holders, firsts.join(taken, value, "left"), value)
         repeated = compared.where(F.col("stored_key").isNotNull() | (F.col("row_id") > F.col("first_row_id")))
         return repeated.select(*kept, "stored_key", "first_row_id")

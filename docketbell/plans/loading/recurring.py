@@ -47,9 +47,13 @@ def append_recurring_hearings(spark: SparkSession, data_dir: str, *, out_dir: st
 def fill_calendar_gaps(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, load_name: str = "calendar_gaps"
 ) -> DataFrame:
-    """Append only those requested hearings that the calendar lacks, once each, and return the whole calendar."""
+    """Append only those requested hearings that the calendar lacks, once each, and return the whole calendar.
+
+    A `load_name` is loaded only once, so give each later delivery of series its own.
+    """
     source = Database(spark, data_dir)
     database = source.working_copy(out_dir, _CALENDAR_TABLES)
     series = flag_orphans(source.hearing_series, HEARINGS, database, "orphaned").where(~F.col("orphaned"))
-    append_query(database, "hearings", unscheduled_requests(series, database.hearings).select(HEARING_VALUES), load_name)
+    gaps = unscheduled_requests(series, database.hearings)
+    append_query(database, "hearings", gaps.select(*HEARING_VALUES), load_name)
     return database.hearings

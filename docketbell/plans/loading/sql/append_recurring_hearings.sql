@@ -9,4 +9,5 @@ WITH requested AS (
 SELECT (SELECT coalesce(max(hearing_id), 0) FROM hearings) + row_number() OVER (ORDER BY series_id, start_at)
     AS hearing_id, case_id, session_id, hearing_type_id, start_at, series_id
 FROM requested
-SEMI JOIN cases USING (case_id) SEMI JOIN sessions USING (session_id) SEMI JOIN hearing_types USING (hearing_type_id)
+SEMI JOIN cases USING (case_id) SEMI JOIN sessions USING (session_id)
+SEMI JOIN hearing_types USING (hearing_type_id)

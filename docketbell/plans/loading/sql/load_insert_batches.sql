@@ -59,7 +59,8 @@ middle AS (
     SELECT *,
         min(coalesce(own_fault, CASE WHEN
             if(target_table = 'cases', first_defendant_id, party_id) NOT IN
-                (SELECT party_id FROM parties UNION SELECT key_value FROM roots WHERE target_table = 'parties' AND supplies)
+                (SELECT party_id FROM parties
+                 UNION SELECT key_value FROM roots WHERE target_table = 'parties' AND supplies)
         THEN 5 END)) OVER (PARTITION BY batch_id, target_table) AS fault,
         fault IS NULL AND key_value IS NOT NULL AS supplies
     FROM checked
@@ -69,11 +70,14 @@ leaves AS (
     SELECT *,
         min(coalesce(own_fault, CASE WHEN
             case_id NOT IN
-                (SELECT case_id FROM cases UNION SELECT key_value FROM middle WHERE target_table = 'cases' AND supplies)
+                (SELECT case_id FROM cases
+                 UNION SELECT key_value FROM middle WHERE target_table = 'cases' AND supplies)
             OR target_table = 'case_parties' AND party_id NOT IN
-                (SELECT party_id FROM parties UNION SELECT key_value FROM roots WHERE target_table = 'parties' AND supplies)
+                (SELECT party_id FROM parties
+                 UNION SELECT key_value FROM roots WHERE target_table = 'parties' AND supplies)
             OR target_table = 'hearings' AND session_id NOT IN
-                (SELECT session_id FROM sessions UNION SELECT key_value FROM roots WHERE target_table = 'sessions' AND supplies)
+                (SELECT session_id FROM sessions
+                 UNION SELECT key_value FROM roots WHERE target_table = 'sessions' AND supplies)
             OR target_table = 'hearings' AND hearing_type_id NOT IN (SELECT hearing_type_id FROM hearing_types)
         THEN 5 END)) OVER (PARTITION BY batch_id, target_table) AS fault,
         fault IS NULL AND key_value IS NOT NULL AS supplies

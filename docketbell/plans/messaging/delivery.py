@@ -13,6 +13,7 @@ from docketbell.sources.storage import stage
 
 
 def summarize_deliveries(events: DataFrame) -> DataFrame:
+    """A text belongs to the court day of its first event, from which its delay to the first delivery is counted."""
     started_at, delivered_at = F.min("occurred_at"), first_time_of("delivered")
     outcomes = stage(
         events.where(is_kind(*STATUSES))
@@ -43,6 +44,7 @@ def daily_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_failing_numbers(events: DataFrame, min_failures: int) -> DataFrame:
+    """Count each number's undelivered texts that failed after its last delivery, if it ever had one."""
     outcomes = stage(
         events.where(is_kind("failed", "delivered"))
         .groupBy("e164", "message_id")

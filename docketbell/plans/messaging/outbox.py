@@ -49,6 +49,7 @@ def reminder_outbox(
 
 
 def find_unqueued(court: Tables, as_of: date) -> DataFrame:
+    """Per hearing and number with no `queued` event, how many days ago its reminder should have gone out."""
     owed = numbers_to_text(court, hearings_due(court.calendar, as_of, range(1, LEAD_DAYS + 1)))
     queued = court.message_events.where(is_kind("queued")).select("hearing_id", "e164").distinct()
     days_overdue = F.datediff(F.lit(as_of), run_date("start_at")).alias("days_overdue")
@@ -62,6 +63,7 @@ def catch_up_reminders(spark: SparkSession, data_dir: str, *, as_of: date = EXTR
 
 
 def measure_daily_runs(court: Tables) -> DataFrame:
+    """A text is owed per hearing and real number, and counts as queued whenever that happened."""
     queued = court.message_events.where(is_kind("queued"))
     first_run, last_run = (queued.agg(court_date(edge("occurred_at"))).scalar() for edge in (F.min, F.max))
     logged = court.hearings.withColumn("as_of", run_date("start_at")).where(F.col("as_of").between(first_run, last_run))

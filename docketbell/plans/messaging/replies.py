@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docketbell.functions.dates import HOUR, SECOND, micros_between
 from docketbell.jobs import job
-from docketbell.operators.joins import join_groups
+from docketbell.operators.joins import matching_rows
 from docketbell.operators.ordering import OrderedGroups
 from docketbell.plans.messaging.events import consent_commands, is_kind
 from docketbell.sources.database import Database
@@ -39,9 +39,10 @@ def match_replies(spark: SparkSession, data_dir: str, *, max_wait_hours: int = 1
 
 
 def find_texts_after_stop(events: DataFrame) -> DataFrame:
+    """Carry each number's latest command along its timeline to the texts queued after it."""
     commands = stage(consent_commands(events))
     queued = events.where(is_kind("queued")).select("e164", "occurred_at", "event_id", "message_id", "hearing_id")
-    queued = join_groups(queued, commands.select("e164").distinct(), ["e164"], "left_semi").distinct()
+    queued = matching_rows(queued, commands, ["e164"]).distinct()
     timeline = stage(queued.unionByName(commands, allowMissingColumns=True))
     is_command = F.col("opted_out").isNotNull()
     # A text queued at the very instant of a STOP could not have known of it.

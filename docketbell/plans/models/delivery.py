@@ -39,7 +39,7 @@ def message_features(court: Tables, cutoff: datetime) -> DataFrame:
         .groupBy("message_id")
         .agg(first_queued.alias("queued"), failed.alias("failed"))
         .dropna(subset=["queued"])
-        .select("message_id", "failed", "queued.e164", "queued.phone_id", F.col("queued.occurred_at").alias("queued_at"))
+        .select("message_id", "failed", "queued.e164", "queued.phone_id", "queued.occurred_at")
     )
     record = messages.groupBy("e164").agg(F.sum("failed").alias("all_failed"), F.count("failed").alias("all_settled"))
     filings = (
@@ -63,7 +63,7 @@ def message_features(court: Tables, cutoff: datetime) -> DataFrame:
         F.col("landline"),
     ]
     features = [F.round(F.zeroifnull(value.cast("double")), 1).alias(name) for name, value in zip(FEATURES, values)]
-    return described.select("message_id", "queued_at", "failed", *features)
+    return described.select("message_id", F.col("occurred_at").alias("queued_at"), "failed", *features)
 
 
 def fit_failure_model(examples: DataFrame) -> PipelineModel:
@@ -75,7 +75,8 @@ def fit_failure_model(examples: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(labelCol="failed", weightCol="count", regParam=0.01, maxIter=30, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(stage(padded.groupBy("failed", *FEATURES).count()))
+    weighted = padded.groupBy("failed", *FEATURES).count().sortWithinPartitions("failed", *FEATURES)
+    return Pipeline(stages=stages).fit(stage(weighted))
 
 
 @job

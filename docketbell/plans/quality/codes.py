@@ -19,6 +19,7 @@ CODED_COLUMNS = (
 
 
 def decode_coded_columns(court: Tables) -> DataFrame:
+    """One row per coded value. Letter case and spaces matter, in the code and in its family."""
     return stack(
         decode_lookup(court[spec.name], court.lookups, column, family, "description").select(
             F.lit(spec.name).alias("table_name"),
@@ -37,6 +38,7 @@ def decode_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_unmapped_rooms(court: Tables) -> DataFrame:
+    """The suggestion is the first known code that differs from the room's only in letter case or padding."""
     known = lookup_family(court.lookups, ROOM_FAMILY).select(F.col("lookup_code").alias("room_code"))
     per_session = court.hearings.groupBy("session_id").agg(
         F.count("*").alias("hearings"), F.min("start_at").alias("first"), F.max("start_at").alias("last")

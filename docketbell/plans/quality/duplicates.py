@@ -11,6 +11,7 @@ from docketbell.sources.database import Database, Tables
 
 
 def standardize_case_numbers(cases: DataFrame) -> DataFrame:
+    """Per case its `clean_number`, with the first id and count of the cases that share it; others stand alone."""
     number = folded("case_number")
     standard, older = number.rlike(STANDARD_CASE_NUMBER), number.rlike(OLDER_CASE_NUMBER)
     modernized = F.regexp_replace(number, OLDER_CASE_NUMBER, "$2-20$1-$3")
@@ -35,6 +36,7 @@ def normalize_case_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_duplicate_hearings(court: Tables) -> DataFrame:
+    """All but the lowest id of each appearance. Types and rooms are compared by description, as the list shows them."""
     hearings = describe_hearings(court, court.hearings)
     repeated = (
         hearings.groupBy(*APPEARANCE)

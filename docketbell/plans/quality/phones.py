@@ -11,6 +11,7 @@ from docketbell.sources.database import Database
 
 
 def parse_numbers(phones: DataFrame) -> DataFrame:
+    """Per entry its `phone_status`, and for a valid one its `e164` and `extension`."""
     valid = F.col("phone_status") == "valid"
     return phones.withColumn("phone_status", phone_status()).select(
         "phone_id",
@@ -28,6 +29,7 @@ def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_labels(phones: DataFrame) -> DataFrame:
+    """Per entry its `clean_type`, whether the daily list accepts it (`listed`), and whether it should (`missed`)."""
     return phones.select(
         "phone_id",
         "party_id",
@@ -44,6 +46,7 @@ def normalize_phone_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_entry_per_number(phones: DataFrame) -> DataFrame:
+    """Per party and dialable number: the entry to keep, and how many entries and spellings there are."""
     first_mobile = F.min(F.when(is_mobile_type(), F.col("phone_id")))
     return (
         dialable_phones(phones)
@@ -64,6 +67,7 @@ def dedupe_phone_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_shared_numbers(phones: DataFrame, parties: DataFrame) -> DataFrame:
+    """Per number of several stored parties, how many hold it; many surnames suggest an office, not a family."""
     holders = dialable_phones(phones).groupBy("e164", "party_id").count().join(parties, "party_id")
     numbers = holders.groupBy("e164").agg(
         F.count("*").alias("party_count"),

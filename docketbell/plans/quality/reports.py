@@ -25,6 +25,7 @@ def count_flagged(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
 
 
 def audit(court: Tables) -> DataFrame:
+    """One row per check, also if nothing fails it. A record may fail several."""
     sessions = decode_rooms(court.sessions, court.lookups)
     session_checks = {
         "unmapped_room": F.isnull("court_room"),

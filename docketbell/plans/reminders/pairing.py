@@ -51,6 +51,7 @@ def hearings_due(hearings: DataFrame, as_of: date, lead_days: int | Sequence[int
 
 
 def textable_phones(phones: DataFrame, types: Sequence[str] = TEXTABLE_TYPES) -> DataFrame:
+    """The entries labelled exactly as one of `types`."""
     return phones.where(is_listed_type("phone_type", types))
 
 
@@ -66,22 +67,27 @@ def join_codefendants(cases: DataFrame, case_parties: DataFrame) -> DataFrame:
 
 
 def join_phones(rows: DataFrame, phones: DataFrame) -> DataFrame:
+    """Repeat each row for every phone of its party, dropping parties that have none."""
     return rows.join(phones, "party_id")
 
 
 def join_hearings(rows: DataFrame, hearings: DataFrame) -> DataFrame:
+    """Repeat each row for every hearing of its case."""
     return rows.join(hearings, "case_id")
 
 
 def join_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add each hearing's room code and judge. Sessions grow with the calendar, so Spark picks the join."""
     return rows.join(sessions, "session_id")
 
 
 def join_hearing_types(rows: DataFrame, hearing_types: DataFrame) -> DataFrame:
+    """Add each hearing's type code and description."""
     return rows.join(hearing_types, "hearing_type_id")
 
 
 def project_reminders(rows: DataFrame) -> DataFrame:
+    """The columns of the daily list, in their order."""
     return rows.select(*REMINDER_COLUMNS)
 
 
@@ -121,6 +127,7 @@ def distinct_reminders(court: Tables, hearings: DataFrame, types: Sequence[str]
 
 
 def reminders_for(court: Tables, hearings: DataFrame, types: Sequence[str] = TEXTABLE_TYPES) -> DataFrame:
+    """The list rows for a small share of the calendar."""
     return project_reminders(distinct_reminders(court, hearings, types))
 
 

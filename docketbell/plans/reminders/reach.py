@@ -25,6 +25,7 @@ from docketbell.sources.database import Database, Tables
 
 
 def explain_unreachable(court: Tables) -> DataFrame:
+    """Follow each hearing along the daily list's joins and name the first one at which it is lost."""
     hearings = (
         court.hearings.join(court.hearing_types.withColumn("has_type", F.lit(True)), "hearing_type_id", "left")
         .join(court.sessions.withColumn("has_session", F.lit(True)), "session_id", "left")
@@ -52,6 +53,7 @@ def unreachable_hearings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_coverage(court: Tables) -> DataFrame:
+    """Count the hearings whose recipient has any phone, a listed mobile, and a listed mobile that can be dialed."""
     dimensions = ["hearing_month", "hearing_type", "case_type"]
     counts = {
         "hearing_count": F.count("*"),
@@ -81,6 +83,7 @@ def reminder_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weigh_rejected_labels(court: Tables) -> DataFrame:
+    """Per rejected label of dialable entries: their parties' hearings, and those of them that get no text now."""
     dialable = dialable_phones(court.phones)
     holders = dialable.where(~is_listed_type()).groupBy("phone_type", "party_id").count()
     workloads = flag_matches(hearings_per_recipient(court), dialable.where(is_listed_type()), ["party_id"], "reached")
@@ -103,6 +106,7 @@ def missed_phone_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defendants_to_ask(court: Tables, as_of: date, per_room: int) -> DataFrame:
+    """Rank each room's identified first defendants without a usable mobile by their hearings from `as_of` on."""
     reachable = dialable_phones(court.phones.where(is_listed_type())).select("party_id").distinct()
     unreachable = court.parties.where(~is_unknown_party()).join(reachable, "party_id", "left_anti")
     cases = court.cases.withColumnRenamed("first_defendant_id", "party_id").join(unreachable, "party_id", "left_semi")

@@ -12,6 +12,7 @@ from docketbell.sources.database import Database, Tables
 
 
 def one_text_per_number(court: Tables) -> DataFrame:
+    """Per hearing and number of its recipient, the lowest mobile entry that holds it and how many do."""
     mobiles = (
         dialable_phones(court.phones.where(is_mobile_type()))
         .groupBy("party_id", "e164")
@@ -29,11 +30,12 @@ def dedupe_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digest_by_number(court: Tables) -> DataFrame:
+    """Per day and number: the hearings and recipients it is told about, the first start and all case numbers."""
     case_days = court.calendar.groupBy("case_id", "hearing_date").agg(
         F.count("*").alias("hearing_count"), F.min("start_at").alias("start_at")
     )
     contacts = recipients(court).join(listed_numbers(court.phones), "party_id")
-    # A case appears once per number and day by now, so the only list gathered is the one that the digest prints.
+    # A case appears once per number and day by now, so nothing gathered is longer than the list the digest prints.
     return (
         case_days.join(contacts, "case_id")
         .groupBy("hearing_date", "e164")
@@ -53,6 +55,7 @@ def recipient_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_double_texts(court: Tables) -> DataFrame:
+    """Per appearance and number, how many list rows (`text_count`) and spellings (`format_count`) lead to it."""
     # Whether a number repeats depends on the party alone, so only the few such parties are joined to hearings.
     repeated = (
         dialable_phones(distinct_entries(court.phones))

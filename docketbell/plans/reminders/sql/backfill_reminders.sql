@@ -9,5 +9,6 @@ WITH pairs AS (
     LEFT JOIN lookups ON lookup_type = 'CourtRoom' AND lookup_code = room_code
     WHERE party_id = first_defendant_id AND phone_type IN ('CELL', 'MOBILE')
 )
-SELECT DISTINCT as_of, case_id, case_party_id, case_number, hearing_type, start_at, court_room, phone_type, phone_number
+SELECT DISTINCT as_of,
+    case_id, case_party_id, case_number, hearing_type, start_at, court_room, phone_type, phone_number
 FROM pairs

@@ -11,8 +11,9 @@ WITH pairs AS (
 ),
 sizes AS (
     SELECT as_of, count(*) AS paired_rows,
-        count(DISTINCT (case_id, case_party_id, case_number, hearing_type, start_at, court_room, phone_type, phone_number))
-            AS reminder_rows
+        count(DISTINCT (
+            case_id, case_party_id, case_number, hearing_type, start_at, court_room, phone_type, phone_number
+        )) AS reminder_rows
     FROM pairs
     GROUP BY ALL
 )

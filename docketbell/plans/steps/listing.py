@@ -13,7 +13,9 @@ from docketbell.sources.database import Database
 
 
 @job
-def due_hearings(spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_DATE, lead_days: int = LEAD_DAYS) -> DataFrame:
+def due_hearings(
+    spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_DATE, lead_days: int = LEAD_DAYS
+) -> DataFrame:
     """The hearings that a day's run looks at."""
     return pairing.hearings_due(Database(spark, data_dir).calendar, as_of, lead_days)
 

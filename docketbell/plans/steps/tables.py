@@ -39,8 +39,10 @@ def highest_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def registered_row_counts(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Register the tables in a namespace and count their rows through it."""
     namespace = register_tables(Database(spark, data_dir), namespace)
-    counts = (f"SELECT '{spec.name}' AS table_name, count(*) AS row_count FROM {namespace}.{spec.name}" for spec in STORED)
-    return spark.sql(" UNION ALL ".join(counts))
+    return stack(
+        spark.sql(f"SELECT '{spec.name}' AS table_name, count(*) AS row_count FROM {namespace}.{spec.name}")
+        for spec in STORED
+    )
 
 
 @job

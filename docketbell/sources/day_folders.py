@@ -18,6 +18,7 @@ def days_in(rows: DataFrame, day: ColumnOrName) -> list[date]:
 
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     fields = StructType.fromDDL(ddl).fields
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
 
@@ -46,14 +47,12 @@ class DayFolders:
         return rows.select(*StructType.fromDDL(self.ddl).names)
 
     def replace_all(self, rows: DataFrame, *order: str) -> None:
-        """Make `rows` the whole content. Within a day, the files and their rows follow `order`."""
-        self._write(rows.orderBy(self.day_column, *order), "static")
+        """Make `rows`, which must come sorted by day and then by `order`, the whole content in that order."""
+        self._write(rows.sortWithinPartitions(self.day_column, *order), "static")
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make `rows` the content of `days` and leave other days alone. A day without rows is emptied."""
-        published = self.days().intersection(days)
-        if published:
-            rows = storage.stage(rows)
+        """Make `rows`, which must not be read from here, the content of `days`. A day without rows is emptied."""
+        if published := self.days().intersection(days):
             nothing = no_rows(self.spark, self.ddl).drop(self.day_column)
             for day in published.difference(days_in(rows, self.day_column)):
                 nothing.write.mode("overwrite").parquet(self._folder(day))

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -42,8 +43,7 @@ def mark(spark: SparkSession, path: str) -> None:
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the `column=value` folders directly inside a folder, which need not exist."""
-    file_system, pattern = _resolve(spark, f"{folder}/{column}=*")
-    return [status.getPath().getName().partition("=")[2] for status in file_system.globStatus(pattern) or ()]
+    return [name.partition("=")[2] for name in _matches(spark, f"{folder}/{column}=*")]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,12 +58,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, data_dir: str | None = None) -> str:
-    """Where a job writes: `out_dir`, which must not be its input folder, or else a new shared folder."""
+    """Where a job writes: `out_dir`, or else a new shared folder.
+
+    Reruns replace earlier results, so a folder is accepted only if it is new, empty or was made by one of these jobs,
+    and never if it is the job's own input.
+    """
     if out_dir is None:
         out_dir = _new_folder(spark, "output")
         _log.info("No output folder was given; writing to %s", out_dir)
     elif data_dir is not None and qualified(spark, out_dir) == qualified(spark, data_dir):
         raise ValueError(f"The output folder must differ from the input folder {data_dir}.")
+    marker = f"{out_dir}/_DOCKETBELL"
+    if not exists(spark, marker):
+        if _matches(spark, f"{out_dir}/*"):
+            raise ValueError(f"{out_dir} holds other files; choose a new or empty output folder.")
+        mark(spark, marker)
     return out_dir
 
 
@@ -83,8 +92,15 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def staged_bytes(staged: DataFrame) -> int:
+    """The size on disk of rows that `stage` returned."""
+    folders = {unquote(file).rpartition("/")[0] for file in staged.inputFiles()}
+    resolved = (_resolve(staged.sparkSession, folder) for folder in folders)
+    return sum(file_system.getContentSummary(location).getLength() for file_system, location in resolved)
+
+
 def stage_sorted(rows: DataFrame) -> DataFrame:
-    """Compute rows once, keeping their partitions and their order."""
+    """Compute rows once into a reliable checkpoint, which keeps their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -113,6 +129,11 @@ def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())

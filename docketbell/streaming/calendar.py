@@ -10,11 +10,11 @@ from docketbell.plans.reminders.pairing import REMINDER_DDL, reminders_for, with
 from docketbell.schema import HEARING_CHANGES, HEARINGS
 from docketbell.sources.batches import BatchLog, KeyedTable
 from docketbell.sources.database import Database
-from docketbell.sources.day_folders import DayFolders, days_in
+from docketbell.sources.day_folders import DayFolders, days_in, no_rows
 from docketbell.sources.storage import output_folder, stage
 from docketbell.streaming.runner import run_stream
 
-_EDIT_COLUMNS = {column: HEARING_CHANGES.columns[column] for column in (*CHANGE_ORDER, "change_kind")}
+_EDIT_DDL = "changed_at timestamp_ltz, change_id bigint, change_kind string"
 
 
 @job
@@ -46,9 +46,8 @@ def stream_hearing_changes(spark: SparkSession, data_dir: str, *, out_dir: str |
     """
     court = Database(spark, data_dir)
     folder = f"{output_folder(spark, out_dir)}/live_calendar"
-    edit_ddl = ", ".join(f"{column} {sql_type}" for column, sql_type in _EDIT_COLUMNS.items())
-    calendar = KeyedTable(spark, f"{folder}/hearings", f"{HEARINGS.ddl}, {edit_ddl}", ["hearing_id"])
-    calendar.start_from(court.hearings.withColumns({name: F.lit(None).cast(kind) for name, kind in _EDIT_COLUMNS.items()}))
+    calendar = KeyedTable(spark, f"{folder}/hearings", f"{HEARINGS.ddl}, {_EDIT_DDL}", ["hearing_id"])
+    calendar.start_from(court.hearings.unionByName(no_rows(spark, _EDIT_DDL), allowMissingColumns=True))
     quarantine = BatchLog(spark, f"{folder}/quarantine", f"{HEARING_CHANGES.ddl}, reason string")
 
     def on_batch(changes: DataFrame, batch_id: int) -> None:

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from docketbell.functions.columns import ColumnOrName, floor_to
 from docketbell.functions.dates import MINUTE, micros_between
 from docketbell.jobs import job
-from docketbell.operators.joins import join_groups
+from docketbell.operators.joins import matching_rows
 from docketbell.plans.messaging.events import is_kind
 from docketbell.sources.batches import KeyedTable
 from docketbell.sources.database import Database
 from docketbell.sources.storage import output_folder, stage
 from docketbell.streaming.runner import run_stream
 
-CONVERSATION_DDL = "e164 string, started_at timestamp_ltz, ended_at timestamp_ltz, sent_count bigint, reply_count bigint"
-
+_DDL = "e164 string, started_at timestamp_ltz, ended_at timestamp_ltz, sent_count bigint, reply_count bigint"
 _KEY = ["e164", "started_at"]
 
 
@@ -36,7 +35,7 @@ def extend_conversations(known: DataFrame, texts: DataFrame, gap_minutes: int) -
     # Texts within one gap-long stretch of time belong together. Joining them first bounds each number's rows, and so
     # the window below, by the time that has passed and not by its traffic.
     bursts = _join_spans(singles, floor_to(F.unix_micros("started_at"), gap))
-    earlier = join_groups(known, texts.select("e164").distinct(), ["e164"], "left_semi").withColumn("is_new", F.lit(False))
+    earlier = matching_rows(known, texts, ["e164"]).withColumn("is_new", F.lit(False))
 
     in_order = Window.partitionBy("e164").orderBy("started_at", "is_new")
     quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -55,7 +54,7 @@ def stream_conversations(
 ) -> DataFrame:
     """Keep a table of conversations: runs of sent texts and replies with no pause of more than half an hour."""
     folder = f"{output_folder(spark, out_dir)}/conversations"
-    table = KeyedTable(spark, folder, CONVERSATION_DDL, _KEY)
+    table = KeyedTable(spark, folder, _DDL, _KEY)
 
     def on_batch(texts: DataFrame, batch_id: int) -> None:
         changes = extend_conversations(table.read(before=batch_id), stage(texts, spark), gap_minutes)

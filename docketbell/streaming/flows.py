@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketbell.functions.columns import first_match
 from docketbell.jobs import job
 from docketbell.operators.automaton import final_states
-from docketbell.operators.joins import join_groups
+from docketbell.operators.joins import matching_rows
 from docketbell.plans.messaging.events import EVENT_ORDER, is_command, is_kind
 from docketbell.sources.batches import BatchLog, KeyedTable
 from docketbell.sources.database import Database
@@ -25,12 +25,12 @@ class Step(NamedTuple):
 
 # What an unlabelled reply is taken to mean, in order of precedence.
 KEYWORDS = {
-    "opt_out": r"\b(stop|unsubscribe|no more|take me off|(do not|don't) (text|message))\b",
+    "opt_out": r"\b((?<!bus )stop|unsubscribe|no more|take me off|(do not|don't) (text|message))\b",
     "wrong_number": r"\b(wrong (number|person)|equivocado|not my case|nobody here|who is this|this (number|phone))\b",
     "opt_in": r"\b(start|resume|back on|texts again)\b",
-    "reschedule": r"\b(reschedule|can ?not|can't|no puedo|no ride|(another|later) (day|date)|out of town|shift)\b|^no\W*$",
+    "reschedule": r"\b(reschedule|can ?not|can't|no puedo|no ride|(another|later) (day|date)|out of town)\b|^no\W*$",
     "question": r"\b(what|where|when|which|how|do i|can i|is there|d[oó]nde|cu[aá]ndo)\b",
-    "confirm": r"\b(yes|y|ok|okay|s[ií]|confirm(ed)?|got it|see you|will (be there|come)|can make it|calendar)\b|👍",
+    "confirm": r"\b(yes|s[ií]|confirm(ed)?|got it|see you|will (be there|come)|can make it)\b|👍|^(y|ok(ay)?)\W*$",
 }
 SIGNALS = ("reminder", "start", *KEYWORDS, "unclear")
 
@@ -113,7 +113,7 @@ def advance_message_flows(spark: SparkSession, data_dir: str, *, out_dir: str |
     def on_batch(signals: DataFrame, batch_id: int) -> None:
         log.write(signals, batch_id)
         new = log.read([batch_id])
-        earlier = join_groups(log.read(log.batches(before=batch_id)), new.select("e164").distinct(), ["e164"], "left_semi")
+        earlier = matching_rows(log.read(log.batches(before=batch_id)), new, ["e164"])
         positions.upsert(flow_positions(new.unionByName(stage(earlier))), batch_id)
 
     events = Database(spark, data_dir).stream("message_events").where(is_kind("queued", "reply"))

@@ -14,6 +14,7 @@ from docketbell.streaming.runner import maintain
 
 
 def message_statuses(events: DataFrame) -> DataFrame:
+    """Per text its highest-ranking status, with the latest failure's code if that status is `failed`."""
     ranked = F.lit(list(STATUSES))
     status = ranked[F.max(F.array_position(ranked, F.col("event_kind"))) - 1]
     last_failure = F.max(F.when(is_kind("failed"), F.struct(*EVENT_ORDER, "error_code")))
@@ -40,6 +41,7 @@ def stream_message_status(spark: SparkSession, data_dir: str, *, out_dir: str |
 
 
 def hourly_traffic(events: DataFrame, late_minutes: int) -> DataFrame:
+    """Per UTC hour and kind, the distinct events received within `late_minutes` of occurring, and the others."""
     late = micros_between("occurred_at", "received_at") > late_minutes * MINUTE
     return (
         events.dropDuplicates(["event_id"])
@@ -58,8 +60,12 @@ def stream_delivery_windows(
 
 
 def settlement_times(events: DataFrame) -> DataFrame:
-    messages = events.where(is_kind("sent", "delivered", "failed")).groupBy("message_id")
-    return messages.agg(first_time_of("sent").alias("sent_at"), first_time_of("delivered", "failed").alias("settled_at"))
+    """Per text, when it was first sent and when its first result occurred. Repeats cannot change either."""
+    return (
+        events.where(is_kind("sent", "delivered", "failed"))
+        .groupBy("message_id")
+        .agg(first_time_of("sent").alias("sent_at"), first_time_of("delivered", "failed").alias("settled_at"))
+    )
 
 
 @job

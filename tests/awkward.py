@@ -9,20 +9,32 @@ from datetime import UTC, date, datetime, timedelta
 
 from docketbell.schema import LOADABLE
 
-TEXTS = ["", " ", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf\r", "NULL", "\\N", "back\\", "😀", "￮"]
+TEXTS = ["", " ", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf\r", "NULL", "\\N", "back\\", "😀", "\uffee"]
 # Includes names that are garbled on purpose.
-FIRST_NAMES = ["Ana", "ANA", "ana  maria", "Anna", "", "FNU", "fnu x", "Zoë", "Zoë", "ZoÃ«", "\tBo\xa0", "Велко"]
+FIRST_NAMES = ["Ana", "ANA", "ana  maria", "Anna", "", "FNU", "fnu x", "Zoë", "Zoe\u0308", "ZoÃ«", "\tBo\xa0", "Велко"]
 LAST_NAMES = ["Vell", "VELL jr.", "Vel", "Vell, Ana", "Vell , , III", "LNU", "Jr", ", SR", "Voß", "Vall", "", "Vell,IV"]
 PHONE_TYPES = ["CELL", "MOBILE", "CELL", "Cell", " cell phone ", "HOME", "", "CELL ", "MOBILE\t"]
-PHONE_FORMS = ["202-555-01{}", "(202) 555-01{}", "+120255501{}", "20255501{} Ext. 07", "202.555.01{}x", "20255501{}\nx 5"]
+PHONE_FORMS = [
+    "202-555-01{}",
+    "(202) 555-01{}",
+    "+120255501{}",
+    "20255501{} Ext. 07",
+    "202.555.01{}x",
+    "20255501{}\nx 5",
+]
 BAD_PHONES = ["000-000-0000", "55501", "1202555010", "１２３", "call 202-555-0100", "202555010012025550100", *TEXTS]
 ROOMS = ["A1", "A2", "A3", "B1", "a1", " A2", "", "Z9"]
 ROLES = ["DEFENDANT", " defendant ", "PLAINTIFF", "WITNESS", ""]
-REPLIES = ["STOP", " stop ", "Start", "stop please", "STOP\n", "yes", "where is it", "wrong number", "no", "??", "", None]
+NEAR_COMMANDS = ["STOP", " stop ", "Start", "stop please", "STOP\n"]
+REPLIES = [*NEAR_COMMANDS, "yes", "where is it", "wrong number", "no", "??", "", None]
 INTENTS = [None, None, "confirm", "question", "reschedule", "opt_in", "something else"]
 DAYS = [date(2024, 3, day) for day in (12, 10, 4, 5, 6, 8, 9, 11, 13)] + [date(2023, 11, 5), date(2024, 1, 31)]
 MINUTES_OF_DAY = [540, 0, 90, 150, 599, 600, 660, 1410]
-INSTANTS = [datetime(2024, 2, 26, 4, 30, tzinfo=UTC), datetime(2024, 3, 10, 6, tzinfo=UTC), datetime(2023, 11, 5, 5, tzinfo=UTC)]
+INSTANTS = [
+    datetime(2024, 2, 26, 4, 30, tzinfo=UTC),
+    datetime(2024, 3, 10, 6, tzinfo=UTC),
+    datetime(2023, 11, 5, 5, tzinfo=UTC),
+]
 PAUSES = [0, 30, 60, 61, 90, 120, 168 * 60, 169 * 60]
 
 
@@ -110,7 +122,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         rhythm = (pick([1, None, 7, 0, -1, 2**31 - 1]), pick([*MINUTES_OF_DAY, 1439, 1440, -1]))
         return (key, *[maybe(value, 0.03) for value in (*drawn(*hearing_columns[:3]), *span, *rhythm)])
 
-    own_keys = dict(zip((spec.name for spec in LOADABLE), (party_ids, session_ids, case_ids, phone_ids, link_ids, hearing_ids)))
+    key_pools = (party_ids, session_ids, case_ids, phone_ids, link_ids, hearing_ids)
+    own_keys = {spec.name: pool for spec, pool in zip(LOADABLE, key_pools)}
 
     def load_row(key):
         spec = rng.choice(LOADABLE)
@@ -145,12 +158,14 @@ def awkward_tables(seed: int) -> dict[str, list]:
         received_at = occurred_at + timedelta(minutes=pick(PAUSES)) + tick()
         about = (maybe(pick(busy_hearings)), maybe(pick(phone_ids)), pick(["blocked", "landline", None]))
         number = f"+120255501{pick(lines)}"
-        return (key, pick(range(120)), kind, number, occurred_at, received_at, *about, pick(REPLIES[::-1]), pick(INTENTS))
+        message_id, reply = pick(range(120)), (pick(REPLIES[::-1]), pick(INTENTS))
+        return (key, message_id, kind, number, occurred_at, received_at, *about, *reply)
 
     rooms = [("A1", "Main hall"), ("A2", "Main hall"), ("A3", ""), ("B1", 'Annex, "east"\nwing '), ("b1", "Basement")]
+    other_codes = [("CaseType", "TRAFFIC", "Traffic"), ("PhoneType", "CELL", "")]
+    decoys = [("COURTROOM", "Z9", "Retired"), ("CaseType", "A1", "Appeal")]
     return {
-        "lookups": [("CourtRoom", *room) for room in rooms]
-        + [("COURTROOM", "Z9", "Retired"), ("CaseType", "TRAFFIC", "Traffic"), ("PhoneType", "CELL", ""), ("CaseType", "A1", "x")],
+        "lookups": [("CourtRoom", *room) for room in rooms] + other_codes + decoys,
         "hearing_types": [(key, f"T{key}", rng.choice(["Plea", "Plea", "Trial", ""])) for key in type_ids[:-5]],
         "parties": parties,
         "sessions": [(key, *drawn("room_code", "judge_name")) for key in session_ids[:-5]],

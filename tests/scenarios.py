@@ -11,7 +11,7 @@ def at(days_ahead: int, clock: str) -> datetime:
 
 # Per case: what it shows, its hearings, its first defendant's phones, and its rows in today's list.
 CASES = {
-    1: ("later hearings and co-defendants are left out", [at(7, "09:15"), at(21, "09:15")], [("CELL", "2025550141")], 1),
+    1: ("later hearings and co-defendants are out", [at(7, "09:15"), at(21, "09:15")], [("CELL", "2025550141")], 1),
     2: ("both mobile labels count, at a time the clocks skip", [at(7, "02:30")], [("MOBILE", "202.555.0142")], 1),
     3: ("a landline gets nothing", [at(7, "10:45")], [("HOME", "2025550143")], 0),
     4: ("the day's own midnight is in", [at(7, "00:00")], [("CELL", "2025550144"), ("Cell", "2025550154")], 1),
@@ -32,7 +32,9 @@ CASES = {
 
 def scenario_tables() -> dict[str, list]:
     """The first defendant of case `n` is party `100 + n`, linked by row `200 + n`; party 1 is a co-defendant."""
-    hearings = [(case, 2 if case == 11 else 1, 1, start) for case, (_, starts, _, _) in CASES.items() for start in starts]
+    hearings = [
+        (case, 2 if case == 11 else 1, 1, start) for case, (_, starts, _, _) in CASES.items() for start in starts
+    ]
     phones = [(100 + case, *phone) for case, (_, _, entries, _) in CASES.items() for phone in entries]
     return {
         "lookups": [("CourtRoom", "N1", "North hall"), ("Building", "X0", "Old jail")],

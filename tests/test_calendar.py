@@ -23,13 +23,13 @@ def edit(change_id, hearing_id, kind, *values):
 
 def test_conflicts_of_one_very_busy_defendant_match_the_pairwise_count(spark, tmp_path):
     rng = random.Random(3)
-    starts = [at(0, "20:00") + timedelta(minutes=rng.randrange(0, 4000, 5), microseconds=rng.randrange(2)) for _ in range(300)]
+    delays = [timedelta(minutes=rng.randrange(0, 4000, 5), microseconds=rng.randrange(2)) for _ in range(300)]
     data_dir = write_tables(
         tmp_path,
         parties=[(1, "Pat", "Person")],
         cases=[(1, "A", 1, "CRIMINAL", None)],
         sessions=[(key, room, None) for key, room in enumerate("AAAAAABC")],
-        hearings=[(key, 1, rng.randrange(8), 1, start) for key, start in enumerate(starts)],
+        hearings=[(key, 1, rng.randrange(8), 1, at(0, "20:00") + delay) for key, delay in enumerate(delays)],
     )
     assert assert_matches_sql(defendant_conflicts(spark, data_dir), defendant_conflicts, data_dir) > 200
 
@@ -43,7 +43,7 @@ def test_docket_files_are_in_calling_order(spark, awkward_dir, out_dir):
 
 def test_merging_a_feed_again_changes_nothing(spark, awkward, awkward_dir, tmp_path, out_dir):
     once = rows(merge_hearing_changes(spark, awkward_dir, out_dir=out_dir))
-    again = write_tables(tmp_path / "again", hearings=[row[:5] for row in once], hearing_changes=awkward["hearing_changes"])
+    again = write_tables(tmp_path / "again", **awkward | {"hearings": [row[:5] for row in once]})
     assert_same_rows(merge_hearing_changes(spark, again, out_dir=out_dir), once)
     quarantined = spark.read.parquet(f"{out_dir}/quarantine/hearing_changes")
     assert set(rows(quarantined, "reason")) == {("unknown_kind",), ("missing_value",)}
@@ -65,12 +65,13 @@ def test_a_refresh_rewrites_only_the_lists_that_differ(spark, tmp_path, out_dir)
     kept = [(1, 1, 1, 1, at(7, "09:00")), (5, 4, 1, 1, at(9, "09:00"))]
     tables["hearings"] = [*kept, (2, 1, 1, 1, at(7, "09:00")), (3, 2, 1, 1, at(8, "09:00"))]
     moved = (2, 1, 1, at(9, "11:00"))
-    data_dir = write_tables(tmp_path / "in", **tables, hearing_changes=[edit(1, 2, "delete"), edit(2, 3, "update", *moved)])
+    edits = [edit(1, 2, "delete"), edit(2, 3, "update", *moved)]
+    data_dir = write_tables(tmp_path / "in", **tables, hearing_changes=edits)
     backfill_reminders(spark, data_dir, out_dir=out_dir)
     unaffected = data_files(f"{out_dir}/lists/as_of={TODAY}")
 
-    differences = refresh_reminder_lists(spark, data_dir, out_dir=out_dir)
-    assert sorted(rows(differences, "difference", "start_at")) == [("added", at(9, "11:00")), ("removed", at(8, "09:00"))]
+    differences = rows(refresh_reminder_lists(spark, data_dir, out_dir=out_dir), "difference", "start_at")
+    assert sorted(differences) == [("added", at(9, "11:00")), ("removed", at(8, "09:00"))]
     assert data_files(f"{out_dir}/lists/as_of={TODAY}") == unaffected
     edited_dir = write_tables(tmp_path / "edited", **tables | {"hearings": [*kept, (3, *moved)]})
     assert_matches_sql(published_lists(spark, out_dir).read(), backfill_reminders, edited_dir)

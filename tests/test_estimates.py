@@ -59,5 +59,6 @@ def test_the_sample_fills_every_stratum_without_bias(spark, data_dir):
 
 def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, awkward, awkward_dir, tmp_path):
     sample = rows(sample_hearings_for_review(spark, awkward_dir))
-    assert_same_rows(sample_hearings_for_review(spark, write_tables(tmp_path, hearings=awkward["hearings"][::-1])), sample)
+    reversed_dir = write_tables(tmp_path, hearings=awkward["hearings"][::-1])
+    assert_same_rows(sample_hearings_for_review(spark, reversed_dir), sample)
     assert set(rows(sample_hearings_for_review(spark, awkward_dir, seed=1))) != set(sample)

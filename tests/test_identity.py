@@ -18,7 +18,11 @@ def garble(text: str) -> str:
 def test_garbling_is_undone_exactly(spark, tmp_path):
     names = ["Zoë", " Núñez\t", "Велко", "李", "O'Dell", "", "Ãngel", "é😀"]
     spoilers = [str, garble, lambda name: garble(garble(name)), lambda name: unicodedata.normalize("NFD", name)]
-    variants = [(name, spoil(name), index in (1, 2) and not name.isascii()) for name in names for index, spoil in enumerate(spoilers)]
+    variants = [
+        (name, spoil(name), index in (1, 2) and not name.isascii())
+        for name in names
+        for index, spoil in enumerate(spoilers)
+    ]
     parties = [(key, "Ana", spoiled) for key, (_, spoiled, _) in enumerate(variants)]
     expected = [(key, "Ana", name, garbled) for key, (name, _, garbled) in enumerate(variants)]
     parties.append((-1, garble("José"), "Peña"))

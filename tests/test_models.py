@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, rows, run_sql, write_tables
 
 
 def test_the_forecast_beats_the_recent_daily_mean(spark, medium_dir):
-    sql = "SELECT room_code, CAST(start_at AS DATE), count(*) FROM hearings JOIN sessions USING (session_id) GROUP BY ALL"
+    sql = "SELECT room_code, start_at::DATE, count(*) FROM hearings JOIN sessions USING (session_id) GROUP BY ALL"
     actual = {(room, day): count for room, day, count in rows(run_sql(sql, medium_dir))}
     means = {room: 0 for room, day in actual if day < FORECAST_START}
     for (room, day), count in actual.items():
@@ -54,7 +54,10 @@ def test_later_outcomes_do_not_move_a_score(spark, awkward, awkward_dir, tmp_pat
 
 
 def test_later_replies_get_their_label_also_with_the_saved_model(spark, medium_dir, out_dir):
-    sql = f"SELECT DISTINCT event_id, intent FROM message_events WHERE intent NOT NULL AND occurred_at >= '{TRAINING_CUTOFF}'"
+    sql = f"""
+        SELECT DISTINCT event_id, intent FROM message_events
+        WHERE intent IS NOT NULL AND occurred_at >= '{TRAINING_CUTOFF}'
+    """
     later = rows(run_sql(sql, medium_dir))
     predicted = rows(classify_replies(spark, medium_dir, out_dir=out_dir))
     assert len(later) >= 50 and len(set(later) & set(predicted)) >= 0.8 * len(later)

@@ -6,7 +6,7 @@ from itertools import accumulate, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from docketbell.operators import automaton, constraints
+from docketbell.operators import automaton, constraints, ordering
 from docketbell.operators.components import connected_components
 from docketbell.operators.keys import assign_keys, key_high_water
 from docketbell.operators.ordering import OrderedGroups, number_rows, top_rows
@@ -35,10 +35,12 @@ def test_rows_are_numbered_per_group(shuffled, readings):
     assert_same_rows(number_rows(shuffled, ["g"], ["step"], "n"), [(*row, row[1] + 1) for row in readings])
 
 
-def test_numbering_runs_on_across_slices(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, ordering.MAX_BROADCAST_BYTES])
+def test_numbering_runs_on_across_slices_and_keeps_the_order(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_BYTES", broadcast_bytes)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = number_rows(spark.range(5000).repartition(7), [], [F.desc("id")], "n")
-    assert_same_rows(numbered, [(i, 5000 - i) for i in range(5000)])
+    assert rows(numbered) == [(5000 - n, n) for n in range(1, 5001)]
 
 
 @pytest.mark.parametrize("limit", [1000, 2])
@@ -126,7 +128,7 @@ def test_each_broken_rule_is_reported(spark, scenario_dir):
     cases = spark.createDataFrame(cases, CASES.ddl)
     faults = constraints.faulty_keys(cases, CASES, Database(spark, scenario_dir))
     assert dict(rows(faults)) == {2: "unique", 4: "primary_key", 5: "foreign_key", 6: "not_null", None: "not_null"}
-    assert dict(rows(constraints.count_nulls(cases, ["case_number", "case_type"]))) == {"case_number": 2, "case_type": 0}
+    assert rows(constraints.count_nulls(cases, ["case_number", "case_type"])) == [("case_number", 2), ("case_type", 0)]
 
 
 def test_a_composite_key_is_checked_as_a_whole(spark):

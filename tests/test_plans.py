@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketbell.jobs import all_jobs
+from docketbell.operators import ordering
 from docketbell.operators.joins import join_groups
 from docketbell.plans.reminders.daily import hearing_reminders, verify_reminder_counts
 from tests.scenarios import TODAY, at, scenario_tables
@@ -27,7 +28,8 @@ NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
         "frequent_recipients",
     ],
 )
-def test_nothing_is_broadcast_unchecked_crossed_or_run_in_python(spark, small_dir, name):
+def test_nothing_is_broadcast_unchecked_crossed_or_run_in_python(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_BYTES", 0)
     with settings(spark, NOTHING_IS_SMALL):
         plan = final_plan(all_jobs()[name](spark, small_dir))
     assert not re.search("Broadcast|Cartesian|Python", plan)
@@ -41,11 +43,12 @@ def test_the_daily_list_pushes_filters_down_and_reads_only_its_columns(spark, sm
 
 
 def test_the_sample_is_cut_down_before_it_is_shuffled(spark, small_dir):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(all_jobs()["sample_hearings_for_review"](spark, small_dir)))
+    plan = final_plan(all_jobs()["sample_hearings_for_review"](spark, small_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_group(spark):
-    skewed = spark.range(200_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    skewed = spark.range(200_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     miniature = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

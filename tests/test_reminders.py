@@ -63,7 +63,8 @@ def test_repeats_and_codefendants_change_nothing(spark, scenario_dir, tmp_path):
 
 
 def test_lead_times_and_labels_can_be_chosen(spark, scenario_dir):
-    listed = multi_lead_reminders(spark, scenario_dir, as_of=TODAY, lead_days=[7, 1], phone_types=["HOME", "CELL PHONE"])
+    labels = ["HOME", "CELL PHONE"]
+    listed = multi_lead_reminders(spark, scenario_dir, as_of=TODAY, lead_days=[7, 1], phone_types=labels)
     assert rows(listed, "lead_days", "case_id") == [(1, 9), (7, 9), (7, 3)]
 
 
@@ -71,7 +72,8 @@ def test_an_export_replaces_only_its_own_day(spark, scenario_dir, empty_dir, out
     tomorrow = TODAY + timedelta(1)
     for as_of in (tomorrow, TODAY, TODAY):
         export_daily_reminders(spark, scenario_dir, as_of=as_of, out_dir=out_dir, file_formats=["csv"])
-    assert rows(read_exported(spark, out_dir, TODAY, "csv")) == rows(hearing_reminders(spark, scenario_dir, as_of=TODAY))
+    listed = hearing_reminders(spark, scenario_dir, as_of=TODAY)
+    assert rows(read_exported(spark, out_dir, TODAY, "csv")) == rows(listed)
 
     export_daily_reminders(spark, empty_dir, as_of=TODAY, out_dir=out_dir, file_formats=["csv"])
     assert [read_exported(spark, out_dir, day, "csv").count() for day in (TODAY, tomorrow)] == [0, 2]

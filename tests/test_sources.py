@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, data_files, rows
 
 @pytest.mark.parametrize("file_format", formats.FORMATS)
 def test_files_give_back_what_was_written(spark, out_dir, file_format):
-    texts = [None, *TEXTS, '""', "\r", "a\0b", "#", "﻿", " "]
+    texts = [None, *TEXTS, '""', "\r", "a\0b", "#", "\ufeff", "\u2028"]
     written = [(text, datetime(2024, 3, 10, 2, 30, 0, i), date(1500, 1, 1 + i), text) for i, text in enumerate(texts)]
     frame = spark.createDataFrame(written, "a string, at timestamp_ntz, day date, z string")
     assert_same_rows(formats.publish(frame, out_dir, file_format), written)
@@ -45,6 +45,12 @@ def test_a_job_cannot_write_over_its_input(spark, scenario_dir):
         Database(spark, scenario_dir).output(f"file://{scenario_dir}/")
 
 
+def test_a_job_does_not_write_among_other_people_s_files(spark, scenario_dir, out_dir):
+    assert storage.output_folder(spark, out_dir) == storage.output_folder(spark, out_dir)
+    with pytest.raises(ValueError, match="holds other files"):
+        storage.output_folder(spark, scenario_dir)
+
+
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         Database(spark, out_dir).stream("hearings")

@@ -106,8 +106,9 @@ def test_a_waiting_row_is_staged_with_its_defaults_when_its_parent_comes(spark,
 
 def test_flows_end_where_a_plain_replay_does(spark, awkward, awkward_dir, tmp_path):
     events = Database(spark, awkward_dir).message_events.where("event_kind IN ('queued', 'reply')").distinct()
+    signals = rows(events.select("occurred_at", "event_id", "e164", flows.signal().alias("signal")))
     expected = {}
-    for _, _, number, signal in sorted(rows(events.select("occurred_at", "event_id", "e164", flows.signal().alias("s")))):
+    for _, _, number, signal in sorted(signals):
         expected[number] = flows.FLOW[expected.get(number, "new")].branches[signal]
     with settings(spark, {HOT_GROUP_ROWS: 50}):
         job, sink = flows.advance_message_flows, (KeyedTable, "upsert")
