@@ -45,7 +45,7 @@ def refresh_reminder_lists(spark: SparkSession, data_dir: str, *, out_dir: str |
 
     Lists of the stored calendar that were never published in `out_dir` are published first.
     """
-    court = Database(spark, data_dir)
+    court = Database(spark, data_dir).snapshot()
     lists = publish_missing_lists(spark, court, output_folder(spark, out_dir))
     return refresh_lists(court, court.hearing_changes, lists)
 

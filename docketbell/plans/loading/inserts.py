@@ -23,7 +23,7 @@ from docketbell.sources.storage import stage
 def load_feed(database: Database, rows: DataFrame, unit: str) -> DataFrame:
     """Append the rows of every faultless `unit`, quarantine the others, and return the verdict on each row."""
     journal = Journal(database, "load_rows")
-    journal.load(rows, partial(decide_rows, database, unit=unit), "row_id")
+    journal.load(rows, partial(decide_rows, database.snapshot(), unit=unit), "row_id")
     return journal.verdicts("row_id bigint, batch_id bigint, target_table string, reason string, key_value bigint")
 
 
@@ -54,15 +54,15 @@ def append_query(database: Database, table: str, rows: DataFrame, load_name: str
     Absent columns take their defaults, and an absent key is numbered in the order of the other columns. If any row
     breaks a rule, this raises `ConstraintError` and writes nothing.
     """
-    spec = TABLES[table]
+    spec, court = TABLES[table], database.snapshot()
 
     def complete(given: DataFrame) -> DataFrame:
         new = add_omitted_columns(given, spec)
         if spec.key and spec.key not in map(str.lower, given.columns):
-            new = assign_keys(new, spec.key, F.lit(True), key_high_water(spec.key, database[table]), new.columns)
+            new = assign_keys(new, spec.key, F.lit(True), key_high_water(spec.key, court[table]), new.columns)
         new = stage(new)
-        require_valid(new, spec, parents=database)
-        require_valid(database[table].unionByName(new), spec)
+        require_valid(new, spec, parents=court)
+        require_valid(court[table].unionByName(new), spec)
         return new.withColumns({"target_table": F.lit(table), "reason": F.lit(None).cast("string")})
 
     Journal(database, load_name).load(rows, complete)

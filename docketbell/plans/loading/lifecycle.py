@@ -92,7 +92,8 @@ def reanchor_calendar(
 ) -> DataFrame:
     """The reset: load the calendar again with every date moved as if it had been loaded on `as_of`.
 
-    Dates are always moved from the unaltered input, so resetting twice moves them once.
+    Dates are always moved from the unaltered input, so resetting twice moves them once. Cases and hearings that were
+    appended in `out_dir` since are discarded with the rest.
     """
     extract = Database(spark, data_dir)
     database = extract.output(out_dir)

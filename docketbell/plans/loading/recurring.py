@@ -32,7 +32,7 @@ def decide_series(court: Tables, series: DataFrame) -> DataFrame:
 def append_series(database: Database, series: DataFrame) -> DataFrame:
     """Append the hearings of each series not loaded before, and return all that series have brought."""
     journal = Journal(database, "hearing_series")
-    journal.load(series, partial(decide_series, database), "series_id")
+    journal.load(series, partial(decide_series, database.snapshot()), "series_id")
     return journal.verdicts(f"{HEARINGS.ddl}, series_id bigint, reason string").where(F.isnull("reason")).drop("reason")
 
 

@@ -84,7 +84,7 @@ def backfill_reminders(
 ) -> DataFrame:
     """Publish the daily lists of every run date in the calendar; after a stop, only the unfinished ones."""
     out_dir = storage.output_folder(spark, out_dir)
-    return publish_missing_lists(spark, Database(spark, data_dir), out_dir, days_per_step).read()
+    return publish_missing_lists(spark, Database(spark, data_dir).snapshot(), out_dir, days_per_step).read()
 
 
 def _export_folder(out_dir: str, as_of: date, file_format: str) -> str:

@@ -5,6 +5,7 @@ one's input.
 """
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,10 @@ class Tables:
         day = F.col(DAY_COLUMN) if DAY_COLUMN in hearings.columns else date_of("start_at")
         return hearings.select(*HEARINGS.columns, day.alias(DAY_COLUMN))
 
+    def snapshot(self) -> "Tables":
+        """The same tables, each opened only once, so that a long job lists their files once and sees one state."""
+        return Tables(cache(self._scan))
+
     def keys_of(self, name: str, alias: str) -> DataFrame:
         """A table's key column under another name."""
         return self[name].select(F.col(TABLES[name].key).alias(alias))
