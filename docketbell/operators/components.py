@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Group the ids that the two columns of `links` connect, through chains of any length.
 
     Returns `node`, `group_id` (the group's lowest id) and `group_size` for every id linked to another. In each pass
-    every node merges into a nearby leader, which shrinks the graph by a constant factor whatever its shape, so the
-    passes are logarithmic in number and the first one dominates the cost. A node's neighbours are only ever
-    aggregated, never gathered, so hubs are harmless.
+    every node merges into a nearby leader, which leaves a constant share of the nodes whatever the graph's shape, so
+    the passes are logarithmic in number and ever cheaper. A node's neighbours are only ever aggregated, never
+    gathered, and a hub collapses with all its spokes in one pass.
     """
     edges = stage(_simplified(links.toDF("a", "b")))
     merges = []
     while not merges or not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
+        leaders = stage(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         edges = stage(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders)))
 
@@ -44,15 +44,16 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours, and then that one's choice."""
+    """For each node, the one with the lowest hash within two steps of it."""
 
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    winner = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(rows_of({"node": F.col(end), "leader": winner} for end in ("a", "b")))
-    choices = stage(offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader")))
-    return _follow(choices, "leader", choices)
+    lowest = F.min_by("leader", rank("leader")).alias("leader")
+    steps = edges.select(rows_of({"node": F.col(start), "via": F.col(end)} for start, end in ("ab", "ba")))
+    lower_end = F.when(rank("node") < rank("via"), F.col("node")).otherwise(F.col("via"))
+    within_one_step = steps.withColumn("leader", lower_end).groupBy("via").agg(lowest)
+    return join_groups(steps, within_one_step, ["via"]).groupBy("node").agg(lowest)
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

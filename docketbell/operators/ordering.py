@@ -67,14 +67,15 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Find and slice the hot groups. This reads `rows` more than once, so stage them if they are costly."""
         conf = rows.sparkSession.conf
-        tasks = int(conf.get("spark.sql.shuffle.partitions"))
-        large = rows.groupBy(*keys).count().where(F.col("count") > int(conf.get(HOT_GROUP_ROWS, "20000")))
+        tasks, hot_size = int(conf.get("spark.sql.shuffle.partitions")), int(conf.get(HOT_GROUP_ROWS, "20000"))
+        large = rows.groupBy(*keys).count().where(F.col("count") > hot_size)
         # A group outside the `tasks` largest holds less than one task's share, and this bounds the broadcasts below.
-        hot = large.orderBy(F.desc("count"), *keys).limit(tasks).select(*keys).toArrow()
+        hot = large.orderBy(F.desc("count"), *keys).limit(tasks).toArrow()
         if not hot.num_rows:
             return cls(keys, order, rows, None)
-        hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hot, rows.select(*keys).schema))
-        sliced = join_groups(rows, hot_keys, keys, "left_semi").repartitionByRange(4 * tasks, *keys, *order)
+        hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hot, large.schema).select(*keys))
+        slice_count = min(sum(hot["count"].to_pylist()) // hot_size + 1, 4 * tasks)
+        sliced = join_groups(rows, hot_keys, keys, "left_semi").repartitionByRange(slice_count, *keys, *order)
         sliced = stage(sliced.withColumn(_SLICE, F.spark_partition_id()))
         return cls(keys, order, join_groups(rows, hot_keys, keys, "left_anti"), sliced)
 

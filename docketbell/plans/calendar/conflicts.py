@@ -1,6 +1,6 @@
 """People who are due in two rooms at once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docketbell.functions.columns import floor_to, rows_of
@@ -93,7 +93,7 @@ def _sweep(slots: DataFrame, reach: int) -> DataFrame:
     ]
     lined_up = slots.select(*_SLOT, "size", "lowest_id", rows_of(entries))
 
-    def ahead(*also_by: str):
+    def ahead(*also_by: str) -> WindowSpec:
         lane = Window.partitionBy("party_id", "lane", "forward", *also_by)
         return lane.orderBy("position", F.desc("probe"), "lowest_id").rowsBetween(Window.unboundedPreceding, -1)
 

@@ -20,8 +20,9 @@ SKETCH_BITS = 14
 
 def daily_sketches(court: Tables) -> DataFrame:
     """One HyperLogLog `sketch` of the numbers texted per `send_date`."""
-    contacts = recipients(court).join(listed_numbers(court.phones), "party_id")
-    by_day = court.hearings.join(contacts, "case_id").groupBy(run_date("start_at").alias("send_date"))
+    addressed = court.hearings.join(recipients(court), "case_id")
+    party_days = addressed.select("party_id", run_date("start_at").alias("send_date")).distinct()
+    by_day = party_days.join(listed_numbers(court.phones), "party_id").groupBy("send_date")
     return by_day.agg(F.hll_sketch_agg("e164", SKETCH_BITS).alias("sketch"))
 
 

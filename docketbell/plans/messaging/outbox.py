@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from docketbell.functions.dates import court_date, run_date
 from docketbell.jobs import job
-from docketbell.operators.joins import flag_matches, join_groups
+from docketbell.operators.joins import join_groups
 from docketbell.plans.messaging.events import is_kind, opt_out_register
 from docketbell.plans.reminders.pairing import hearings_due
-from docketbell.plans.reminders.recipients import numbers_to_text
+from docketbell.plans.reminders.recipients import listed_numbers, numbers_to_text, recipients
 from docketbell.settings import EXTRACT_DATE, LEAD_DAYS
 from docketbell.sources.batches import BatchLog
 from docketbell.sources.database import Database, Tables
-from docketbell.sources.storage import output_folder
+from docketbell.sources.storage import output_folder, stage
 
 MESSAGE_TEMPLATE = "Court reminder: case %s has a hearing on %s at %s. Reply YES to confirm or STOP to end these texts."
 
@@ -67,11 +67,17 @@ def measure_daily_runs(court: Tables) -> DataFrame:
     queued = court.message_events.where(is_kind("queued"))
     first_run, last_run = (queued.agg(court_date(edge("occurred_at"))).scalar() for edge in (F.min, F.max))
     logged = court.hearings.withColumn("as_of", run_date("start_at")).where(F.col("as_of").between(first_run, last_run))
-    owed = flag_matches(numbers_to_text(court, logged), queued, ["hearing_id", "e164"], "queued")
-    return owed.groupBy("as_of").agg(
-        F.count("*").alias("owed_count"),
-        F.count_if("queued").alias("queued_count"),
-        (~F.bool_or("queued")).alias("run_missed"),
+    due = stage(recipients(court, logged.join(court.cases, "case_id")).select("hearing_id", "party_id", "as_of"))
+    numbers = stage(listed_numbers(court.phones))
+
+    owed = join_groups(due, numbers.groupBy("party_id").count(), ["party_id"])
+    texts = queued.select("hearing_id", "e164").distinct().join(due, "hearing_id").join(numbers, ["party_id", "e164"])
+    return (
+        owed.groupBy("as_of")
+        .agg(F.sum("count").alias("owed_count"))
+        .join(texts.groupBy("as_of").agg(F.count("*").alias("queued_count")), "as_of", "left")
+        .fillna(0)
+        .withColumn("run_missed", F.col("queued_count") == 0)
     )
 
 

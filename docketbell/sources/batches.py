@@ -1,7 +1,8 @@
 """Tables that grow batch by batch. Each batch owns a folder, so replaying it after a stop doubles nothing."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,75 +11,99 @@ from pyspark.sql.types import StructType
 from docketbell.sources import storage
 from docketbell.sources.day_folders import no_rows
 
-COMPACT_AFTER = 16
+FOLD_EVERY = 16
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows of the schema `ddl`, stored under `root/batch=<number>`. Unfinished batches are never read."""
+    """Rows of the schema `ddl`, stored under `root/batch=<number>`."""
 
     spark: SparkSession
     root: str
     ddl: str
 
-    def batches(self, after: int | None = None, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches strictly between the bounds, in order."""
-        numbers = sorted(int(number) for number in storage.partition_values(self.spark, self.root, "batch"))
-        numbers = [n for n in numbers if (after is None or n > after) and (before is None or n < before)]
-        return [number for number in numbers if storage.is_finished(self.spark, self._folder(number))]
+    def finished(self, before: int | None = None) -> Iterator[int]:
+        """The numbers of the batches that were written completely, newest first."""
+        for number in sorted(map(int, storage.partition_values(self.spark, self.root, "batch")), reverse=True):
+            if (before is None or number < before) and storage.is_finished(self.spark, self._folder(number)):
+                yield number
+
+    def next_batch(self) -> int:
+        return next(self.finished(), -1) + 1
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*StructType.fromDDL(self.ddl).names).write.mode("overwrite").parquet(self._folder(batch_id))
 
     def append(self, rows: DataFrame) -> None:
-        """Write the batch after the last finished one."""
-        self.write(rows, max(self.batches(), default=-1) + 1)
+        self.write(rows, self.next_batch())
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        folders = [self._folder(number) for number in (self.batches() if batches is None else batches)]
+        """The rows of the given batches, by default of all finished ones."""
+        folders = [self._folder(number) for number in (self.finished() if batches is None else batches)]
         return self.spark.read.schema(self.ddl).parquet(*folders) if folders else no_rows(self.spark, self.ddl)
 
     def latest(self, before: int | None = None) -> DataFrame:
-        return self.read(self.batches(before=before)[-1:])
+        return self.read(islice(self.finished(before), 1))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id}"
 
 
 class KeyedTable:
-    """A table with one row per key that a stream keeps current.
+    """A table with one row per key that a stream keeps current through batches numbered from 0.
 
-    A batch writes only the rows it changes, so its cost does not grow with the table. Reading lays those changes
-    over the last snapshot, and every `COMPACT_AFTER` batches the outcome becomes a new snapshot.
+    A batch writes only the rows it changes, and reading lays those over the first content, which is never rewritten.
+    Every 16th batch also takes in the 15 before it, every 256th the 255 before it, and so on, so both the folders to
+    read and the times a change is copied grow only with the logarithm of the number of batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, ddl: str, keys: Sequence[str]):
         self._keys = list(keys)
-        self._snapshots = BatchLog(spark, f"{root}/snapshots", ddl)
+        self._base = BatchLog(spark, f"{root}/base", ddl)
         self._changes = BatchLog(spark, f"{root}/changes", f"{ddl}, deleted boolean, version bigint")
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first content; a table that has some is left as it is."""
-        if not self._snapshots.batches():
-            self._snapshots.write(rows, -1)
+        if self._base.next_batch() == 0:
+            self._base.append(rows)
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: Column | bool = False) -> None:
         """Set the keys in `rows` to their new values, or remove those for which `deleted` holds."""
-        version = F.lit(batch_id).cast("bigint")
-        self._changes.write(rows.withColumns({"deleted": F.lit(deleted), "version": version}), batch_id)
-        if len(self._layers(None)[1]) >= COMPACT_AFTER:
-            self._snapshots.write(self.read(), batch_id)
+        changes = rows.withColumns({"deleted": F.lit(deleted), "version": F.lit(batch_id).cast("bigint")})
+        if taken_in := _covering(range(batch_id + 1 - _span(batch_id), batch_id)):
+            earlier = self._changes.read(taken_in)
+            changes = self._newest(changes.select(*earlier.columns).unionByName(earlier))
+        self._changes.write(changes, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that batch `before` started from, even if it has been written once."""
-        snapshot_ids, change_ids = self._layers(before)
-        snapshot, changes = self._snapshots.read(snapshot_ids), self._changes.read(change_ids)
-        if len(change_ids) > 1:
-            newest = F.max_by(F.struct(*changes.columns), "version")
-            changes = changes.groupBy(*self._keys).agg(newest.alias("newest")).select("newest.*")
-        untouched = snapshot.join(changes, self._keys, "left_anti").select(*snapshot.columns)
-        return untouched.unionByName(changes.where(~F.col("deleted")).drop("deleted", "version"))
-
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot_ids = self._snapshots.batches(before=before)[-1:]
-        return snapshot_ids, self._changes.batches(after=max(snapshot_ids, default=None), before=before)
+        base, changes = self._base.read(), self.changes(before)
+        untouched = base.join(changes, self._keys, "left_anti").select(*base.columns)
+        return untouched.unionByName(changes.where(~F.col("deleted")).drop("deleted"))
+
+    def changes(self, before: int | None = None) -> DataFrame:
+        """Only the keys that batches have touched, with their last values and a `deleted` flag."""
+        batches = _covering(range(self._changes.next_batch() if before is None else before))
+        changes = self._changes.read(batches)
+        return (self._newest(changes) if len(batches) > 1 else changes).drop("version")
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*changes.drop(*self._keys).columns), "version")
+        return changes.groupBy(*self._keys).agg(newest.alias("newest")).select(*self._keys, "newest.*")
+
+
+def _span(batch_id: int) -> int:
+    """How many batches, ending with this one, its folder holds."""
+    span = 1
+    while (batch_id + 1) % (span * FOLD_EVERY) == 0:
+        span *= FOLD_EVERY
+    return span
+
+
+def _covering(batch_ids: range) -> list[int]:
+    """The batches whose folders together hold the given ones."""
+    holders, last = [], batch_ids.stop - 1
+    while last in batch_ids:
+        holders.append(last)
+        last -= _span(last)
+    return holders

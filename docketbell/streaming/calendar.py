@@ -52,8 +52,7 @@ def stream_hearing_changes(spark: SparkSession, data_dir: str, *, out_dir: str |
 
     def on_batch(changes: DataFrame, batch_id: int) -> None:
         quarantine.write(unusable_changes(changes), batch_id)
-        applied = calendar.read(before=batch_id).dropna(subset=["change_id"])
-        applied = applied.select("hearing_id", F.struct(*CHANGE_ORDER).alias("applied"))
+        applied = calendar.changes(before=batch_id).select("hearing_id", F.struct(*CHANGE_ORDER).alias("applied"))
         contenders = winning_changes(changes).join(applied, "hearing_id", "left")
         calendar.upsert(contenders.where(F.isnull("applied") | (F.struct(*CHANGE_ORDER) > F.col("applied"))), batch_id)
 

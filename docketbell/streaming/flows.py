@@ -113,7 +113,7 @@ def advance_message_flows(spark: SparkSession, data_dir: str, *, out_dir: str |
     def on_batch(signals: DataFrame, batch_id: int) -> None:
         log.write(signals, batch_id)
         new = log.read([batch_id])
-        earlier = matching_rows(log.read(log.batches(before=batch_id)), new, ["e164"])
+        earlier = matching_rows(log.read(log.finished(before=batch_id)), new, ["e164"])
         positions.upsert(flow_positions(new.unionByName(stage(earlier))), batch_id)
 
     events = Database(spark, data_dir).stream("message_events").where(is_kind("queued", "reply"))

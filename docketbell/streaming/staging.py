@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketbell.jobs import job
-from docketbell.operators.joins import flag_matches, stack
+from docketbell.operators.joins import flag_matches, join_groups, stack
 from docketbell.plans.loading import incoming
 from docketbell.plans.loading.incoming import PARENT_KEY, TABLE_KEY
 from docketbell.schema import LOAD_ROWS, LOADABLE
-from docketbell.sources.batches import BatchLog
+from docketbell.sources.batches import BatchLog, KeyedTable
 from docketbell.sources.database import Database, Tables
 from docketbell.sources.storage import output_folder, side_by_side, stage
 from docketbell.streaming.runner import run_stream
@@ -25,20 +25,20 @@ class StagingArea:
             for spec in LOADABLE
         }
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"{LOAD_ROWS.ddl}, reason string")
-        self._arrived_keys = BatchLog(spark, f"{folder}/arrived_keys", "parent_table string, parent_key bigint")
+        self._arrived_keys = KeyedTable(spark, f"{folder}/keys", "parent_table string, parent_key bigint", PARENT_KEY)
         # Each batch writes everything that is waiting at its end, so only the latest one counts.
         self._waiting = BatchLog(spark, f"{folder}/waiting", LOAD_ROWS.ddl)
 
     def take(self, rows: DataFrame, batch_id: int) -> None:
         """Sort a batch into its places, and release the earlier rows whose parents it brings."""
         parents = incoming.supplied_keys(rows.where(incoming.is_for(*incoming.PARENTS)))
-        self._arrived_keys.write(parents.select(*TABLE_KEY).distinct().toDF(*PARENT_KEY), batch_id)
+        self._arrived_keys.upsert(parents.select(*TABLE_KEY).distinct().toDF(*PARENT_KEY), batch_id)
 
         screened = rows.withColumn("reason", incoming.shape_fault())
         valid = incoming.fill_defaults(screened.where(F.isnull("reason"))).drop("reason")
         candidates = self._waiting.latest(before=batch_id).unionByName(valid)
         unstored = incoming.unstored_parents(self._court, candidates, "row_id")
-        blocked = unstored.join(self._arrived_keys.read(), PARENT_KEY, "left_anti")
+        blocked = join_groups(unstored, self._arrived_keys.read(), PARENT_KEY, "left_anti")
         decided = stage(flag_matches(candidates, blocked, ["row_id"], "blocked"))
 
         ready = decided.where(~F.col("blocked"))

@@ -1,6 +1,8 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from datetime import UTC, timedelta
+from threading import Timer
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,26 @@ from tests.support import final_plan, rows, settings, write_tables
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """Made-up tables in which one party has all the cases, hearings, phones and namesakes, and one number all texts."""
+    keys = range(1, 100_001)
+    times = {key: at(7, "09:00") + timedelta(milliseconds=key) for key in keys}
+    logged = {key: (time - timedelta(7)).replace(tzinfo=UTC) for key, time in times.items()}
+    crowd = {
+        "parties": [(key, "Patricia", "Person") for key in keys],
+        "cases": [(key, str(key), 1, "CRIMINAL", None) for key in keys],
+        "case_parties": [(key, key, 1, "DEFENDANT") for key in keys],
+        "phones": [(key, 1, ["CELL", "Cell"][key % 2], f"290{key:07}") for key in keys],
+        "hearings": [(key, key, 1 + key % 2, 1, times[key]) for key in keys],
+        "message_events": [
+            (key, key, ["queued", "reply"][key % 2], "+12900000002", logged[key], logged[key], key, key, *[None] * 3)
+            for key in keys
+        ],
+    }
+    return write_tables(tmp_path_factory.mktemp("crowded"), **scenario_tables() | crowd)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -67,3 +89,27 @@ def test_copies_of_hearings_and_phones_do_not_multiply(spark, tmp_path):
     data_dir = write_tables(tmp_path, **tables)
     assert hearing_reminders(spark, data_dir, as_of=TODAY).count() == 1
     assert rows(verify_reminder_counts(spark, data_dir)) == [(TODAY, 10**5, 10**10, 1)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_monthly_recipients",
+        "daily_run_completeness",
+        "defendant_conflicts",
+        "frequent_recipients",
+        "learn_party_matches",
+        "match_replies",
+        "missed_phone_types",
+        "related_case_groups",
+        "reminder_coverage",
+    ],
+)
+def test_a_party_with_everything_does_not_square_the_work(spark, crowded_dir, name):
+    """Pairing any two of this party's lists would make billions of rows, which could not finish in time."""
+    alarm = Timer(180, spark.sparkContext.cancelAllJobs)
+    alarm.start()
+    try:
+        all_jobs()[name](spark, crowded_dir).write.format("noop").mode("overwrite").save()
+    finally:
+        alarm.cancel()

@@ -66,15 +66,16 @@ def test_replacing_days_empties_those_without_rows_and_spares_the_rest(spark, ou
     assert data_files(f"{out_dir}/day={three}") == spared
 
 
-def test_a_keyed_table_survives_replays_compaction_and_half_written_batches(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(batches, "COMPACT_AFTER", 3)
+def test_a_keyed_table_survives_replays_folding_and_half_written_batches(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
     table = batches.KeyedTable(spark, out_dir, "k int, v int", ["k"])
     table.start_from(spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "k int, v int"))
     changes = {0: [(1, 10), (4, 4)], 1: [(2, None)], 2: [(1, 11)], 3: [(4, None), (2, 20)], 4: [(3, 30)]}
-    for batch_id in (0, 1, 1, 2, 2, 3, 4):
+    for batch_id in (0, 1, 1, 2, 2, 3, 3, 4):
         table.upsert(spark.createDataFrame(changes[batch_id], "k int, v int"), batch_id, F.isnull("v"))
     (Path(out_dir) / "changes/batch=4/_SUCCESS").unlink()
-    assert (Path(out_dir) / "snapshots/batch=2").exists()
+    assert {Path(file).parent.name for file in table.changes().inputFiles()} == {"batch=3"}
+    assert dict(rows(table.read(before=3))) == {1: 11, 3: 3, 4: 4}
     assert dict(rows(table.read())) == {1: 11, 2: 20, 3: 3}
     assert dict(rows(table.read(before=2))) == {1: 10, 3: 3, 4: 4}
 

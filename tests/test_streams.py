@@ -1,6 +1,8 @@
 """Streams must end with the same table however their rows are ordered, divided and interrupted."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -8,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from docketbell.schema import TABLES
-from docketbell.settings import HOT_GROUP_ROWS, STREAM_BATCH_BYTES
+from docketbell.settings import HOT_GROUP_ROWS, STREAM_BATCH_BYTES, STREAM_INTERVAL
 from docketbell.sources import batches
 from docketbell.sources.batches import KeyedTable
 from docketbell.sources.database import Database
@@ -31,9 +33,10 @@ class Feed:
 
     def deliver(self, records: list) -> None:
         number = len(list(self._inbox.iterdir()))
-        file = self._inbox / f"{number}.parquet"
-        pq.write_table(arrow_table(self._streamed, records), file)
-        os.utime(file, (NOON.timestamp() + number,) * 2)
+        draft = self._inbox / "_draft"
+        pq.write_table(arrow_table(self._streamed, records), draft)
+        os.utime(draft, (NOON.timestamp() + number,) * 2)
+        draft.rename(self._inbox / f"{number}.parquet")
 
 
 def event(event_id, kind, minutes, text=None, number="+12025550100", message_id=1):
@@ -68,10 +71,24 @@ def run_interrupted(spark, job, table, sink, tables, tmp_path):
     ],
 )
 def test_batches_and_restarts_do_not_matter(spark, awkward, awkward_dir, tmp_path, monkeypatch, job, table, sink):
-    monkeypatch.setattr(batches, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
     assert_matches_sql(run_interrupted(spark, job, table, sink, awkward, tmp_path), job, awkward_dir)
 
 
+def test_with_an_interval_a_stream_keeps_polling_until_it_is_stopped(spark, tmp_path, out_dir):
+    feed = Feed(tmp_path / "in", "message_events", {})
+    with settings(spark, {STREAM_INTERVAL: "200 milliseconds"}), ThreadPoolExecutor() as pool:
+        register = pool.submit(messages.stream_opt_outs, spark, feed.data_dir, out_dir=out_dir)
+        for batch_id, command in enumerate(["STOP", "START"]):
+            feed.deliver([event(batch_id, "reply", batch_id, command)])
+            deadline = time.monotonic() + 120
+            while not Path(out_dir, f"opt_outs/checkpoint/commits/{batch_id}").exists() and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    assert rows(register.result(), "opted_out", "command_count") == [(False, 2)]
+
+
 def test_a_late_text_joins_two_conversations(spark, tmp_path, out_dir):
     feed = Feed(tmp_path / "in", "message_events", {})
     feed.deliver([event(1, "sent", 0), event(2, "reply", 60)])
