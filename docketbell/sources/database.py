@@ -40,6 +40,10 @@ class Tables:
         day = F.col(DAY_COLUMN) if DAY_COLUMN in hearings.columns else date_of("start_at")
         return hearings.select(*HEARINGS.columns, day.alias(DAY_COLUMN))
 
+    def replacing(self, **frames: DataFrame) -> "Tables":
+        """The same tables but for the given ones, such as a calendar that a stream keeps current."""
+        return Tables(lambda name: frames[name] if name in frames else self._scan(name))
+
     def snapshot(self) -> "Tables":
         """The same tables, each opened only once, so that a long job lists their files once and sees one state."""
         return Tables(cache(self._scan))

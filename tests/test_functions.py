@@ -1,4 +1,7 @@
+import random
+import string
 from datetime import UTC, date, datetime
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +69,45 @@ def test_names_are_split(spark):
     }
     parties = spark.createDataFrame([(i, *name) for i, name in enumerate(expected)], PARTIES.ddl)
     assert [row[1:] for row in sorted(rows(split_names(parties)))] == list(expected.values())
+
+
+def test_random_phone_entries_are_parsed_as_a_plain_reading_would(spark):
+    def parsed(text):
+        head = "".join(takewhile(lambda character: character not in string.ascii_letters, text))
+        digits = "".join(character for character in head if character in string.digits)
+        national = digits.removeprefix("1")
+        if len(national) != 10 or national[0] in "01":
+            return ("malformed" if digits.strip("0") else "placeholder" if text.strip(" ") else "empty", None, None)
+        note = text[len(head) :].lower()
+        after_marker = note[3:] if note.startswith("ext") else note[1:] if note.startswith("x") else ""
+        extension = "".join(takewhile(string.digits.__contains__, after_marker.lstrip(". ")))
+        return ("valid", f"+1{national}", extension or None)
+
+    rng = random.Random(7)
+    noise = ["", "", "", " ", ".", "-", "\n", "\xa0", "é", "５", "0", "1", "x", "X", "ext", "eXt. ", "e", "42"]
+    entries = ["{}{}202{}555{}0100{}{}{}{}".format(*rng.choices(noise, k=8)) for _ in range(6000)]
+    entries += ["".join(rng.choices(noise, k=3)) for _ in range(1000)]
+    phones = spark.createDataFrame([(i, 1, "CELL", text) for i, text in enumerate(entries)], PHONES.ddl)
+    assert [row[2:] for row in sorted(rows(parse_numbers(phones)))] == list(map(parsed, entries))
+
+
+def test_random_names_are_split_as_a_plain_reading_would(spark):
+    def split(*fields):
+        first, last = (" ".join(field.split()).upper() for field in fields)
+        if not first and "," in last:
+            last, first = (half.strip() for half in last.split(",", 1))
+        stem, space, ending = last.rpartition(" ")
+        suffix = ending.removesuffix(".")
+        if space and suffix in ("JR", "SR", "II", "III", "IV"):
+            last = stem.rstrip(", ")
+        else:
+            suffix = None
+        given, _, middle = first.partition(" ")
+        known = (None if given in ("", "FNU") else given, middle or None, None if last in ("", "LNU") else last)
+        return (*known, suffix, given == "FNU" or last == "LNU")
+
+    rng = random.Random(8)
+    pieces = [" ", " ", " ", ",", ".", "\t", "\r\n", "\xa0", "jr", "II", "I", "iv", "fnu", "Lnu", "Voß", "ﬁ", "o'"]
+    names = [["".join(rng.choices(pieces, k=rng.randrange(most))) for most in (4, 8)] for _ in range(8000)]
+    parties = spark.createDataFrame([(i, *name) for i, name in enumerate(names)], PARTIES.ddl)
+    assert [row[1:] for row in sorted(rows(split_names(parties)))] == [split(*name) for name in names]

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from docketbell.plans.reminders.daily import daily_list
 from docketbell.schema import TABLES
 from docketbell.settings import HOT_GROUP_ROWS, STREAM_BATCH_BYTES, STREAM_INTERVAL
 from docketbell.sources import batches
@@ -16,6 +17,7 @@ from docketbell.sources.batches import KeyedTable
 from docketbell.sources.database import Database
 from docketbell.sources.day_folders import DayFolders
 from docketbell.streaming import calendar, conversations, flows, messages, staging
+from tests.scenarios import TODAY, at, scenario_tables
 from tests.support import arrow_table, assert_matches_sql, rows, settings, stopping_after
 
 NOON = datetime(2024, 3, 4, 12, tzinfo=UTC)
@@ -89,6 +91,16 @@ def test_with_an_interval_a_stream_keeps_polling_until_it_is_stopped(spark, tmp_
     assert rows(register.result(), "opted_out", "command_count") == [(False, 2)]
 
 
+def test_the_daily_list_can_follow_the_live_calendar(spark, tmp_path, out_dir):
+    feed = Feed(tmp_path / "in", "hearing_changes", scenario_tables())
+    feed.deliver([(2, 1, "delete", NOON, NOON, None, None, None, None)])
+    calendar.stream_hearing_changes(spark, feed.data_dir, out_dir=out_dir)
+    feed.deliver([(1, 1, "update", NOON, NOON, 1, 1, 1, at(7, "10:00"))])
+    live = calendar.stream_hearing_changes(spark, feed.data_dir, out_dir=out_dir)
+    listed = rows(daily_list(Database(spark, feed.data_dir).replacing(hearings=live), TODAY), "case_id")
+    assert len(listed) == 10 and (1,) not in listed
+
+
 def test_a_late_text_joins_two_conversations(spark, tmp_path, out_dir):
     feed = Feed(tmp_path / "in", "message_events", {})
     feed.deliver([event(1, "sent", 0), event(2, "reply", 60)])
