@@ -26,9 +26,9 @@ def matching_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add a boolean column that tells whether `others` has a row with the same `keys`."""
+    """To rows that are unique in `keys`, add a boolean column that tells whether `others` has those keys."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))
-    return join_groups(rows, present, keys, "left").withColumn(name, F.col(name).isNotNull())
+    return rows.join(present, list(keys), "left").withColumn(name, F.col(name).isNotNull())
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from docketbell.functions.text import OLDER_CASE_NUMBER, STANDARD_CASE_NUMBER, folded
 from docketbell.jobs import job
+from docketbell.operators.constraints import repeated_values
 from docketbell.operators.joins import join_groups
 from docketbell.plans.reminders.pairing import APPEARANCE, describe_hearings
 from docketbell.sources.database import Database, Tables
+from docketbell.sources.storage import stage
 
 
 def standardize_case_numbers(cases: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ def normalize_case_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_duplicate_hearings(court: Tables) -> DataFrame:
     """All but the lowest id of each appearance. Types and rooms are compared by description, as the list shows them."""
-    hearings = describe_hearings(court, court.hearings)
+    # Only hearings that share case and start with another can be duplicates, so only those few are described.
+    crowded = stage(repeated_values(court.hearings, ["case_id", "start_at"]))
+    hearings = stage(describe_hearings(court, court.hearings.join(crowded, ["case_id", "start_at"], "left_semi")))
     repeated = (
         hearings.groupBy(*APPEARANCE)
         .agg(F.min("hearing_id").alias("kept_hearing_id"), F.count("*").alias("group_size"))

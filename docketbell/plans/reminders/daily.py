@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from docketbell.functions.dates import court_today, date_of, run_date
 from docketbell.jobs import job
-from docketbell.operators.joins import join_groups
+from docketbell.operators.joins import join_groups, matching_rows
 from docketbell.operators.ordering import number_rows
 from docketbell.plans.reminders import pairing
 from docketbell.settings import EXTRACT_DATE, LEAD_DAYS, TEXTABLE_TYPES
 from docketbell.sources.database import Database, Tables
+from docketbell.sources.storage import stage
 
 
 def daily_list(
@@ -68,7 +69,10 @@ def order_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
 def codefendant_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reminders that co-defendants would get, whom the daily job leaves out."""
     court = Database(spark, data_dir)
-    return pairing.calendar_reminders(court, court.hearings, pairing.join_codefendants(court.cases, court.case_parties))
+    codefendants = pairing.join_codefendants(court.cases, court.case_parties)
+    contacts = stage(pairing.join_phones(codefendants, pairing.distinct_entries(court.phones)))
+    # Most cases have no co-defendant, so their hearings are dropped before any work is done on them.
+    return pairing.calendar_reminders(court, matching_rows(court.hearings, contacts, ["case_id"]), contacts)
 
 
 def count_reminders(court: Tables) -> DataFrame:

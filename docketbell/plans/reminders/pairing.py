@@ -131,12 +131,11 @@ def reminders_for(court: Tables, hearings: DataFrame, types: Sequence[str] = TEX
     return project_reminders(distinct_reminders(court, hearings, types))
 
 
-def calendar_reminders(court: Tables, hearings: DataFrame, defendants: DataFrame | None = None) -> DataFrame:
-    """The dated list rows for much of the calendar, for `defendants` who are by default the first of each case.
+def calendar_reminders(court: Tables, hearings: DataFrame, contacts: DataFrame | None = None) -> DataFrame:
+    """The dated list rows for much of the calendar; `contacts` are by default the first defendants with their phones.
 
     Defendants meet their phones first, so that hearings, the largest table, pass through only one large join.
     """
-    if defendants is None:
-        defendants = join_first_defendant(court.cases, court.case_parties)
-    contacts = join_phones(defendants, distinct_entries(court.phones))
+    if contacts is None:
+        contacts = join_phones(join_first_defendant(court.cases, court.case_parties), distinct_entries(court.phones))
     return with_run_date(project_reminders(join_hearings(contacts, appearances(court, hearings))))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketbell.functions.phones import e164, is_dialable, is_listed_type
-from docketbell.operators.joins import join_groups
+from docketbell.operators.joins import flag_matches, join_groups
 from docketbell.sources.database import Tables
 
 # How far a recipient gets towards being texted; each level includes those before it.
@@ -43,6 +43,6 @@ def case_reach(court: Tables) -> DataFrame:
     level = F.when(~is_listed_type(), HAS_PHONE).when(is_dialable(), HAS_DIALABLE).otherwise(HAS_MOBILE)
     best_entry = court.phones.groupBy("party_id").agg(F.max(level).alias("reach"))
     defendants = court.cases.withColumnRenamed("first_defendant_id", "party_id")
-    linked = defendants.join(court.case_parties, ["case_id", "party_id"], "left")
-    reach = F.when(F.col("case_party_id").isNotNull(), F.coalesce("reach", F.lit(HAS_LINK)))
+    linked = flag_matches(defendants, court.case_parties, ["case_id", "party_id"], "linked")
+    reach = F.when(F.col("linked"), F.coalesce("reach", F.lit(HAS_LINK)))
     return join_groups(linked, best_entry, ["party_id"], "left").withColumn("reach", reach)

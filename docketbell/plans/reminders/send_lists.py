@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from docketbell.functions.dates import run_date
 from docketbell.functions.phones import is_mobile_type
 from docketbell.jobs import job
+from docketbell.operators.joins import matching_rows
 from docketbell.plans.reminders.pairing import APPEARANCE, appearances, distinct_entries
 from docketbell.plans.reminders.recipients import dialable_phones, listed_numbers, recipients
 from docketbell.sources.database import Database, Tables
+from docketbell.sources.storage import stage
 
 
 def one_text_per_number(court: Tables) -> DataFrame:
@@ -63,8 +65,8 @@ def find_double_texts(court: Tables) -> DataFrame:
         .agg(F.count("*").alias("text_count"), F.count_distinct("phone_number").alias("format_count"))
         .where(F.col("text_count") > 1)
     )
-    affected = recipients(court).join(repeated, "party_id")
-    texts = appearances(court, court.hearings).join(affected, "case_id")
+    affected = stage(recipients(court).select("case_id", "party_id").join(repeated, "party_id"))
+    texts = appearances(court, matching_rows(court.hearings, affected, ["case_id"])).join(affected, "case_id")
     return texts.select(*APPEARANCE, "e164", "text_count", "format_count")
 
 
