@@ -83,6 +83,10 @@ class Database(Tables):
         # A file source takes a folder or a pattern; the braces let the table be a single file too.
         return reader.parquet(self.path(f"{{{name}}}"))
 
+    def present(self, specs: Iterable[TableSpec]) -> list[TableSpec]:
+        """Those of the tables that the folder holds; an extract need not include all."""
+        return [spec for spec in specs if storage.exists(self.spark, self.path(spec.name))]
+
     def has(self, name: str) -> bool:
         """Whether the table was written here completely."""
         return storage.is_finished(self.spark, self.path(name))
@@ -102,7 +106,7 @@ class Database(Tables):
     def working_copy(self, out_dir: str | None, specs: Iterable[TableSpec]) -> "Database":
         """The database in `out_dir`, after copying in those of the tables that it does not hold yet."""
         copy = self.output(out_dir)
-        missing = [spec.name for spec in specs if not copy.has(spec.name)]
+        missing = [spec.name for spec in self.present(specs) if not copy.has(spec.name)]
         storage.side_by_side(self.spark, lambda name: copy.replace(name, self[name]), missing)
         return copy
 

@@ -99,6 +99,13 @@ def test_literal_rows_are_appended_once_or_not_at_all(spark, scenario_dir, out_d
     assert database.lookups.count() == 3
 
 
+def test_a_table_that_was_registered_empty_shows_later_loads(spark, empty_dir, out_dir):
+    database = Database(spark, empty_dir).working_copy(out_dir, [LOOKUPS, PARTIES])
+    assert spark.table(f"{register_tables(database)}.parties").isEmpty()
+    append_rows(database, "parties", [{"first_name": "Pat", "last_name": "Person"}], "first")
+    assert rows(spark.table(f"{register_tables(database)}.parties"), *PARTIES.columns) == [(1, "Pat", "Person")]
+
+
 def test_no_series_is_appended_twice(spark, awkward, awkward_dir, out_dir):
     with stopping_after(Database, "append", calls=1):
         append_recurring_hearings(spark, awkward_dir, out_dir=out_dir)

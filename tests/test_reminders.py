@@ -114,3 +114,12 @@ def test_faulty_sql_stops_and_leaves_the_session_as_it_was(spark, scenario_dir):
     with pytest.raises(AnalysisException):
         source_sql_reminders(spark, scenario_dir, sql="SELECT Verdict FROM tblCase")
     assert spark.catalog.currentDatabase() == before
+
+
+def test_source_sql_sees_only_the_tables_of_the_current_folder(spark, scenario_dir, tmp_path):
+    assert source_sql_reminders(spark, scenario_dir, sql="FROM tblParty").count() == 12
+    write_tables(tmp_path, **scenario_tables())
+    (tmp_path / "parties.parquet").unlink()
+    assert source_sql_reminders(spark, str(tmp_path), as_of=TODAY).count() == 11
+    with pytest.raises(AnalysisException):
+        source_sql_reminders(spark, str(tmp_path), sql="FROM tblParty")
