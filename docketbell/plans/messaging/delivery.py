@@ -1,14 +1,19 @@
 """How well texts get through."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketbell.functions.columns import first_match
 from docketbell.functions.dates import SECOND, court_date, micros_between
 from docketbell.jobs import job
 from docketbell.operators.joins import join_groups
 from docketbell.operators.quantiles import exact_percentiles
 from docketbell.plans.messaging.events import STATUSES, first_time_of, is_kind
-from docketbell.sources.database import Database
+from docketbell.plans.reminders.pairing import hearings_due
+from docketbell.settings import EXTRACT_DATE
+from docketbell.sources.database import Database, Tables
 from docketbell.sources.storage import stage
 
 
@@ -64,3 +69,28 @@ def find_failing_numbers(events: DataFrame, min_failures: int) -> DataFrame:
 def failing_numbers(spark: SparkSession, data_dir: str, *, min_failures: int = 2) -> DataFrame:
     """Numbers whose texts have all failed since their last delivery, and which clerks should replace."""
     return find_failing_numbers(Database(spark, data_dir).message_events, min_failures)
+
+
+def find_unreminded_hearings(court: Tables, as_of: date, days: int) -> DataFrame:
+    """The `reason` is `never_queued`, `no_result` while any of a hearing's texts is open, or else `all_failed`."""
+    progress = (
+        court.message_events.where(is_kind("queued", "failed", "delivered"))
+        .groupBy("message_id")
+        .agg(
+            F.min(F.when(is_kind("queued"), F.col("hearing_id"))).alias("hearing_id"),
+            F.bool_or(is_kind("delivered")).alias("delivered"),
+            F.bool_and(is_kind("queued")).alias("open"),
+        )
+        .groupBy("hearing_id")
+        .agg(F.count("*").alias("text_count"), *[F.bool_or(flag).alias(flag) for flag in ("delivered", "open")])
+    )
+    reason = first_match({"never_queued": F.isnull("open"), "no_result": F.col("open"), "all_failed": ~F.col("open")})
+    coming = hearings_due(court.calendar, as_of, range(1, days + 1)).join(progress, "hearing_id", "left")
+    unreminded = coming.where(~F.col("delivered").eqNullSafe(True)).fillna({"text_count": 0})
+    return unreminded.select("hearing_id", "case_id", "start_at", "text_count", reason.alias("reason"))
+
+
+@job
+def hearings_to_call(spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_DATE, days: int = 3) -> DataFrame:
+    """The next days' hearings for which no text is known to have arrived, so that a clerk can telephone instead."""
+    return find_unreminded_hearings(Database(spark, data_dir), as_of, days)
