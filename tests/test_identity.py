@@ -93,6 +93,46 @@ def test_planted_duplicates_are_learned_and_relatives_and_namesakes_are_not(spar
     assert sum(verdicts) >= 0.95 * len(copies) and sum(verdicts) >= 0.95 * len(verdicts)
 
 
+def test_a_true_pair_is_scored_whoever_has_the_lowest_id(spark, tmp_path):
+    # Made-up people as (first name, last name, number): namesakes, a family on one number, and short names.
+    people = [
+        ("John Adam", "Smithson", "2905550001"),
+        ("John Quincy", "Smithson", "2905550002"),
+        ("John Quincy", "Smithson", "2905550003"),
+        ("Maria", "Okafor", "2905550004"),
+        ("Daniel", "Okafor", "2905550004"),
+        ("Daneil", "Okafor", "2905550004"),
+        ("Danforth", "Okafor", "2905550004"),
+        ("Li", "Wu", "2905550005"),
+        ("Lin", "Wu", "2905550006"),
+        ("John Quincy", "Smitson", "2905550003"),
+    ]
+    rng = random.Random(7)
+    names = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(600)]
+    people += [(names[key], names[-key], f"291555{key:04}") for key in range(1, 300)]
+    people += people[-30:]
+
+    def scores(sign):
+        data_dir = write_tables(
+            tmp_path / str(sign),
+            parties=[(sign * key, first, last) for key, (first, last, _) in enumerate(people)],
+            phones=[(key, sign * key, "CELL", number) for key, (*_, number) in enumerate(people)],
+        )
+        scored = rows(learn_party_matches(spark, data_dir), "party_id_a", "party_id_b", "match_probability")
+        return {frozenset((abs(a), abs(b))): probability for a, b, probability in scored}
+
+    def persons(scored):
+        groups = set()
+        for pair in (pair for pair, probability in scored.items() if probability > 0.5):
+            touching = {group for group in groups if group & pair}
+            groups = groups - touching | {pair.union(*touching)}
+        return groups
+
+    forward, backward = scores(1), scores(-1)
+    assert {frozenset((1, 2)), frozenset((4, 5)), frozenset((7, 8))} <= forward.keys() & backward.keys()
+    assert persons(forward) == persons(backward) >= {frozenset((1, 2, 9)), frozenset((4, 5))}
+
+
 def test_matching_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir):
     scored = rows(learn_party_matches(spark, awkward_dir), "party_id_a", "party_id_b", "match_probability")
     assert len({pair[:2] for pair in scored}) == len(scored) > 0
