@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime
+from pathlib import Path
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 from zoneinfo import ZoneInfo
@@ -12,16 +14,16 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import SparkSession
 
 from docketbell.functions.dates import court_today
-from docketbell.jobs import all_jobs
+from docketbell.jobs import Job, all_jobs
 from docketbell.settings import COURT_ZONE
 from docketbell.sources.formats import FORMATS, WRITE_OPTIONS
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job, whose arguments mirror the job's parameters."""
-    parser = argparse.ArgumentParser(prog="docketbell", description="Run a job over a court's tables.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A subcommand per job, by default for all of the court's, whose arguments mirror the job's parameters."""
+    parser = argparse.ArgumentParser(prog="docketbell", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         purpose = inspect.getdoc(function).replace("%", "%%")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(function=function)
@@ -33,13 +35,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     function, folder, file_format, rows = (options.pop(name) for name in ("function", "save", "save_format", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("docketbell").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"docketbell {function.__name__}")
-    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
+    spark = SparkSession.builder.appName(f"docketbell {function.__name__}").getOrCreate()
     result = function(spark, **options)
     if folder:
         result.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(folder)
@@ -53,6 +54,10 @@ def instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=ZoneInfo(COURT_ZONE))
 
 
+def json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.kind is not parameter.KEYWORD_ONLY:
         command.add_argument(parameter.name)
@@ -61,10 +66,16 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if isinstance(kind, UnionType):
         kind = next(member for member in get_args(kind) if member is not NoneType)
     settings = {"default": parameter.default, "help": "default: %(default)s"}
-    if parameter.name == "as_of":
-        settings = {"default": court_today(), "help": "default: today in court"}
+    settings |= {
+        "as_of": {"default": court_today(), "help": "default: today in court"},
+        "cutoff": {"default": instant(str(court_today())), "help": "default: the start of today in court"},
+        "moment": {"default": datetime.now(UTC), "help": "default: now"},
+        "old_anchor": {"required": True, "help": "the day on which the extract was taken"},
+    }.get(parameter.name, {})
     if kind is bool:
         settings["action"] = argparse.BooleanOptionalAction
+    elif get_origin(kind) is Mapping:
+        settings.update(type=json_file, metavar="JSON_FILE")
     elif get_origin(kind) is Sequence:
         settings.update(nargs="+", type=get_args(kind)[0])
     else:

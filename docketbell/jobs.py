@@ -1,23 +1,41 @@
 """The catalog of jobs: the functions that can be run by name, and the plain SQL that states what they return."""
 
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable
+from datetime import date
+from functools import wraps
 from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from docketbell.settings import tune
 
 Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("docketbell.plans", "docketbell.streaming")
 _catalog: dict[str, Job] = {}
+_log = logging.getLogger(__name__)
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line. It takes a session and its input, then options by keyword."""
-    _catalog[function.__name__] = function
-    return function
+    """Make a function an entry point, also on the command line. It takes a session, its input, and keyword options.
+
+    An entry point fills in the session's unset performance settings, and warns when it falls back on a fixed date.
+    """
+    fixed_dates = {name: value for name, value in (function.__kwdefaults__ or {}).items() if isinstance(value, date)}
+
+    @wraps(function)
+    def entry_point(spark: SparkSession, *inputs, **options) -> DataFrame:
+        for name in fixed_dates.keys() - options.keys():
+            _log.warning("%s was given no %s and uses %s.", function.__name__, name, fixed_dates[name])
+        tune(spark)
+        return function(spark, *inputs, **options)
+
+    _catalog[function.__name__] = entry_point
+    return entry_point
 
 
 def all_jobs() -> dict[str, Job]:
@@ -29,5 +47,5 @@ def all_jobs() -> dict[str, Job]:
 
 def plain_sql(function: Job) -> str | None:
     """The DuckDB statement of a job's result with its default options, from the `sql` folder beside its module."""
-    statement = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
+    statement = Path(inspect.getfile(inspect.unwrap(function))).parent / "sql" / f"{function.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.exists() else None

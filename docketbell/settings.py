@@ -22,20 +22,21 @@ STREAM_INTERVAL = "spark.docketbell.stream.interval"
 def tune(spark: SparkSession) -> None:
     """Fill in the performance settings that the session leaves unset. None of them changes a result."""
     context = spark.sparkContext
-    cores = context.defaultParallelism
     defaults = {
-        "spark.sql.shuffle.partitions": str(cores if context.master.startswith("local") else max(200, 4 * cores)),
         # Split a hot join key even when the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Writing a folder per day costs by the folder, so even little data is worth spreading over all cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(16, cores)),
         # No event is dropped for lateness, so stream state outgrows the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    # A cluster's size at its start says nothing of its data, so there the number of partitions is left to its owner.
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(2 * context.defaultParallelism)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

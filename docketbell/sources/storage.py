@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import TypeVar
 from urllib.parse import unquote
 from uuid import uuid4
@@ -17,7 +18,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _log = logging.getLogger(__name__)
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -53,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="docketbell-"))
+        context.setCheckpointDir(folder or _local_folder(spark))
     return f"{(folder or context.getCheckpointDir()).rstrip('/')}/docketbell"
 
 
@@ -83,12 +84,11 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     The folder goes when the enclosing `scratch_scope` ends, or else with the application.
     """
     spark = spark or rows.sparkSession
-    scope = _scope.get()
-    folder = f"{scope}/{uuid4().hex}" if scope else _new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    if not scope:
-        file_system, location = _resolve(spark, folder)
-        file_system.deleteOnExit(location)
+    folder = _new_folder(spark, "scratch")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        _discard_later(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -100,22 +100,27 @@ def staged_bytes(staged: DataFrame) -> int:
 
 
 def stage_sorted(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a reliable checkpoint, which keeps their partitions and their order."""
+    """Compute rows once into a reliable checkpoint, which keeps their partitions and their order.
+
+    Its files go when those of `stage` would.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _discard_later(rows.sparkSession, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Stage into a new folder for the length of the block, and remove that folder afterwards."""
-    folder = _new_folder(spark, "scratch")
-    token = _scope.set(folder)
+    """When the block ends, remove the folders that were staged within it."""
+    folders = []
+    token = _scope.set(folders)
     try:
         yield
     finally:
         _scope.reset(token)
-        file_system, location = _resolve(spark, folder)
-        file_system.delete(location, True)
+        for file_system, location in (_resolve(spark, folder) for folder in folders):
+            file_system.delete(location, True)
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -125,6 +130,21 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [run.result() for run in runs]
 
 
+def _discard_later(spark: SparkSession, folder: str) -> None:
+    """Have a folder that was just made removed with the enclosing scope, or else with the application."""
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    else:
+        file_system, location = _resolve(spark, folder)
+        file_system.deleteOnExit(location)
+
+
+def _local_folder(spark: SparkSession) -> str:
+    file_system, location = _resolve(spark, Path(tempfile.mkdtemp(prefix="docketbell-")).as_uri())
+    file_system.deleteOnExit(location)
+    return location.toString()
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 

@@ -1,10 +1,12 @@
 """Helpers for writing small tables and for comparing results."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -92,6 +94,30 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def task_loads(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds how many shuffled rows each of its tasks read, from an event log of its own.
+
+    Small partitions are left unmerged meanwhile, so a task is large only if its keys are.
+    """
+    context, java, loads = spark.sparkContext._jsc.sc(), spark._jvm, []
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder, settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        address = java.java.net.URI(Path(folder).as_uri())
+        log = java.org.apache.spark.scheduler.EventLoggingListener("tasks", java.scala.Option.empty(), address, conf)
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield loads
+        finally:
+            context.listenerBus().waitUntilEmpty(120_000)
+            context.removeSparkListener(log)
+            log.stop()
+        with Path(folder, "tasks").open(encoding="utf-8") as lines:
+            metrics = [json.loads(line).get("Task Metrics") for line in lines if "SparkListenerTaskEnd" in line]
+    loads += [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics if task]
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

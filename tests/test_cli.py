@@ -19,10 +19,18 @@ def test_a_job_runs_by_name(spark, scenario_dir, out_dir, capsys):
 def test_dates_and_times_are_the_court_s():
     parse = build_parser().parse_args
     assert parse(["hearing_reminders", "tables"]).as_of == court_today()
+    assert parse(["predict_failed_delivery", "tables"]).cutoff.date() == court_today()
     options = parse(["classify_replies", "tables", "--cutoff", "2024-01-01", "--no-retrain"])
     assert (options.cutoff, options.retrain) == (datetime(2024, 1, 1, 5, tzinfo=UTC), False)
 
 
+def test_a_job_warns_when_it_falls_back_on_a_fixed_date(spark, scenario_dir, caplog):
+    all_jobs()["due_hearings"](spark, scenario_dir, as_of=TODAY)
+    assert not caplog.messages
+    all_jobs()["due_hearings"](spark, scenario_dir)
+    assert caplog.messages == ["due_hearings was given no as_of and uses 2024-03-05."]
+
+
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert all_jobs().keys() <= set(re.findall(r"`(\w+)`", readme))
