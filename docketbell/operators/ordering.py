@@ -83,9 +83,15 @@ class OrderedGroups:
         sliced = None if self.sliced is None else self.sliced.where(condition)
         return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
-    def total(self, name: str, amount: Column) -> "OrderedGroups":
-        """Add the sum of a non-null `amount` up to and including each row."""
-        return self._running(name, amount, F.sum, F.sum(amount), lambda own, carried: own + F.zeroifnull(carried), 0)
+    def total(self, name: str, amount: Column, within: Sequence[str] = ()) -> "OrderedGroups":
+        """Add the sum of a non-null `amount` up to and including each row, among those that agree in `within`."""
+        narrower = replace(self, keys=[*self.keys, *within])
+        added = narrower._running(name, amount, F.sum, F.sum(amount), lambda own, before: own + F.zeroifnull(before), 0)
+        return replace(added, keys=self.keys)
+
+    def least(self, name: str, value: Column) -> "OrderedGroups":
+        """Add the least non-null `value` before each row."""
+        return self._running(name, value, F.min, F.min(value), F.least, -1)
 
     def previous(self, name: str, value: Column) -> "OrderedGroups":
         """Add the nearest non-null `value` before each row."""
@@ -119,11 +125,11 @@ class OrderedGroups:
             return replace(self, ordinary=ordinary)
         slice_keys = [*self.keys, _SLICE]
         summaries = self.sliced.groupBy(*slice_keys).agg(slice_summary.alias("_carried"))
-        # At most one row per slice plus one per hot group.
-        carried = F.broadcast(summaries.withColumn("_carried", so_far(F.col("_carried"), self.keys, [_SLICE], -1)))
+        carried = summaries.withColumn("_carried", so_far(F.col("_carried"), self.keys, [_SLICE], -1))
         sliced = join_groups(self.sliced.withColumn(name, so_far(value, slice_keys, self.order)), carried, slice_keys)
         sliced = sliced.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried")
-        return replace(self, ordinary=ordinary, sliced=sliced)
+        # The next calculation reads these rows twice again.
+        return replace(self, ordinary=ordinary, sliced=stage(sliced))
 
 
 def _last_known(value: Column) -> Column:

@@ -1,6 +1,6 @@
 """People who are due in two rooms at once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketbell.functions.columns import floor_to, rows_of
@@ -9,6 +9,7 @@ from docketbell.functions.names import is_unknown_party
 from docketbell.functions.text import folded
 from docketbell.jobs import job
 from docketbell.operators.joins import join_groups
+from docketbell.operators.ordering import OrderedGroups
 from docketbell.sources.database import Database, Tables
 from docketbell.sources.storage import stage
 
@@ -42,11 +43,10 @@ def find_defendant_conflicts(court: Tables, minutes: int) -> DataFrame:
     """
     reach = minutes * MINUTE
     named = court.parties.where(~is_unknown_party())
-    cases = court.cases.withColumnRenamed("first_defendant_id", "party_id")
+    cases = court.cases.withColumnRenamed("first_defendant_id", "party_id").join(named, "party_id", "left_semi")
     hearings = stage(court.hearings.join(cases, "case_id").select("hearing_id", "party_id", "session_id", "start_at"))
     suspects = _near_another_session(hearings.withColumn("time", wall_micros("start_at")), reach)
-    suspects = suspects.join(named, "party_id", "left_semi").join(court.sessions, "session_id")
-    suspects = stage(suspects.select("hearing_id", "start_at", *_SLOT))
+    suspects = stage(suspects.join(court.sessions, "session_id").select("hearing_id", "start_at", *_SLOT))
     slots = suspects.groupBy(*_SLOT).agg(F.count("*").alias("size"), F.min("hearing_id").alias("lowest_id"))
     conflicts = join_groups(suspects, _sweep(slots, reach), _SLOT)
     return conflicts.select("hearing_id", "party_id", "start_at", "conflict_count", "first_conflict_id")
@@ -76,13 +76,13 @@ def _sweep(slots: DataFrame, reach: int) -> DataFrame:
 
     Those hearings are all of the slot's block, the start of the next block and the end of the previous one. A forward
     and a backward lane per block line them up so that they are exactly the entries ahead of the slot's probe. A lane
-    holds one defendant's distinct rooms and start times in two blocks, however many hearings share them.
+    holds one defendant's distinct rooms and start times in two blocks, and a crowded one is cut into slices.
     """
     time = F.col("time")
     block = floor_to(time, reach)
 
     def entry(lane_block: Column, forward: bool, position: Column, probe: bool) -> dict:
-        return {"lane": lane_block, "forward": forward, "position": position, "probe": probe}
+        return {"lane": lane_block, "forward": forward, "position": position, "counted": not probe}
 
     entries = [
         entry(block, True, time, False),
@@ -93,25 +93,21 @@ def _sweep(slots: DataFrame, reach: int) -> DataFrame:
     ]
     lined_up = slots.select(*_SLOT, "size", "lowest_id", rows_of(entries))
 
-    def ahead(*also_by: str) -> WindowSpec:
-        lane = Window.partitionBy("party_id", "lane", "forward", *also_by)
-        return lane.orderBy("position", F.desc("probe"), "lowest_id").rowsBetween(Window.unboundedPreceding, -1)
-
-    counted = ~F.col("probe")
-    size = F.sum(F.when(counted, F.col("size")))
-    running = lined_up.withColumns(
-        {
-            "elsewhere": F.zeroifnull(size.over(ahead())) - F.zeroifnull(size.over(ahead("room_code"))),
-            "best": F.min(F.when(counted, F.struct("lowest_id", "room_code"))).over(ahead()),
-        }
-    )
+    # At one position, probes come first.
+    lanes = OrderedGroups.of(lined_up, ["party_id", "lane", "forward"], ["position", "counted", "lowest_id"])
+    counted = F.col("counted")
+    size = F.when(counted, F.col("size")).otherwise(0)
+    lanes = lanes.total("ahead", size).least("best", F.when(counted, F.struct("lowest_id", "room_code")))
     # If the lowest id so far is in the probe's own room, the answer is the runner-up from any other room. That is the
     # lowest id that ever lost to, or was displaced by, an entry of a different room.
     other_room = F.col("room_code") != F.col("best.room_code")
-    runner_up = F.min(F.when(counted & other_room, F.greatest("lowest_id", "best.lowest_id"))).over(ahead())
+    lanes = lanes.least("runner_up", F.when(counted & other_room, F.greatest("lowest_id", "best.lowest_id")))
+    elsewhere = F.col("ahead") - F.col("ahead_in_room")
+    rival = F.when(other_room, F.col("best.lowest_id")).otherwise(F.col("runner_up"))
     return (
-        running.withColumn("rival_id", F.when(other_room, F.col("best.lowest_id")).otherwise(runner_up))
-        .where(F.col("probe") & (F.col("elsewhere") > 0))
+        lanes.total("ahead_in_room", size, within=["room_code"])
+        .rows()
+        .where(~counted & (elsewhere > 0))
         .groupBy(*_SLOT)
-        .agg(F.sum("elsewhere").alias("conflict_count"), F.min("rival_id").alias("first_conflict_id"))
+        .agg(F.sum(elsewhere).alias("conflict_count"), F.min(rival).alias("first_conflict_id"))
     )
