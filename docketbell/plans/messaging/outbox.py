@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketbell.functions.dates import court_date, run_date
+from docketbell.functions.dates import court_date, run_date, shift_days
 from docketbell.jobs import job
-from docketbell.operators.joins import join_groups
+from docketbell.operators.joins import join_groups, matching_rows
 from docketbell.plans.messaging.events import is_kind, opt_out_register
 from docketbell.plans.reminders.pairing import hearings_due
 from docketbell.plans.reminders.recipients import listed_numbers, numbers_to_text, recipients
 from docketbell.settings import EXTRACT_DATE, LEAD_DAYS
 from docketbell.sources.batches import BatchLog
-from docketbell.sources.database import Database, Tables
+from docketbell.sources.database import DAY_COLUMN, Database, Tables
 from docketbell.sources.storage import output_folder, stage
 
 MESSAGE_TEMPLATE = "Court reminder: case %s has a hearing on %s at %s. Reply YES to confirm or STOP to end these texts."
@@ -65,10 +65,10 @@ def catch_up_reminders(spark: SparkSession, data_dir: str, *, as_of: date = EXTR
 def measure_daily_runs(court: Tables) -> DataFrame:
     """A text is owed per hearing and real number, and counts as queued whenever that happened."""
     queued = court.message_events.where(is_kind("queued"))
-    first_run, last_run = (queued.agg(court_date(edge("occurred_at"))).scalar() for edge in (F.min, F.max))
-    logged = court.hearings.withColumn("as_of", run_date("start_at")).where(F.col("as_of").between(first_run, last_run))
+    span = queued.agg(*[shift_days(court_date(edge("occurred_at")), LEAD_DAYS) for edge in (F.min, F.max)]).first()
+    logged = court.calendar.where(F.col(DAY_COLUMN).between(*span)).withColumn("as_of", run_date("start_at"))
     due = stage(recipients(court, logged.join(court.cases, "case_id")).select("hearing_id", "party_id", "as_of"))
-    numbers = stage(listed_numbers(court.phones))
+    numbers = stage(listed_numbers(matching_rows(court.phones, due, ["party_id"])))
 
     owed = join_groups(due, numbers.groupBy("party_id").count(), ["party_id"])
     texts = queued.select("hearing_id", "e164").distinct().join(due, "hearing_id").join(numbers, ["party_id", "e164"])

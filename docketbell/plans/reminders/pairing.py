@@ -15,6 +15,7 @@ from docketbell.functions.columns import any_of
 from docketbell.functions.dates import day_start, run_date
 from docketbell.functions.names import is_defendant
 from docketbell.functions.phones import is_listed_type
+from docketbell.operators.joins import matching_rows
 from docketbell.operators.lookups import decode_rooms
 from docketbell.settings import LEAD_DAYS, TEXTABLE_TYPES
 from docketbell.sources.database import DAY_COLUMN, Tables
@@ -116,13 +117,20 @@ def distinct_entries(phones: DataFrame, types: Sequence[str] = TEXTABLE_TYPES) -
     return entries.agg(F.count("*").alias("entry_count"))
 
 
+def phones_concerned(court: Tables, hearings: DataFrame) -> DataFrame:
+    """The phone entries of some hearings' first defendants, so that nobody else's are parsed or grouped."""
+    defendants = join_hearings(court.cases, hearings).select(F.col("first_defendant_id").alias("party_id"))
+    return matching_rows(court.phones, defendants, ["party_id"])
+
+
 def distinct_reminders(court: Tables, hearings: DataFrame, types: Sequence[str] = TEXTABLE_TYPES) -> DataFrame:
     """The list rows for a small share of the calendar, each with the `pair_count` that was folded into it.
 
     Joining outward from the hearings keeps every intermediate result small.
     """
     due_cases = join_hearings(court.cases, appearances(court, hearings))
-    pairs = join_phones(join_first_defendant(due_cases, court.case_parties), distinct_entries(court.phones, types))
+    entries = distinct_entries(phones_concerned(court, hearings), types)
+    pairs = join_phones(join_first_defendant(due_cases, court.case_parties), entries)
     return pairs.select(*REMINDER_COLUMNS, (F.col("hearing_count") * F.col("entry_count")).alias("pair_count"))
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from docketbell.functions.phones import e164, is_dialable, is_listed_type
 from docketbell.operators.joins import flag_matches, join_groups
+from docketbell.plans.reminders.pairing import phones_concerned
 from docketbell.sources.database import Tables
+from docketbell.sources.storage import stage
 
 # How far a recipient gets towards being texted; each level includes those before it.
 HAS_LINK, HAS_PHONE, HAS_MOBILE, HAS_DIALABLE = range(4)
@@ -29,7 +31,9 @@ def listed_numbers(phones: DataFrame) -> DataFrame:
 
 def numbers_to_text(court: Tables, hearings: DataFrame) -> DataFrame:
     """Repeat each of a few hearings for every real number of its recipient, adding the case's columns."""
-    return recipients(court, hearings.join(court.cases, "case_id")).join(listed_numbers(court.phones), "party_id")
+    # Staging keeps Spark from moving the costly test of each number back down to the scan of all phones.
+    numbers = listed_numbers(stage(phones_concerned(court, hearings)))
+    return recipients(court, hearings.join(court.cases, "case_id")).join(numbers, "party_id")
 
 
 def hearings_per_recipient(court: Tables) -> DataFrame:

@@ -23,10 +23,17 @@ WITH due AS (
     FROM tblCaseEvent
     JOIN tblEvent USING (EventID)
     JOIN tblEventType ON EventTypeID = CaseEventTypeID
-    WHERE CAST(CaseStartDateTime AS DATE) = date_add(:as_of, 7)
+    WHERE CaseStartDate = date_add(:as_of, 7)
 ),
 mobiles AS (
-    SELECT DISTINCT PartyID, PhoneType, PhoneNumber FROM tblPartyPhone WHERE PhoneType IN ('CELL', 'MOBILE')
+    SELECT DISTINCT PartyID, PhoneType, PhoneNumber
+    FROM tblPartyPhone
+    WHERE PhoneType IN ('CELL', 'MOBILE') AND PartyID IN (
+        SELECT DISTINCT FirstDefendantID
+        FROM tblCaseEvent
+        JOIN tblCase USING (CaseID)
+        WHERE CaseStartDate = date_add(:as_of, 7)
+    )
 )
 SELECT CaseID, CasePartyID, CaseNumber, EventTypeDescription, EventDateTime, CourtRoom, PhoneType, PhoneNumber
 FROM due
@@ -48,7 +55,8 @@ def run_source_sql(court: Database, sql: str, as_of: date | None = None) -> Data
     """Run a query in the source's names, with or without their namespace and in any letter case.
 
     `CURRENT_DATE` and `:as_of` both stand for `as_of`, by default today in court. Result columns come back in lower
-    case, as the source folds them. A faulty query raises at once.
+    case, as the source folds them. A faulty query raises at once. Filter hearings on `CaseStartDate` to read only those
+    days of a calendar that is stored by day.
     """
     spark = court.spark
     register_source_names(court)

@@ -11,8 +11,9 @@ from docketbell.jobs import all_jobs
 from docketbell.operators import ordering
 from docketbell.operators.joins import join_groups
 from docketbell.plans.reminders.daily import hearing_reminders, verify_reminder_counts
+from docketbell.settings import HOT_GROUP_ROWS
 from tests.scenarios import TODAY, at, scenario_tables
-from tests.support import final_plan, rows, settings, write_tables
+from tests.support import final_plan, rows, settings, task_loads, write_tables
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -64,6 +65,26 @@ def test_the_daily_list_pushes_filters_down_and_reads_only_its_columns(spark, sm
     assert not re.search("judge_name|filed_date|connection_type|hearing_id", plan)
 
 
+def test_only_the_days_phones_are_grouped(spark, tmp_path):
+    tables = scenario_tables()
+    tables["phones"] += [(key, key, "CELL", f"290{key:07}") for key in range(1000, 21_000)]
+    data_dir = write_tables(tmp_path, **tables)
+    with task_loads(spark) as loads:
+        assert hearing_reminders(spark, data_dir, as_of=TODAY).count() == 11
+        assert all_jobs()["reminder_outbox"](spark, data_dir, as_of=TODAY).count() == 7
+    assert sum(loads) < 500
+
+
+def test_no_task_sweeps_much_of_one_defendants_crowded_hour(spark, tmp_path):
+    hearings = [(key, 1, 1 + key % 2, 1, at(7, "09:00") + timedelta(milliseconds=key)) for key in range(20_000)]
+    data_dir = write_tables(tmp_path, **scenario_tables() | {"hearings": hearings})
+    with settings(spark, {HOT_GROUP_ROWS: 2000, "spark.sql.shuffle.partitions": 64}), task_loads(spark) as loads:
+        conflicts = rows(all_jobs()["defendant_conflicts"](spark, data_dir), "conflict_count", "first_conflict_id")
+    assert sorted(conflicts) == [(10_000, 0)] * 10_000 + [(10_000, 1)] * 10_000
+    # The fullest lane has 40,000 entries.
+    assert max(loads) < 15_000
+
+
 def test_the_sample_is_cut_down_before_it_is_shuffled(spark, small_dir):
     plan = final_plan(all_jobs()["sample_hearings_for_review"](spark, small_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
