@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketbell.functions.columns import any_null, rows_of
-from docketbell.operators.joins import join_groups, stack
+from docketbell.functions.columns import any_null, first_match, rows_of
+from docketbell.operators.joins import join_groups
 from docketbell.schema import TableSpec
 from docketbell.sources.database import Tables
 
@@ -29,11 +29,6 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=list(columns)).groupBy(*columns).count().where(F.col("count") > 1)
 
 
-def orphans(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """The rows whose `column` is set but is not among the single column of `parent_keys`."""
-    return rows.where(F.col(column).isNotNull()).join(parent_keys.toDF(column), column, "left_anti")
-
-
 def flag_orphans(rows: DataFrame, spec: TableSpec, parents: Tables, name: str) -> DataFrame:
     """Add a boolean column that tells whether any of the table's references lacks its stored parent."""
     flagged = rows.withColumn(name, F.lit(False))
@@ -43,13 +38,16 @@ def flag_orphans(rows: DataFrame, spec: TableSpec, parents: Tables, name: str) -
     return flagged.select(*rows.columns, name)
 
 
-def add_omitted_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Bring rows to a table's columns and types. An absent column takes its default or null; a given null stays."""
+def add_omitted_columns(rows: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
+    """Bring rows to a table's columns and types, followed by any `kept` columns.
+
+    An absent column takes its default or null; a given null stays.
+    """
     given = {column.lower() for column in rows.columns}
-    if unknown := given.difference(spec.columns):
+    if unknown := given.difference(spec.columns, map(str.lower, kept)):
         raise ValueError(f"{spec.name} has no column {', '.join(sorted(unknown))}.")
     values = {name: F.col(name) if name in given else F.lit(spec.defaults.get(name)) for name in spec.columns}
-    return rows.select(*[value.cast(spec.columns[name]).alias(name) for name, value in values.items()])
+    return rows.select(*[value.cast(spec.columns[name]).alias(name) for name, value in values.items()], *kept)
 
 
 def first_faults(faults: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,21 +60,19 @@ def faulty_keys(rows: DataFrame, spec: TableSpec, parents: Tables | None = None)
     """The primary key and `reason` of each row of a table that breaks a rule.
 
     All holders of a repeated key are at fault, and all but the lowest key among the holders of a repeated unique
-    value. References are checked if `parents` is given. Each check reads only its own columns.
+    value. References are checked if `parents` is given. Each row is tagged with all its faults in one chain.
     """
-    found = [
-        ("not_null", rows.where(any_null(spec.required))),
-        ("primary_key", repeated_values(rows, spec.primary_key)),
-    ]
+    rules = {"not_null": F.bool_or("_incomplete"), "primary_key": F.count("*") > 1}
+    tagged = rows.withColumn("_incomplete", any_null(spec.required))
     if spec.unique:
         holders = rows.dropna(subset=list(spec.unique)).groupBy(*spec.unique)
-        contested = holders.agg(F.min(spec.key).alias("owner"), F.count("*").alias("count")).where(F.col("count") > 1)
-        found.append(("unique", join_groups(rows, contested, spec.unique).where(F.col(spec.key) != F.col("owner"))))
+        contested = holders.agg(F.min(spec.key).alias("_owner"), F.count("*").alias("_holders"))
+        tagged = join_groups(tagged, contested.where(F.col("_holders") > 1), spec.unique, "left")
+        rules["unique"] = F.bool_or(F.col(spec.key) != F.col("_owner"))
     if parents is not None:
-        for column, parent in spec.parents.items():
-            found.append(("foreign_key", orphans(rows, column, parents.keys_of(parent, column))))
-    faults = stack(bad.select(*spec.primary_key, F.lit(reason).alias("reason")) for reason, bad in found)
-    return first_faults(faults, spec.primary_key)
+        tagged = flag_orphans(tagged, spec, parents, "_orphaned")
+        rules["foreign_key"] = F.bool_or("_orphaned")
+    return tagged.groupBy(*spec.primary_key).agg(first_match(rules).alias("reason")).dropna(subset=["reason"])
 
 
 def require_valid(rows: DataFrame, spec: TableSpec, parents: Tables | None = None) -> None:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from docketbell.functions.columns import any_null, first_match
 from docketbell.jobs import job
-from docketbell.schema import HEARING_VALUES, HEARINGS
+from docketbell.plans.loading.journal import Journal
+from docketbell.schema import HEARING_CHANGES, HEARING_VALUES, HEARINGS
 from docketbell.sources.database import Database
-from docketbell.sources.formats import publish
-from docketbell.sources.storage import stage
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 
@@ -52,14 +51,29 @@ def apply_winners(hearings: DataFrame, winners: DataFrame) -> DataFrame:
     return untouched.unionByName(edited, allowMissingColumns=True)
 
 
+def unapplied_changes(changes: DataFrame, journal: Journal) -> DataFrame:
+    """The winning edits that are newer than any merged before, and the unusable ones that were not reported yet."""
+    merged = journal.verdicts(f"{HEARING_CHANGES.ddl}, reason string").where(F.isnull("reason"))
+    latest = merged.groupBy("hearing_id").agg(F.max(F.struct(*CHANGE_ORDER)).alias("applied"))
+    winners = winning_changes(changes).join(latest, "hearing_id", "left")
+    newer = winners.where(F.isnull("applied") | (F.struct(*CHANGE_ORDER) > F.col("applied"))).drop("applied")
+    return newer.unionByName(journal.unseen(unusable_changes(changes), "change_id"), allowMissingColumns=True)
+
+
 @job
 def merge_hearing_changes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Write the calendar as it stands after a feed of edits, and quarantine the edits that cannot be applied.
+    """Merge a feed of edits into the calendar of the database in `out_dir`, and quarantine the unusable ones.
 
-    The input is never altered and the output is replaced whole, so a restart ends with the same table.
+    Returns the whole calendar. It is copied from `data_dir` once; later merges rewrite only the days that an edit
+    leaves and add to those it lands on. An edit that is older than one merged before changes nothing.
     """
-    court = Database(spark, data_dir)
-    merged = court.output(out_dir)
-    publish(unusable_changes(court.hearing_changes), merged.quarantine("hearing_changes"))
-    merged.replace("hearings", apply_winners(court.hearings, stage(winning_changes(court.hearing_changes))))
-    return merged.scan("hearings", last_change_id="bigint").select(*HEARINGS.columns, "last_change_id")
+    source = Database(spark, data_dir)
+    database = source.output(out_dir)
+    journal = Journal(database, HEARING_CHANGES.name, source).resumed()
+    revision = {
+        "target_table": F.lit(HEARINGS.name),
+        "action": F.when(is_delete(), "delete").otherwise("put"),
+        "last_change_id": F.col("change_id"),
+    }
+    journal.revise(unapplied_changes(source.hearing_changes, journal), lambda changes: changes.withColumns(revision))
+    return source.working_copy(database.root, [HEARINGS]).noted("hearings")

@@ -40,7 +40,8 @@ def find_borrowable_numbers(court: Tables) -> DataFrame:
     # The newest record's number is the likeliest to be current.
     newest = F.max(F.struct(F.col("party_id").alias("holder_id"), "e164"))
     offers = groups.join(numbers, "party_id").groupBy("group_id").agg(newest.alias("offer"))
-    unreachable = groups.join(numbers, "party_id", "left_anti").join(hearings_per_recipient(court), "party_id")
+    reachable = numbers.select("party_id").distinct()
+    unreachable = groups.join(reachable, "party_id", "left_anti").join(hearings_per_recipient(court), "party_id")
     return join_groups(unreachable, offers, ["group_id"]).select("party_id", "hearing_count", "offer.*")
 
 
@@ -85,6 +86,7 @@ def merge_duplicate_parties(spark: SparkSession, data_dir: str, *, out_dir: str
         replaced = linked_parties(court).where(F.col("party_id") != F.col("group_id"))
         survivors = replaced.select("party_id", F.col("group_id").alias("survivor_id"))
         tables = repoint_parties(court, publish(survivors, f"{merged.root}/party_map"))
+        merged.require_no_loads(tables)
         side_by_side(spark, lambda name: require_valid(tables[name], TABLES[name]), tables)
         side_by_side(spark, lambda name: merged.replace(name, tables[name]), tables)
     is_first = F.col("party_id").eqNullSafe(F.col("first_defendant_id")).alias("is_first_defendant")

@@ -1,14 +1,14 @@
 """Dry runs of the load rules: what each would do to the incoming rows, without writing anything."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketbell.functions.columns import first_match, rows_of
 from docketbell.jobs import job
-from docketbell.operators.constraints import orphans
 from docketbell.operators.joins import stack
 from docketbell.plans.loading import incoming
 from docketbell.plans.loading.incoming import is_for
-from docketbell.schema import LOADABLE, TABLES, TableSpec
+from docketbell.schema import LOADABLE, STORED, TableSpec
 from docketbell.sources.database import Database, Tables
 
 
@@ -48,23 +48,38 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_missing_parents(court: Tables, rows: DataFrame) -> DataFrame:
-    """Per reference and missing key, the stored and incoming rows that name it. Any incoming row can be a parent."""
-    def pooled(spec: TableSpec, column: str) -> DataFrame:
-        values = court[spec.name].select(column, F.lit(True).alias("stored"))
-        if spec in LOADABLE:
-            values = values.union(rows.where(is_for(spec)).select(column, F.lit(False)))
-        return values.toDF("missing_key", "stored")
-
-    def dangling(spec: TableSpec, column: str, parent: TableSpec) -> DataFrame:
-        named = (
-            pooled(spec, column)
-            .groupBy("missing_key")
-            .agg(F.count_if("stored").alias("stored_rows"), F.count_if(~F.col("stored")).alias("incoming_rows"))
+    """Per reference and missing key, the stored and incoming rows that name it. Any incoming row can be a parent.
+
+    Each table is read once, and keys and references meet in a single aggregation.
+    """
+
+    def stored_mentions(spec: TableSpec) -> DataFrame:
+        own_key = {spec.key: spec.name} if spec in incoming.PARENTS else {}
+        mentions = (
+            {"target_table": spec.name, "parent_table": table, "parent_key": F.col(column), "stored": True}
+            for column, table in {**own_key, **spec.parents}.items()
+        )
+        return court[spec.name].select(rows_of(mentions))
+
+    def references_from(spec: TableSpec) -> Column:
+        column = first_match({name: F.col("parent_table") == parent for name, parent in spec.parents.items()})
+        return F.struct(
+            F.lit(spec.name).alias("child_table"),
+            column.alias("column_name"),
+            F.col("parent_key").alias("missing_key"),
+            F.count_if(is_for(spec) & F.col("stored")).alias("stored_rows"),
+            F.count_if(is_for(spec) & ~F.col("stored")).alias("incoming_rows"),
         )
-        missing = orphans(named, "missing_key", pooled(parent, parent.key).drop("stored").distinct())
-        return missing.select(F.lit(spec.name).alias("child_table"), F.lit(column).alias("column_name"), "*")
 
-    return stack(dangling(spec, column, TABLES[name]) for spec in LOADABLE for column, name in spec.parents.items())
+    arriving = incoming.mentioned_keys(rows, "target_table").select("target_table", *incoming.PARENT_KEY)
+    arriving = arriving.where(F.col("parent_table").isin([spec.name for spec in incoming.PARENTS]))
+    stored = [stored_mentions(spec) for spec in STORED if spec.parents or spec in incoming.PARENTS]
+    keys = stack([*stored, arriving.withColumn("stored", F.lit(False))]).groupBy(*incoming.PARENT_KEY).agg(
+        F.bool_or(F.col("target_table") == F.col("parent_table")).alias("exists"),
+        F.array(*[references_from(spec) for spec in LOADABLE if spec.parents]).alias("references"),
+    )
+    dangling = keys.where(~F.col("exists")).select(F.inline("references"))
+    return dangling.where(F.col("stored_rows") + F.col("incoming_rows") > 0)
 
 
 @job
@@ -94,5 +109,5 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of every incoming row, with omitted ones numbered consecutively after each table's highest."""
     court = Database(spark, data_dir)
-    keyed = incoming.number_omitted_keys(court, court.load_rows.where(is_for(*LOADABLE)))
+    keyed = incoming.number_omitted_keys(incoming.stored_keys(court), court.load_rows.where(is_for(*LOADABLE)))
     return keyed.select("row_id", "target_table", "key_value", "assigned", "high_water")

@@ -73,12 +73,12 @@ def stored_keys(court: Tables, specs: Iterable[TableSpec] = LOADABLE) -> DataFra
     )
 
 
-def number_omitted_keys(court: Tables, rows: DataFrame, only: Column | bool = True) -> DataFrame:
+def number_omitted_keys(stored: DataFrame, rows: DataFrame, only: Column | bool = True) -> DataFrame:
     """Add `key_value`, numbering omitted keys in `row_id` order after the table's `high_water` mark.
 
-    The mark is the highest key that is stored or that any row supplies, so a new key collides with nothing.
+    The mark is the highest of the `stored` keys and of those that any row supplies, so a new key collides with nothing.
     """
-    keys = stored_keys(court).unionByName(supplied_keys(rows).select(*TABLE_KEY))
+    keys = stored.unionByName(supplied_keys(rows).select(*TABLE_KEY))
     mark_of_table = dict(keys.groupBy("target_table").max("key_value").collect())
     marked = with_key_value(rows).withColumns(
         {
@@ -118,12 +118,14 @@ def repeated_unique_values(court: Tables, rows: DataFrame, *kept: str) -> DataFr
     return stack(repeats(spec) for spec in LOADABLE if spec.unique)
 
 
-def unstored_parents(court: Tables, rows: DataFrame, *kept: str) -> DataFrame:
-    """The `kept` columns with `parent_table` and `parent_key`, for each reference to a row that is not stored."""
-    references = (
-        {"parent_table": parent, "parent_key": F.when(is_for(spec), F.col(column))}
+def mentioned_keys(rows: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns once for every key that a row names, in one pass.
+
+    A key is given as `parent_table` and `parent_key`. It is either `supplied` as the row's own, or a reference.
+    """
+    mentions = (
+        {"parent_table": table, "parent_key": F.when(is_for(spec), F.col(column)), "supplied": column == spec.key}
         for spec in LOADABLE
-        for column, parent in spec.parents.items()
+        for column, table in {spec.key: spec.name, **spec.parents}.items()
     )
-    links = rows.select(*kept, rows_of(references)).dropna(subset=["parent_key"])
-    return links.join(stored_keys(court, PARENTS).toDF(*PARENT_KEY), PARENT_KEY, "left_anti")
+    return rows.select(*kept, rows_of(mentions)).dropna(subset=["parent_key"])

@@ -6,32 +6,57 @@ which is never altered.
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketbell.jobs import job
 from docketbell.operators.constraints import add_omitted_columns, require_valid
+from docketbell.operators.joins import stack
 from docketbell.operators.keys import assign_keys, key_high_water
 from docketbell.plans.loading.journal import Journal
 from docketbell.plans.loading.verdicts import decide_rows
 from docketbell.schema import STORED, TABLES
 from docketbell.sources.database import Database
-from docketbell.sources.storage import stage
+from docketbell.sources.storage import side_by_side, stage
 
+# The journals of the three ways in which incoming rows reach the tables.
+BY_INSERT, BY_ROW, AS_PHONE_CORRECTIONS = "load_rows", "load_rows_singly", "phones"
 
-def load_feed(database: Database, rows: DataFrame, unit: str) -> DataFrame:
+_VERDICT = "row_id bigint, batch_id bigint, target_table string, reason string, key_value bigint"
+
+
+def settled_rows(database: Database, way: str) -> DataFrame:
+    """The verdicts that bind one way of loading: its own, and the rows that another way has stored.
+
+    A row that another way refused, perhaps only for the insert it came in, is still open.
+    """
+    others = [other for other in (BY_INSERT, BY_ROW, AS_PHONE_CORRECTIONS) if other != way]
+    stored = [Journal(database, other).verdicts(_VERDICT).where(F.isnull("reason")) for other in others]
+    own = Journal(database, way).verdicts(_VERDICT).join(stack(stored), "row_id", "left_anti")
+    return stack([own, *stored])
+
+
+def load_feed(source: Database, out_dir: str | None, way: str, unit: str) -> DataFrame:
     """Append the rows of every faultless `unit`, quarantine the others, and return the verdict on each row."""
-    journal = Journal(database, "load_rows")
-    journal.load(rows, partial(decide_rows, database.snapshot(), unit=unit), "row_id")
-    return journal.verdicts("row_id bigint, batch_id bigint, target_table string, reason string, key_value bigint")
+    database = source.output(out_dir)
+    journal = Journal(database, way, source).resumed()
+    court = database.backed_by(source)
+
+    # A table that is still being copied is checked at its source.
+    def decide(rows: DataFrame) -> DataFrame:
+        steps = [partial(decide_rows, court, rows, unit), partial(source.working_copy, database.root, STORED)]
+        return side_by_side(source.spark, call, steps)[0]
+
+    journal.append(source.load_rows.join(settled_rows(database, way), "row_id", "left_anti"), decide)
+    return settled_rows(database, way)
 
 
 @job
 def load_insert_batches(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Append incoming inserts as a database would, each whole or not at all, and report on every insert."""
-    source = Database(spark, data_dir)
-    verdicts = load_feed(source.working_copy(out_dir, STORED), source.load_rows, "batch_id")
+    verdicts = load_feed(Database(spark, data_dir), out_dir, BY_INSERT, "batch_id")
     return verdicts.groupBy("batch_id", "target_table").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("reason")).alias("loaded_rows"),
@@ -41,37 +66,49 @@ def load_insert_batches(spark: SparkSession, data_dir: str, *, out_dir: str | No
 
 @job
 def load_with_quarantine(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Append the good incoming rows and quarantine the bad, along with the rows that depend on them."""
-    source = Database(spark, data_dir)
-    verdicts = load_feed(source.working_copy(out_dir, STORED), source.load_rows, "row_id")
+    """Append the good incoming rows and quarantine the bad, along with the rows that depend on them.
+
+    Rows that `load_insert_batches` refused in the same database are decided again, one by one.
+    """
+    verdicts = load_feed(Database(spark, data_dir), out_dir, BY_ROW, "row_id")
     loaded_key = F.when(F.isnull("reason"), F.col("key_value"))
     return verdicts.select("row_id", "target_table", "reason", loaded_key.alias("loaded_key"))
 
 
-def append_query(database: Database, table: str, rows: DataFrame, load_name: str) -> None:
-    """Append a query's rows by column name, like `INSERT ... SELECT`; a `load_name` is loaded only once.
+def append_query(
+    database: Database, table: str, rows: DataFrame, feed: str | None = None, row_key: str | None = None
+) -> None:
+    """Append a query's rows by column name, like `INSERT ... SELECT`.
 
     Absent columns take their defaults, and an absent key is numbered in the order of the other columns. If any row
     breaks a rule, this raises `ConstraintError` and writes nothing.
+
+    With the name of a `feed`, rows that it has brought before are left out, so a retry or a growing delivery doubles
+    nothing. Rows are recognised by the column `row_key`, which is not stored, or else by all their values.
     """
-    spec, court = TABLES[table], database.snapshot()
+    spec, journal = TABLES[table], Journal(database, feed or "inserts").resumed()
+    court, identity = database.snapshot(), [row_key] if row_key else []
+    given = [column.lower() for column in rows.columns]
 
-    def complete(given: DataFrame) -> DataFrame:
-        new = add_omitted_columns(given, spec)
-        if spec.key and spec.key not in map(str.lower, given.columns):
+    def complete(unseen: DataFrame) -> DataFrame:
+        new = add_omitted_columns(unseen, spec, *identity)
+        if spec.key and spec.key not in given:
             new = assign_keys(new, spec.key, F.lit(True), key_high_water(spec.key, court[table]), new.columns)
         new = stage(new)
         require_valid(new, spec, parents=court)
-        require_valid(court[table].unionByName(new), spec)
+        require_valid(court[table].unionByName(new.select(*spec.columns)), spec)
         return new.withColumns({"target_table": F.lit(table), "reason": F.lit(None).cast("string")})
 
-    Journal(database, load_name).load(rows, complete)
+    typed = add_omitted_columns(rows, spec, *identity).select(*given)
+    if feed:
+        typed = journal.unseen(typed, row_key) if row_key else typed.exceptAll(journal.verdicts(typed.schema.toDDL()))
+    journal.append(typed, complete)
 
 
-def append_rows(database: Database, table: str, rows: Sequence[Mapping[str, object]], load_name: str) -> None:
-    """Append a few literal rows that name the same columns, like `INSERT ... VALUES`."""
+def append_rows(database: Database, table: str, rows: Sequence[Mapping[str, object]], feed: str | None = None) -> None:
+    """Append a few literal rows that name the same columns, like `INSERT ... VALUES`, as `append_query` does."""
     if any(row.keys() != rows[0].keys() for row in rows):
         raise ValueError("All rows of one insert must name the same columns.")
     if rows:
         ddl = ", ".join(f"{column} {TABLES[table].columns.get(column.lower(), 'string')}" for column in rows[0])
-        append_query(database, table, database.spark.createDataFrame(list(map(dict, rows)), ddl), load_name)
+        append_query(database, table, database.spark.createDataFrame(list(map(dict, rows)), ddl), feed)

@@ -1,8 +1,8 @@
-"""Appending to several tables exactly once, without transactions.
+"""Changing several tables exactly once, without transactions.
 
 A load first writes down its verdict on every row. Only then are the tables touched, from that record alone and into
 folders that belong to the load. After a stop the same record is applied again, and no row is checked against a
-half-loaded copy of itself.
+half-loaded copy of itself. A verdict lapses when its table is reset, because the load's folder is then gone.
 """
 
 import re
@@ -11,75 +11,124 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketbell.operators.joins import stack
-from docketbell.schema import LOAD_TIERS, TableSpec
+from docketbell.schema import LOAD_TIERS, STORED, TABLES, TableSpec
 from docketbell.sources import storage
-from docketbell.sources.database import LOAD_COLUMN, Database
+from docketbell.sources.database import LOAD_COLUMN, Database, Tables
 from docketbell.sources.day_folders import no_rows
 
 _REFUSED = "refused"
+_REVISED = "revised_"
+
+# Parents come before their children. Refused rows depend on nothing and go along with the last tier.
+_DELIVERY_ORDER = [[spec.name for spec in tier] + [_REFUSED] * (tier is LOAD_TIERS[-1]) for tier in LOAD_TIERS]
+
+Decide = Callable[[DataFrame], DataFrame]
 
 
 class Journal:
-    """The loads of one named feed into a database. Only one load may run on a database at a time."""
+    """The loads of one named feed into a database. Only one load may run on a database at a time.
+
+    `source` holds the first content of a table that is revised before the database has it.
+    """
 
-    def __init__(self, database: Database, feed: str):
+    def __init__(self, database: Database, feed: str, source: Tables | None = None):
         if not re.fullmatch(r"\w+", feed):
             raise ValueError(f"A feed's name may hold only letters, digits and underscores, not {feed!r}.")
-        self._database = database
+        self._database, self._feed, self._source = database, feed, source
         self._spark = database.spark
-        self._feed = feed
         self._root = f"{database.root}/journal"
 
-    def load(self, rows: DataFrame, decide: Callable[[DataFrame], DataFrame], row_key: str | None = None) -> None:
-        """Finish any stopped load, then load the rows whose `row_key` this feed has not brought before.
-
-        `decide` turns new rows into rows with a `target_table`, its columns, and a `reason` if refused. Without a
-        `row_key` the feed is loaded once as a whole.
-        """
+    def resumed(self) -> "Journal":
+        """Finish any stopped load, of whichever feed. Do this before looking at the tables."""
         for load_id in self._recorded():
             self._apply(load_id)
-        if earlier := self._own_loads():
-            if row_key is None:
-                return
-            rows = rows.join(self.verdicts(rows.select(row_key).schema.toDDL()).distinct(), row_key, "left_anti")
-            if rows.isEmpty():
-                return
+        return self
+
+    def unseen(self, rows: DataFrame, row_key: str) -> DataFrame:
+        """The rows on whose `row_key` this feed has no verdict."""
+        return rows.join(self.verdicts(rows.select(row_key).schema.toDDL()).distinct(), row_key, "left_anti")
+
+    def append(self, rows: DataFrame, decide: Decide) -> None:
+        """Load new rows. `decide` gives each a `target_table`, that table's columns, and a `reason` if refused."""
+        self._record(rows, decide, "")
+
+    def revise(self, rows: DataFrame, decide: Decide) -> None:
+        """Like `append`, but each accepted row has an `action` on the stored row of its key: put, delete or skip."""
+        self._record(rows, decide, _REVISED)
+
+    def verdicts(self, ddl: str) -> DataFrame:
+        """The given columns of every row that this feed has brought, unless a reset has discarded it since."""
+        folders = [
+            f"{self._entry(load_id)}/destination={destination}"
+            for load_id in self._own_loads()
+            for destination in self._destinations(load_id)
+            if destination == _REFUSED or self._database.has_load(destination.removeprefix(_REVISED), load_id)
+        ]
+        return self._spark.read.schema(ddl).parquet(*folders) if folders else no_rows(self._spark, ddl)
+
+    def _record(self, rows: DataFrame, decide: Decide, prefix: str) -> None:
+        earlier = self._own_loads()
+        if earlier and rows.isEmpty():
+            return
         load_id = f"{self._feed}-{len(earlier) + 1}"
-        destination = F.when(F.isnull("reason"), F.col("target_table")).otherwise(_REFUSED)
+        destination = F.when(F.isnull("reason"), F.concat(F.lit(prefix), "target_table")).otherwise(_REFUSED)
         with storage.scratch_scope(self._spark):
             writer = decide(rows).withColumn("destination", destination).write.partitionBy("destination")
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._entry(load_id))
         self._apply(load_id)
 
-    def verdicts(self, ddl: str) -> DataFrame:
-        """The given columns of every row that this feed has brought."""
-        reader = self._spark.read.schema(ddl).option("recursiveFileLookup", True)
-        return stack([no_rows(self._spark, ddl), *(reader.parquet(self._entry(load)) for load in self._own_loads())])
-
     def _apply(self, load_id: str) -> None:
         entry = self._entry(load_id)
         if storage.exists(self._spark, f"{entry}/_APPLIED"):
             return
-        destinations = storage.partition_values(self._spark, entry, "destination")
-
-        def append(spec: TableSpec) -> None:
-            accepted = self._spark.read.schema(spec.ddl).parquet(f"{entry}/destination={spec.name}")
-            self._database.append(spec.name, accepted, load_id)
+        destinations = self._destinations(load_id)
+        revised = [spec for spec in STORED if _REVISED + spec.name in destinations]
+        if self._source is None and not all(self._database.has(spec.name) for spec in revised):
+            # The first job that needs the table brings it along and finishes this load.
+            return
 
-        for tier in LOAD_TIERS:
-            storage.side_by_side(self._spark, append, [spec for spec in tier if spec.name in destinations])
-        if _REFUSED in destinations:
-            refused = self._spark.read.parquet(f"{entry}/destination={_REFUSED}")
-            refused.write.mode("overwrite").parquet(f"{self._database.quarantine(self._feed)}/{LOAD_COLUMN}={load_id}")
+        def deliver(destination: str) -> None:
+            folder = f"{entry}/destination={destination}"
+            if destination == _REFUSED:
+                quarantine = f"{self._database.quarantine(_feed_of(load_id))}/{LOAD_COLUMN}={load_id}"
+                self._spark.read.parquet(folder).write.mode("overwrite").parquet(quarantine)
+            else:
+                accepted = self._spark.read.schema(TABLES[destination].ddl).parquet(folder)
+                self._database.append(destination, accepted, load_id)
+
+        for tier in _DELIVERY_ORDER:
+            storage.side_by_side(self._spark, deliver, [name for name in tier if name in destinations])
+        for spec in revised:
+            self._revise(spec, load_id)
         storage.mark(self._spark, f"{entry}/_APPLIED")
 
+    def _revise(self, spec: TableSpec, load_id: str) -> None:
+        ddl = ", ".join([spec.ddl, *map(" ".join, spec.notes.items()), "action string"])
+        revision = self._spark.read.schema(ddl).parquet(f"{self._entry(load_id)}/destination={_REVISED}{spec.name}")
+        outdated = revision.where(F.col("action") != "skip").select(spec.key)
+        current = revision.where(F.col("action") == "put").drop("action")
+        if self._database.has(spec.name):
+            self._database.remove(spec.name, outdated, load_id)
+        else:
+            # The first copy of a table is revised on its way in, so that it is written only once.
+            untouched = self._source[spec.name].join(outdated, spec.key, "left_anti")
+            self._database.replace(spec.name, untouched.unionByName(current, allowMissingColumns=True))
+            current = current.limit(0)
+        self._database.append(spec.name, current, load_id)
+
     def _entry(self, load_id: str) -> str:
         return f"{self._root}/{LOAD_COLUMN}={load_id}"
 
+    def _destinations(self, load_id: str) -> list[str]:
+        return storage.partition_values(self._spark, self._entry(load_id), "destination")
+
     def _recorded(self) -> list[str]:
         loads = storage.partition_values(self._spark, self._root, LOAD_COLUMN)
         return [load_id for load_id in loads if storage.is_finished(self._spark, self._entry(load_id))]
 
     def _own_loads(self) -> list[str]:
-        return [load_id for load_id in self._recorded() if load_id.rpartition("-")[0] == self._feed]
+        return [load_id for load_id in self._recorded() if _feed_of(load_id) == self._feed]
+
+
+def _feed_of(load_id: str) -> str:
+    return load_id.rpartition("-")[0]

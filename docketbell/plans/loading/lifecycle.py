@@ -38,25 +38,29 @@ def build_database(extract: Tables, database: Database, namespace: str | None =
     def load(spec: TableSpec) -> None:
         rows = extract[spec.name]
         faults = storage.stage(faulty_keys(rows, spec, parents=database))
+        # Spark drops a join with rows that it knows to be none.
+        faults = faults.limit(0) if faults.isEmpty() else faults
         publish(join_groups(rows, faults, spec.primary_key), quarantine(spec))
         database.replace(spec.name, join_groups(rows, faults, spec.primary_key, "left_anti"))
 
-    def report(spec: TableSpec) -> DataFrame:
-        refused = read_published(spark, quarantine(spec), "reason string")
-        next_key = F.zeroifnull(F.max(spec.key)) + 1 if spec.key else F.lit(None).cast("bigint")
-        both = database[spec.name].unionByName(refused, allowMissingColumns=True)
-        return both.agg(
-            F.lit(spec.name).alias("table_name"),
-            F.count_if(F.isnull("reason")).alias("loaded_rows"),
-            F.count("reason").alias("refused_rows"),
-            next_key.alias("next_key"),
-        )
+    def tally(spec: TableSpec) -> DataFrame:
+        """A row of counts per loaded row and per refused row, and one that stands for the empty table."""
+        name, no_key = F.lit(spec.name), F.lit(None).cast("bigint")
+        loaded = database[spec.name].select(name, F.lit(1), F.lit(0), F.col(spec.key) if spec.key else no_key)
+        refused = read_published(spark, quarantine(spec), "reason string").select(name, F.lit(0), F.lit(1), no_key)
+        nothing = spark.range(0, 1, 1, 1).select(name, F.lit(0), F.lit(0), no_key)
+        return loaded.union(refused).union(nothing).toDF("table_name", "loaded", "refused", "key")
 
     with storage.scratch_scope(spark):
         for tier in LOAD_TIERS:
             storage.side_by_side(spark, load, [spec for spec in tier if not database.has(spec.name)])
     register_tables(database, namespace)
-    return stack(map(report, STORED))
+    has_key = F.col("table_name").isin([spec.name for spec in STORED if spec.key])
+    return stack(map(tally, STORED)).groupBy("table_name").agg(
+        F.sum("loaded").alias("loaded_rows"),
+        F.sum("refused").alias("refused_rows"),
+        F.when(has_key, F.zeroifnull(F.max("key")) + 1).alias("next_key"),
+    )
 
 
 @job
@@ -77,8 +81,12 @@ def reanchor(court: Tables, database: Database, old_anchor: date, anchor: date |
     The anchor is by default today in court. Times of day stay as they are on the wall clock.
     """
     days = ((anchor or court_today()) - old_anchor).days
-    database.replace("cases", court.cases.withColumn("filed_date", shift_days("filed_date", days)))
-    database.replace("hearings", court.hearings.withColumn("start_at", shift_time("start_at", days=days)))
+    moved = {
+        "cases": court.cases.withColumn("filed_date", shift_days("filed_date", days)),
+        "hearings": court.hearings.withColumn("start_at", shift_time("start_at", days=days)),
+    }
+    for name, rows in moved.items():
+        database.replace(name, rows, discard_loads=True)
 
 
 @job
@@ -93,7 +101,7 @@ def reanchor_calendar(
     """The reset: load the calendar again with every date moved as if it had been loaded on `as_of`.
 
     Dates are always moved from the unaltered input, so resetting twice moves them once. Cases and hearings that were
-    appended in `out_dir` since are discarded with the rest.
+    loaded or edited in `out_dir` since are discarded with the rest, and their feeds can be loaded again.
     """
     extract = Database(spark, data_dir)
     database = extract.output(out_dir)

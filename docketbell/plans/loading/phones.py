@@ -1,53 +1,55 @@
 """Correcting and adding phone entries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketbell.functions.columns import first_match
 from docketbell.jobs import job
 from docketbell.operators.constraints import flag_orphans
 from docketbell.operators.keys import assign_keys, key_high_water
 from docketbell.plans.loading import incoming
+from docketbell.plans.loading.inserts import AS_PHONE_CORRECTIONS, settled_rows
+from docketbell.plans.loading.journal import Journal
 from docketbell.schema import PHONES
 from docketbell.sources.database import Database, Tables
-from docketbell.sources.formats import publish
 from docketbell.sources.storage import stage
 
 _VALUES = [column for column in PHONES.columns if column != PHONES.key]
 
 
 def screen_phone_rows(court: Tables, rows: DataFrame) -> DataFrame:
-    """The incoming phone rows, with a `reason` on those that cannot be used."""
-    entries = flag_orphans(rows.where(incoming.is_for(PHONES)), PHONES, court, "orphaned")
+    """Incoming phone rows, with a `reason` on those that cannot be used."""
     reason = F.coalesce(incoming.shape_fault(), F.when(F.col("orphaned"), "foreign_key"))
-    return entries.select(*rows.columns, reason.alias("reason"))
+    return flag_orphans(rows, PHONES, court, "orphaned").select(*rows.columns, reason.alias("reason"))
 
 
-def merge_phones(phones: DataFrame, screened: DataFrame) -> DataFrame:
-    """The phone table after the usable rows, the last one per `phone_id` winning, with each entry's `outcome`."""
-    usable = screened.where(F.isnull("reason")).select("row_id", "phone_id", F.struct(*_VALUES).alias("new"))
-    supplied = usable.dropna(subset=["phone_id"]).groupBy("phone_id").agg(F.max_by("new", "row_id").alias("new"))
-    keyless = usable.where(F.isnull("phone_id"))
-    numbered = assign_keys(keyless, "phone_id", F.lit(True), key_high_water("phone_id", phones, screened), ["row_id"])
+def decide_phone_rows(court: Tables, rows: DataFrame) -> DataFrame:
+    """Give incoming phone rows their key and `action`. The last usable row of a key is put, if it changes anything."""
+    screened, usable = stage(screen_phone_rows(court, rows)), F.isnull("reason")
+    high_water = key_high_water("phone_id", court.phones, screened)
+    keyed = stage(assign_keys(screened, "phone_id", usable & F.isnull("phone_id"), high_water, ["row_id"]))
 
-    stored = F.struct(*_VALUES)
-    known = phones.join(supplied, "phone_id", "left").select(
-        "phone_id",
-        F.coalesce("new", stored).alias("new"),
-        F.when(F.col("new") != stored, "updated").otherwise("unchanged").alias("outcome"),
-    )
-    added = supplied.join(phones, "phone_id", "left_anti").unionByName(numbered.drop("row_id"))
-    return known.unionByName(added.withColumn("outcome", F.lit("inserted"))).select("phone_id", "new.*", "outcome")
+    stored = court.phones.select("phone_id", F.struct(*_VALUES).alias("stored"))
+    winners = keyed.where(usable).groupBy("phone_id").agg(F.max("row_id").alias("row_id"), F.lit(True).alias("wins"))
+    compared = keyed.join(winners.join(stored, "phone_id", "left").drop("phone_id"), "row_id", "left")
+    change = first_match({"inserted": F.isnull("stored"), "updated": F.col("stored") != F.struct(*_VALUES)})
+    decided = compared.select(*keyed.columns, F.when(F.col("wins"), change).alias("outcome"))
+    action = F.when(F.isnull("outcome"), "skip").otherwise("put")
+    return decided.withColumns({"action": action, "key_value": F.col("phone_id")})
 
 
 @job
 def upsert_phones(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Write the phone table with known entries corrected and new ones added, and quarantine unusable rows.
+    """Correct known entries and add new ones in the database in `out_dir`, and quarantine unusable rows.
 
-    The input is never altered and the output is replaced whole, so a restart adds no entry twice.
+    Returns the whole phone table. Each incoming row is applied once, so a restart adds no entry twice.
     """
-    court = Database(spark, data_dir)
-    merged = court.output(out_dir)
-    screened = stage(screen_phone_rows(court, court.load_rows))
-    publish(screened.dropna(subset=["reason"]), merged.quarantine("phones"))
-    merged.replace("phones", merge_phones(court.phones, screened))
-    return merged.scan("phones", outcome="string").select(*PHONES.columns, "outcome")
+    source = Database(spark, data_dir)
+    database = source.output(out_dir)
+    journal = Journal(database, AS_PHONE_CORRECTIONS, source).resumed()
+    rows = source.load_rows.where(incoming.is_for(PHONES))
+    unseen = rows.join(settled_rows(database, AS_PHONE_CORRECTIONS), "row_id", "left_anti")
+    journal.revise(unseen, partial(decide_phone_rows, database.backed_by(source)))
+    return source.working_copy(database.root, [PHONES]).noted("phones").fillna({"outcome": "unchanged"})

@@ -31,8 +31,8 @@ def decide_series(court: Tables, series: DataFrame) -> DataFrame:
 
 def append_series(database: Database, series: DataFrame) -> DataFrame:
     """Append the hearings of each series not loaded before, and return all that series have brought."""
-    journal = Journal(database, "hearing_series")
-    journal.load(series, partial(decide_series, database.snapshot()), "series_id")
+    journal = Journal(database, "hearing_series").resumed()
+    journal.append(journal.unseen(series, "series_id"), partial(decide_series, database.snapshot()))
     return journal.verdicts(f"{HEARINGS.ddl}, series_id bigint, reason string").where(F.isnull("reason")).drop("reason")
 
 
@@ -44,16 +44,12 @@ def append_recurring_hearings(spark: SparkSession, data_dir: str, *, out_dir: st
 
 
 @job
-def fill_calendar_gaps(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, load_name: str = "calendar_gaps"
-) -> DataFrame:
-    """Append only those requested hearings that the calendar lacks, once each, and return the whole calendar.
-
-    A `load_name` is loaded only once, so give each later delivery of series its own.
-    """
+def fill_calendar_gaps(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Append only those requested hearings that the calendar lacks, once each, and return the whole calendar."""
     source = Database(spark, data_dir)
     database = source.working_copy(out_dir, _CALENDAR_TABLES)
+    # The hearings of a stopped load must be on the calendar before its gaps are looked for.
+    Journal(database, "hearing_series").resumed()
     series = flag_orphans(source.hearing_series, HEARINGS, database, "orphaned").where(~F.col("orphaned"))
-    gaps = unscheduled_requests(series, database.hearings)
-    append_query(database, "hearings", gaps.select(*HEARING_VALUES), load_name)
+    append_query(database, "hearings", unscheduled_requests(series, database.hearings).select(*HEARING_VALUES))
     return database.hearings

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketbell.functions.columns import first_match
 from docketbell.operators.constraints import first_faults
-from docketbell.operators.joins import stack
+from docketbell.operators.joins import join_groups, matching_rows
 from docketbell.plans.loading import incoming
 from docketbell.plans.loading.incoming import PARENT_KEY, TABLE_KEY
-from docketbell.schema import LOAD_TIERS, LOADABLE
+from docketbell.schema import LOAD_TIERS, LOADABLE, STORED
 from docketbell.sources.database import Tables
 from docketbell.sources.storage import stage
 
@@ -21,33 +22,52 @@ def decide_rows(court: Tables, rows: DataFrame, unit: str) -> DataFrame:
     takes rows one by one. A parent may come before or after its children.
     """
     units = rows.withColumn("unit_id", F.col(unit))
-    decided = units.join(_refused_units(court, units), _UNIT, "left")
+    mentions = stage(incoming.mentioned_keys(units, "row_id", *_UNIT))
+    stored = stage(_probe_stored_keys(court, mentions))
+    decided = units.join(_refused_units(court, units, mentions, stored), _UNIT, "left")
+
     accepted = F.col("reason").isNull()
-    completed = incoming.number_omitted_keys(court, incoming.fill_defaults(decided, accepted), accepted)
+    highest = stored.select("parent_table", "highest").toDF(*TABLE_KEY)
+    completed = incoming.number_omitted_keys(highest, incoming.fill_defaults(decided, accepted), accepted)
     keys = {spec.key: F.when(incoming.is_for(spec), F.col("key_value")).otherwise(F.col(spec.key)) for spec in LOADABLE}
     return completed.withColumns(keys).select(*rows.columns, "key_value", "reason")
 
 
-def _refused_units(court: Tables, rows: DataFrame) -> DataFrame:
-    def blame(culprits: DataFrame, reason: str) -> DataFrame:
-        return culprits.select(*_UNIT, F.lit(reason).alias("reason"))
+def _probe_stored_keys(court: Tables, mentions: DataFrame) -> DataFrame:
+    """The only pass over the stored keys, which a small load does not shuffle.
+
+    It keeps the keys that the load mentions, and folds each table's others into one row with their `highest`.
+    """
+    keys = incoming.stored_keys(court, [spec for spec in STORED if spec.key])
+    wanted = mentions.select(*PARENT_KEY).distinct()
+    probed = keys.join(wanted, [F.col(own) == F.col(other) for own, other in zip(TABLE_KEY, PARENT_KEY)], "left")
+    return probed.groupBy("target_table", "parent_key").agg(F.max("key_value")).toDF(*PARENT_KEY, "highest")
 
-    suppliers = incoming.supplied_keys(rows).join(stage(incoming.key_claims(court, rows)), TABLE_KEY)
-    owns_key = (F.col("stored_rows") == 0) & (F.col("row_id") == F.col("first_row_id"))
+
+def _refused_units(court: Tables, rows: DataFrame, mentions: DataFrame, stored: DataFrame) -> DataFrame:
     # Only the first supplier of a new key can be accepted, so an unstored parent has one provider at most.
-    providers = suppliers.where(owns_key).select(*TABLE_KEY, "unit_id").toDF(*PARENT_KEY, "provider_id")
-    needs = stage(incoming.unstored_parents(court, rows, *_UNIT).distinct().join(providers, PARENT_KEY, "left"))
-
-    faults = [
-        rows.select(*_UNIT, incoming.shape_fault().alias("reason")).dropna(subset=["reason"]),
-        blame(suppliers.where(~owns_key), "primary_key"),
-        blame(incoming.repeated_unique_values(court, rows, *_UNIT), "unique"),
-        blame(needs.where(F.isnull("provider_id")), "foreign_key"),
-    ]
-    refused = stage(first_faults(stack(faults), _UNIT))
+    first_supplier = F.min("row_id").alias("first_row_id"), F.min_by("unit_id", "row_id").alias("provider_id")
+    providers = mentions.where("supplied").groupBy(*PARENT_KEY).agg(*first_supplier)
+    looked_up = join_groups(join_groups(mentions, providers, PARENT_KEY, "left"), stored, PARENT_KEY, "left")
+    is_stored = F.col("highest").isNotNull()
+    key_fault = first_match(
+        {
+            "primary_key": F.col("supplied") & (is_stored | (F.col("row_id") > F.col("first_row_id"))),
+            "foreign_key": ~is_stored & F.isnull("provider_id"),
+        }
+    )
+    # What is left without a reason is a reference that stands or falls with its provider.
+    sound = F.isnull("reason") & (F.col("supplied") | is_stored)
+    open_or_faulty = looked_up.withColumn("reason", key_fault).where(~sound)
+    shapes = rows.select(*_UNIT, incoming.shape_fault().alias("reason")).dropna(subset=["reason"])
+    repeats = incoming.repeated_unique_values(court, rows, *_UNIT).select(*_UNIT, F.lit("unique").alias("reason"))
+    findings = open_or_faulty.select(*_UNIT, "reason", "parent_table", "provider_id")
+    findings = stage(findings.unionByName(shapes.union(repeats), allowMissingColumns=True))
+
+    faults = refused = findings.dropna(subset=["reason"]).select(*_UNIT, "reason")
     # A refusal passes down one tier at a time, through each tier that has parents.
     for _ in (tier for tier in LOAD_TIERS if any(spec.parents for spec in tier)):
         fallen = refused.select(*_UNIT).toDF("parent_table", "provider_id")
-        let_down = blame(needs.join(fallen, fallen.columns, "left_semi"), "foreign_key")
-        refused = stage(first_faults(refused.unionByName(let_down), _UNIT))
-    return refused
+        let_down = matching_rows(findings.where(F.isnull("reason")), fallen, fallen.columns)
+        refused = faults.union(let_down.select(*_UNIT, F.lit("foreign_key")))
+    return stage(first_faults(refused, _UNIT))

@@ -3,10 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docketbell.jobs import job
 from docketbell.operators.joins import stack
+from docketbell.operators.keys import key_high_water
 from docketbell.plans.loading import incoming
 from docketbell.plans.loading.inserts import append_query
 from docketbell.plans.reminders.daily import daily_list
@@ -28,11 +28,8 @@ def stored_table(spark: SparkSession, data_dir: str, *, table: str = "hearings")
 def highest_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest key of each table, after which new keys continue; 0 for an empty table."""
     court = Database(spark, data_dir)
-    return stack(
-        court[spec.name].agg(F.lit(spec.name).alias("table_name"), F.zeroifnull(F.max(spec.key)).alias("high_water"))
-        for spec in STORED
-        if spec.key
-    )
+    marks = {spec.name: key_high_water(spec.key, court[spec.name]) for spec in STORED if spec.key}
+    return spark.range(0, 1, 1, 1).withColumns(marks).unpivot([], list(marks), "table_name", "high_water")
 
 
 @job
@@ -54,14 +51,16 @@ def rooms_by_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def add_new_parties(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, load_name: str = "new_parties"
-) -> DataFrame:
-    """Append, in one insert, the incoming parties that have a name and no key yet, and return the whole table."""
+def add_new_parties(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Append, in one insert, the incoming parties that have a name and no key yet, and return the whole table.
+
+    Rows that an earlier run appended are recognised by their `row_id` and left out.
+    """
     source = Database(spark, data_dir)
     database = source.working_copy(out_dir, [PARTIES])
     keyless = source.load_rows.where(incoming.is_for(PARTIES) & incoming.is_omitted(PARTIES.key))
-    append_query(database, PARTIES.name, keyless.select("first_name", "last_name").dropna(), load_name)
+    named = keyless.select("row_id", "first_name", "last_name").dropna()
+    append_query(database, PARTIES.name, named, "new_parties", row_key="row_id")
     return database.parties
 
 

@@ -6,7 +6,10 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns with their SQL types, and the rules that a row must meet to be stored."""
+    """A table's columns with their SQL types, and the rules that a row must meet to be stored.
+
+    `notes` are further columns that only revised rows have, to say how they came to be.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -15,6 +18,7 @@ class TableSpec:
     defaults: Mapping[str, str] = field(default_factory=dict)
     unique: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
+    notes: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -80,6 +84,7 @@ PHONES = TableSpec(
     {"phone_id": "bigint", "party_id": "bigint", "phone_type": "string", "phone_number": "string"},
     primary_key=("phone_id",),
     parents={"party_id": "parties"},
+    notes={"outcome": "string"},
 )
 HEARINGS = TableSpec(
     "hearings",
@@ -92,6 +97,7 @@ HEARINGS = TableSpec(
     },
     primary_key=("hearing_id",),
     parents={"case_id": "cases", "session_id": "sessions", "hearing_type_id": "hearing_types"},
+    notes={"last_change_id": "bigint"},
 )
 
 HEARING_VALUES = [column for column in HEARINGS.columns if column != HEARINGS.key]

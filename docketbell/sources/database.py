@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from docketbell.functions.dates import date_of
 from docketbell.schema import HEARINGS, TABLES, TableSpec
-from docketbell.settings import STREAM_BATCH_BYTES, tune
+from docketbell.settings import STREAM_BATCH_BYTES
 from docketbell.sources import storage
 
 LOAD_COLUMN = "load_id"
 DAY_COLUMN = "hearing_date"
 
+_FIRST_LOAD = "initial"
+
 
 class Tables:
     """The court's tables by name, as `court.cases` or `court["cases"]`, from any source of DataFrames."""
@@ -58,7 +60,6 @@ class Database(Tables):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(self.scan)
-        tune(spark)
         self.spark = spark
         self.root = storage.qualified(spark, root)
 
@@ -74,6 +75,11 @@ class Database(Tables):
         columns = [TABLES[name].ddl, *(f"{column} {sql_type}" for column, sql_type in extra_columns.items())]
         return self.spark.read.schema(", ".join(columns)).parquet(self.path(name))
 
+    def noted(self, name: str) -> DataFrame:
+        """A table with the notes that revisions left on its rows, null on the others."""
+        spec = TABLES[name]
+        return self.scan(name, **spec.notes).select(*spec.columns, *spec.notes)
+
     def stream(self, name: str) -> DataFrame:
         """Read a table's files as they appear, with its declared types and in batches of bounded size."""
         if not storage.exists(self.spark, self.path(name)):
@@ -91,13 +97,52 @@ class Database(Tables):
         """Whether the table was written here completely."""
         return storage.is_finished(self.spark, self.path(name))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write(name, rows.withColumn(LOAD_COLUMN, F.lit("initial")), self.path(name), LOAD_COLUMN)
+    def has_load(self, name: str, load_id: str) -> bool:
+        return storage.exists(self.spark, f"{self.path(name)}/{LOAD_COLUMN}={load_id}")
+
+    def backed_by(self, source: Tables) -> Tables:
+        """A snapshot of the tables that this database holds now, with those of `source` for the rest."""
+        held = {name for name in TABLES if self.has(name)}
+        return Tables(lambda name: self.scan(name) if name in held else source[name]).snapshot()
+
+    def require_no_loads(self, names: Iterable[str]) -> None:
+        """Raise if any of the tables has had rows appended or revised, which replacing it would lose."""
+        for name in names:
+            if set(storage.partition_values(self.spark, self.path(name), LOAD_COLUMN)) - {_FIRST_LOAD}:
+                raise ValueError(f"{self.path(name)} holds loaded rows; choose another output folder.")
+
+    def replace(self, name: str, rows: DataFrame, *, discard_loads: bool = False) -> None:
+        """Make `rows` the whole table. Rows that were loaded into it since are given up only on request."""
+        if not discard_loads:
+            self.require_no_loads([name])
+        self._write(name, rows.withColumn(LOAD_COLUMN, F.lit(_FIRST_LOAD)), self.path(name), LOAD_COLUMN)
 
     def append(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Add rows by column name. Repeating a `load_id` replaces that load, so a retry doubles nothing."""
-        self._write(name, rows.select(*TABLES[name].columns), f"{self.path(name)}/{LOAD_COLUMN}={load_id}")
+        columns = [*TABLES[name].columns, *(note for note in TABLES[name].notes if note in rows.columns)]
+        self._write(name, rows.select(*columns), f"{self.path(name)}/{LOAD_COLUMN}={load_id}")
+
+    def remove(self, name: str, keys: DataFrame, load_id: str) -> None:
+        """Take the rows with some distinct keys out of earlier loads, rewriting only the folders that hold any.
+
+        Those folders are first copied into a draft, so that repeating the call after a stop finishes the work.
+        """
+        spec, draft = TABLES[name], f"{self.root}/drafts/{name}/{load_id}"
+        layout = {LOAD_COLUMN: "string"} | ({DAY_COLUMN: "date"} if spec is HEARINGS else {})
+        stored = self.scan(name, **spec.notes, **layout).where(F.col(LOAD_COLUMN) != load_id)
+        touched = stored.join(keys, spec.key, "left_semi").select(*layout).distinct()
+        flagged = stored.join(keys.withColumn("gone", F.lit(True)), spec.key, "left").fillna({"gone": False})
+        if not storage.is_finished(self.spark, draft):
+            # One row per folder, which the listing above has brought to the driver already.
+            folders = ["/".join(map(str, values)) for values in touched.collect()]
+            flagged.where(F.concat_ws("/", *layout).isin(folders)).write.mode("overwrite").parquet(draft)
+
+        drafted = self.spark.read.schema(flagged.schema).parquet(draft)
+        for values in drafted.groupBy(*layout).agg(F.bool_and("gone").alias("emptied")).where("emptied").collect():
+            folder = "/".join([self.path(name), *(f"{column}={values[column]}" for column in layout)])
+            drafted.select(*spec.columns).limit(0).write.mode("overwrite").parquet(folder)
+        self._write(name, drafted.where(~F.col("gone")).drop("gone"), self.path(name), LOAD_COLUMN, mode="dynamic")
+        self.spark.range(0).write.mode("overwrite").parquet(draft)
 
     def output(self, out_dir: str | None) -> "Database":
         """The database that a job reading this one writes to."""
@@ -111,10 +156,10 @@ class Database(Tables):
         return copy
 
     @staticmethod
-    def _write(name: str, rows: DataFrame, folder: str, *folder_columns: str) -> None:
+    def _write(name: str, rows: DataFrame, folder: str, *folder_columns: str, mode: str = "static") -> None:
         if name == HEARINGS.name:
             # Rebalancing gathers each day into few files and splits a crowded day over many tasks.
             rows = rows.withColumn(DAY_COLUMN, date_of("start_at")).hint("rebalance", DAY_COLUMN)
             folder_columns += (DAY_COLUMN,)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(*folder_columns).parquet(folder)

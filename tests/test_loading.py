@@ -1,23 +1,31 @@
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from docketbell.operators.constraints import ConstraintError
+from docketbell.plans.changes.edits import merge_hearing_changes
 from docketbell.plans.loading.inserts import append_rows, load_insert_batches, load_with_quarantine
 from docketbell.plans.loading.lifecycle import build_court_database, is_ready, partition_hearings, reanchor_calendar
 from docketbell.plans.loading.phones import upsert_phones
-from docketbell.plans.loading.recurring import append_recurring_hearings
+from docketbell.plans.loading.recurring import append_recurring_hearings, fill_calendar_gaps
+from docketbell.plans.messaging.outbox import daily_run_completeness
 from docketbell.plans.reminders.daily import hearing_reminders
-from docketbell.schema import CASES, LOADABLE, LOOKUPS, PARTIES, STORED
+from docketbell.plans.reminders.source_sql import source_sql_reminders
+from docketbell.plans.steps.tables import add_new_parties
+from docketbell.schema import CASES, LOADABLE, LOOKUPS, PARTIES, TABLES
 from docketbell.sources.catalog import register_tables
 from docketbell.sources.database import Database
-from tests.scenarios import TODAY, at, scenario_tables
+from tests.scenarios import TODAY, at, insert, scenario_tables
 from tests.support import assert_matches_sql, assert_same_rows, data_files, rows, stopping_after, write_tables
 
+NOON = datetime(2024, 3, 3, 17, tzinfo=UTC)
 
-def insert(row_id, table, *omitted, batch_id=1, **values):
-    return {"row_id": row_id, "batch_id": batch_id, "target_table": table, "omitted_columns": omitted, **values}
+
+def edit(change_id, hearing_id, start_at=None):
+    """A change that puts a hearing of case 1 at a time, or without one cancels it."""
+    kind, values = ("update", (1, 1, 1, start_at)) if start_at else ("delete", (None,) * 4)
+    return (change_id, hearing_id, kind, NOON, NOON, *values)
 
 
 def test_a_stopped_build_is_finished_and_a_finished_one_left_alone(spark, awkward_dir, out_dir):
@@ -133,11 +141,93 @@ def test_a_reset_leaves_nothing_of_the_earlier_calendar(spark, scenario_dir, out
     assert_same_rows(moved.select("hearing_id", "start_at"), expected)
 
 
-def test_reading_one_day_opens_no_file_of_another(spark, scenario_dir, out_dir):
+def test_reading_one_day_opens_no_file_of_another(spark, tmp_path, out_dir):
+    queued = (1, 1, "queued", "+12025550141", NOON, NOON, 1, 1, None, None, None)
+    data_dir = write_tables(tmp_path / "in", **scenario_tables(), message_events=[queued])
     for _ in range(2):
-        partition_hearings(spark, scenario_dir, out_dir=out_dir)
-    Database(spark, scenario_dir).working_copy(out_dir, STORED)
+        partition_hearings(spark, data_dir, out_dir=out_dir)
+    Database(spark, data_dir).working_copy(out_dir, TABLES.values())
+    assert rows(source_sql_reminders(spark, out_dir, sql="SELECT count(CaseID) FROM tblCaseEvent")) == [(25,)]
     for file in data_files(f"{out_dir}/hearings.parquet"):
         if file.parent.name != f"hearing_date={TODAY + timedelta(7)}":
             file.write_bytes(b"spoiled on purpose")
     assert hearing_reminders(spark, out_dir, as_of=TODAY).count() == 11
+    assert source_sql_reminders(spark, out_dir, as_of=TODAY).count() == 11
+    assert rows(daily_run_completeness(spark, out_dir)) == [(TODAY, 7, 1, False)]
+
+
+def test_loads_edits_and_corrections_share_one_database_and_lose_no_row(spark, tmp_path, out_dir):
+    def delivery(first_row_id, day):
+        hearing = {"case_id": 1, "session_id": 1, "hearing_type_id": 1, "start_at": at(day, "16:00")}
+        phone = {"party_id": 1, "phone_type": "CELL", "phone_number": str(day)}
+        return [
+            insert(first_row_id, "hearings", "hearing_id", batch_id=day, **hearing),
+            insert(first_row_id + 1, "phones", "phone_id", batch_id=day, **phone),
+        ]
+
+    tables, database = scenario_tables(), Database(spark, out_dir)
+    correction = insert(3, "phones", phone_id=19, party_id=1, phone_type="HOME", phone_number="30")
+    changes = [edit(1, 1, at(40, "09:00")), edit(2, 2)]
+    first = write_tables(tmp_path / "a", **tables, load_rows=delivery(1, 30))
+    second = write_tables(tmp_path / "b", **tables, load_rows=[*delivery(1, 30), correction], hearing_changes=changes)
+    third = write_tables(tmp_path / "c", **tables, load_rows=delivery(1, 30) + delivery(4, 31))
+
+    build_court_database(spark, first, out_dir=out_dir)
+    load_insert_batches(spark, first, out_dir=out_dir)
+    merge_hearing_changes(spark, second, out_dir=out_dir)
+    upsert_phones(spark, second, out_dir=out_dir)
+    load_insert_batches(spark, third, out_dir=out_dir)
+    loaded = [(26, 1, 1, 1, at(30, "16:00")), (27, 1, 1, 1, at(31, "16:00"))]
+    assert_same_rows(database.hearings, [(1, 1, 1, 1, at(40, "09:00")), *tables["hearings"][2:], *loaded])
+    phones = [*tables["phones"], (19, 1, "HOME", "30"), (20, 1, "CELL", "31")]
+    assert_same_rows(database.phones, phones)
+
+    with pytest.raises(ValueError, match="holds loaded rows"):
+        partition_hearings(spark, first, out_dir=out_dir)
+    reanchor_calendar(spark, first, as_of=TODAY, old_anchor=TODAY, out_dir=out_dir)
+    load_insert_batches(spark, third, out_dir=out_dir)
+    assert_same_rows(database.hearings, tables["hearings"] + loaded)
+    assert_same_rows(database.phones, phones)
+
+
+def test_a_merge_rewrites_only_its_days_and_survives_stops(spark, tmp_path, out_dir):
+    hearings = [(key, 1, 1, 1, at(day, "09:00")) for key, day in enumerate([1, 1, 2, 3, 3])]
+    first = write_tables(tmp_path / "a", hearings=hearings, hearing_changes=[edit(5, 0, at(1, "10:00")), edit(6, 4)])
+    with stopping_after(Database, "replace", calls=1):
+        merge_hearing_changes(spark, first, out_dir=out_dir)
+    merge_hearing_changes(spark, first, out_dir=out_dir)
+    untouched = {file for file in data_files(out_dir) if file.parent.name == f"hearing_date={TODAY + timedelta(3)}"}
+
+    # Edits 1 and 2 are older than those merged already.
+    changes = [edit(1, 0, at(9, "09:00")), edit(2, 4, at(3, "11:00")), edit(7, 1, at(5, "09:00")), edit(8, 2)]
+    second = write_tables(tmp_path / "b", hearing_changes=changes)
+    with stopping_after(Database, "remove", calls=1):
+        merge_hearing_changes(spark, second, out_dir=out_dir)
+    expected = [(0, 1, 1, 1, at(1, "10:00"), 5), (1, 1, 1, 1, at(5, "09:00"), 7), (*hearings[3], None)]
+    assert_same_rows(merge_hearing_changes(spark, second, out_dir=out_dir), expected)
+    files = data_files(out_dir)
+    merge_hearing_changes(spark, second, out_dir=out_dir)
+    assert untouched and untouched <= files == data_files(out_dir)
+
+
+def test_a_second_delivery_is_appended_and_the_first_not_again(spark, tmp_path, out_dir):
+    for count in (1, 2, 2):
+        namesakes = [insert(key, "parties", "party_id", first_name="Pat", last_name="New") for key in range(count)]
+        days = TODAY + timedelta(50), TODAY + timedelta(52)
+        series = [(key, 1, 1, 1, *days, 1, 600 + key) for key in range(count)]
+        data_dir = write_tables(tmp_path / str(count), **scenario_tables(), load_rows=namesakes, hearing_series=series)
+        assert add_new_parties(spark, data_dir, out_dir=out_dir).count() == 12 + count
+        assert fill_calendar_gaps(spark, data_dir, out_dir=out_dir).count() == 25 + 3 * count
+
+
+def test_a_row_that_fell_with_its_insert_is_loaded_singly(spark, tmp_path, out_dir):
+    feed = [
+        insert(1, "parties", party_id=60, first_name="Pat", last_name="Whole"),
+        insert(2, "parties", party_id=61, first_name="Pat"),
+        insert(3, "parties", batch_id=2, party_id=62, first_name="Pat", last_name="Alone"),
+    ]
+    data_dir = write_tables(tmp_path / "in", load_rows=feed)
+    load_insert_batches(spark, data_dir, out_dir=out_dir)
+    report = load_with_quarantine(spark, data_dir, out_dir=out_dir)
+    assert_same_rows(report.drop("target_table"), [(1, None, 60), (2, "not_null", None), (3, None, 62)])
+    assert sorted(rows(Database(spark, out_dir).parties, "party_id")) == [(60,), (62,)]
