@@ -31,7 +31,7 @@ def consent_commands(events: DataFrame) -> DataFrame:
 
 
 def opt_out_register(events: DataFrame) -> DataFrame:
-    """Per number, what its latest command decided. This works on a table and on a stream alike."""
+    """Per number, what its latest command decided."""
     latest = F.max(F.struct(*EVENT_ORDER, "opted_out"))
     return (
         consent_commands(events)

@@ -2,25 +2,27 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docketbell.operators.joins import matching_rows
 from docketbell.sources import storage
 from docketbell.sources.day_folders import no_rows
 
 FOLD_EVERY = 16
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows of the schema `ddl`, stored under `root/batch=<number>`."""
+    """Rows of the schema `ddl`, stored under `root/batch=<number>` and there by any `folder_columns`."""
 
     spark: SparkSession
     root: str
     ddl: str
+    folder_columns: Sequence[str] = ()
 
     def finished(self, before: int | None = None) -> Iterator[int]:
         """The numbers of the batches that were written completely, newest first."""
@@ -32,7 +34,8 @@ class BatchLog:
         return next(self.finished(), -1) + 1
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*StructType.fromDDL(self.ddl).names).write.mode("overwrite").parquet(self._folder(batch_id))
+        writer = rows.select(*StructType.fromDDL(self.ddl).names).write.partitionBy(*self.folder_columns)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))
 
     def append(self, rows: DataFrame) -> None:
         self.write(rows, self.next_batch())
@@ -40,10 +43,10 @@ class BatchLog:
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
         folders = [self._folder(number) for number in (self.finished() if batches is None else batches)]
-        return self.spark.read.schema(self.ddl).parquet(*folders) if folders else no_rows(self.spark, self.ddl)
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        return self.read(islice(self.finished(before), 1))
+        if not folders:
+            return no_rows(self.spark, self.ddl)
+        rows = self.spark.read.schema(self.ddl).option("basePath", self.root).parquet(*folders)
+        return rows.select(*StructType.fromDDL(self.ddl).names)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id}"
@@ -55,12 +58,16 @@ class KeyedTable:
     A batch writes only the rows it changes, and reading lays those over the first content, which is never rewritten.
     Every 16th batch also takes in the 15 before it, every 256th the 255 before it, and so on, so both the folders to
     read and the times a change is copied grow only with the logarithm of the number of batches.
+
+    Changes are stored in buckets of the `found_by` columns, by default all the keys. Asking for the rows `of` some
+    values of these opens only their buckets, and drops all other rows before any versions are compared.
     """
 
-    def __init__(self, spark: SparkSession, root: str, ddl: str, keys: Sequence[str]):
-        self._keys = list(keys)
+    def __init__(self, spark: SparkSession, root: str, ddl: str, keys: Sequence[str], found_by: Sequence[str] = ()):
+        self._keys, self._found_by = list(keys), list(found_by or keys)
         self._base = BatchLog(spark, f"{root}/base", ddl)
-        self._changes = BatchLog(spark, f"{root}/changes", f"{ddl}, deleted boolean, version bigint")
+        change_ddl = f"{ddl}, deleted boolean, version bigint, bucket int"
+        self._changes = BatchLog(spark, f"{root}/changes", change_ddl, ["bucket"])
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first content; a table that has some is left as it is."""
@@ -69,23 +76,32 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: Column | bool = False) -> None:
         """Set the keys in `rows` to their new values, or remove those for which `deleted` holds."""
-        changes = rows.withColumns({"deleted": F.lit(deleted), "version": F.lit(batch_id).cast("bigint")})
+        version = F.lit(batch_id).cast("bigint")
+        changes = rows.withColumns({"deleted": F.lit(deleted), "version": version, "bucket": self._bucket()})
         if taken_in := _covering(range(batch_id + 1 - _span(batch_id), batch_id)):
             earlier = self._changes.read(taken_in)
             changes = self._newest(changes.select(*earlier.columns).unionByName(earlier))
-        self._changes.write(changes, batch_id)
+        self._changes.write(changes.hint("rebalance", "bucket"), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, of: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that batch `before` started from, even if it has been written once."""
-        base, changes = self._base.read(), self.changes(before)
+        base, changes = self._base.read(), self.changes(before, of)
+        if of is not None:
+            base = matching_rows(base, of, self._found_by)
         untouched = base.join(changes, self._keys, "left_anti").select(*base.columns)
         return untouched.unionByName(changes.where(~F.col("deleted")).drop("deleted"))
 
-    def changes(self, before: int | None = None) -> DataFrame:
+    def changes(self, before: int | None = None, of: DataFrame | None = None) -> DataFrame:
         """Only the keys that batches have touched, with their last values and a `deleted` flag."""
         batches = _covering(range(self._changes.next_batch() if before is None else before))
         changes = self._changes.read(batches)
-        return (self._newest(changes) if len(batches) > 1 else changes).drop("version")
+        if batches and of is not None:
+            buckets = [bucket for (bucket,) in of.select(self._bucket()).distinct().collect()]
+            changes = matching_rows(changes.where(F.col("bucket").isin(buckets)), of, self._found_by)
+        return (self._newest(changes) if len(batches) > 1 else changes).drop("version", "bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._found_by), F.lit(BUCKETS)).cast("int")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*changes.drop(*self._keys).columns), "version")

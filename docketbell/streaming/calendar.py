@@ -29,7 +29,7 @@ def stream_reminders(spark: SparkSession, data_dir: str, *, out_dir: str | None
     lists = DayFolders(spark, f"{folder}/lists", "as_of", f"as_of date, {REMINDER_DDL}, batch bigint")
 
     def on_batch(hearings: DataFrame, batch_id: int) -> None:
-        reminders = stage(with_run_date(reminders_for(court, hearings)), spark)
+        reminders = stage(with_run_date(reminders_for(court, stage(hearings, spark))))
         listed = lists.read(days_in(reminders, "as_of")).where(F.col("batch") < batch_id)
         lists.add_batch(join_groups(reminders, listed, reminders.columns, "left_anti"), batch_id)
 
@@ -52,8 +52,10 @@ def stream_hearing_changes(spark: SparkSession, data_dir: str, *, out_dir: str |
 
     def on_batch(changes: DataFrame, batch_id: int) -> None:
         quarantine.write(unusable_changes(changes), batch_id)
-        applied = calendar.changes(before=batch_id).select("hearing_id", F.struct(*CHANGE_ORDER).alias("applied"))
-        contenders = winning_changes(changes).join(applied, "hearing_id", "left")
+        winners = stage(winning_changes(changes), spark)
+        applied = calendar.changes(before=batch_id, of=winners)
+        applied = applied.select("hearing_id", F.struct(*CHANGE_ORDER).alias("applied"))
+        contenders = winners.join(applied, "hearing_id", "left")
         calendar.upsert(contenders.where(F.isnull("applied") | (F.struct(*CHANGE_ORDER) > F.col("applied"))), batch_id)
 
     run_stream(court.stream("hearing_changes"), folder, on_batch)

@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 from docketbell.functions.columns import ColumnOrName, floor_to
 from docketbell.functions.dates import MINUTE, micros_between
 from docketbell.jobs import job
-from docketbell.operators.joins import matching_rows
 from docketbell.plans.messaging.events import is_kind
 from docketbell.sources.batches import KeyedTable
 from docketbell.sources.database import Database
-from docketbell.sources.storage import output_folder, stage
-from docketbell.streaming.runner import run_stream
+from docketbell.sources.storage import output_folder
+from docketbell.streaming.runner import run_on_new_events
 
 _DDL = "e164 string, started_at timestamp_ltz, ended_at timestamp_ltz, sent_count bigint, reply_count bigint"
 _KEY = ["e164", "started_at"]
 
 
 def extend_conversations(known: DataFrame, texts: DataFrame, gap_minutes: int) -> DataFrame:
-    """The conversations that new texts begin or alter, and the known ones that they `absorbed` into another."""
+    """The conversations that new texts begin or alter, and the known ones that they `absorbed` into another.
+
+    `known` are the earlier conversations of the texts' numbers.
+    """
     gap = gap_minutes * MINUTE
     singles = texts.select(
         "e164",
@@ -35,7 +37,7 @@ def extend_conversations(known: DataFrame, texts: DataFrame, gap_minutes: int) -
     # Texts within one gap-long stretch of time belong together. Joining them first bounds each number's rows, and so
     # the window below, by the time that has passed and not by its traffic.
     bursts = _join_spans(singles, floor_to(F.unix_micros("started_at"), gap))
-    earlier = matching_rows(known, texts, ["e164"]).withColumn("is_new", F.lit(False))
+    earlier = known.withColumn("is_new", F.lit(False))
 
     in_order = Window.partitionBy("e164").orderBy("started_at", "is_new")
     quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -54,14 +56,14 @@ def stream_conversations(
 ) -> DataFrame:
     """Keep a table of conversations: runs of sent texts and replies with no pause of more than half an hour."""
     folder = f"{output_folder(spark, out_dir)}/conversations"
-    table = KeyedTable(spark, folder, _DDL, _KEY)
+    table = KeyedTable(spark, folder, _DDL, _KEY, found_by=["e164"])
 
     def on_batch(texts: DataFrame, batch_id: int) -> None:
-        changes = extend_conversations(table.read(before=batch_id), stage(texts, spark), gap_minutes)
+        changes = extend_conversations(table.read(before=batch_id, of=texts), texts, gap_minutes)
         table.upsert(changes, batch_id, F.col("absorbed"))
 
     events = Database(spark, data_dir).stream("message_events").where(is_kind("sent", "reply"))
-    run_stream(events.dropDuplicates(["event_id"]).select("e164", "occurred_at", "event_kind"), folder, on_batch)
+    run_on_new_events(events.select("event_id", "e164", "occurred_at", "event_kind"), folder, on_batch)
     return table.read()
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from docketbell.functions.columns import first_match
 from docketbell.jobs import job
 from docketbell.operators.automaton import final_states
-from docketbell.operators.joins import matching_rows
+from docketbell.operators.joins import join_groups, stack
 from docketbell.plans.messaging.events import EVENT_ORDER, is_command, is_kind
-from docketbell.sources.batches import BatchLog, KeyedTable
+from docketbell.sources.batches import KeyedTable
 from docketbell.sources.database import Database
 from docketbell.sources.storage import output_folder, stage
-from docketbell.streaming.runner import run_stream
+from docketbell.streaming.runner import run_on_new_events
 
 
 class Step(NamedTuple):
@@ -23,12 +23,18 @@ class Step(NamedTuple):
     branches: dict[str, str]
 
 
-# What an unlabelled reply is taken to mean, in order of precedence.
+# What an unlabelled reply is taken to mean, in order of precedence. Stop and start are commands only on their own.
 KEYWORDS = {
-    "opt_out": r"\b((?<!bus )stop|unsubscribe|no more|take me off|(do not|don't) (text|message))\b",
-    "wrong_number": r"\b(wrong (number|person)|equivocado|not my case|nobody here|who is this|this (number|phone))\b",
-    "opt_in": r"\b(start|resume|back on|texts again)\b",
-    "reschedule": r"\b(reschedule|can ?not|can't|no puedo|no ride|(another|later) (day|date)|out of town)\b|^no\W*$",
+    "opt_out": r"^\W*(please\W+)?(stop|unsubscribe)(\W+(all|please))?\W*$",
+    "keep_texting": r"\b(keep|(do not|don't) stop) (texting|messaging|sending|reminding)\b",
+    "may_opt_out": (
+        r"\b(stop (texting|messaging|sending|(the|these|all|your) (texts|messages|reminders))|unsubscribe"
+        r"|no more (texts|messages|reminders)|take me off|(do not|don't) (text|message))\b"
+    ),
+    "wrong_number": r"\b(wrong (number|person)|equivocado|not my case|nobody here|who is this)\b",
+    "opt_in": r"^\W*(start|resume)\W*$|\b((start|resume) (the |my )?(texts|texting|reminders)|back on|texts again)\b",
+    "reschedule": r"\b(reschedule|can ?not|can't|no puedo|no ride|(another|later) (day|date)|out of town)\b",
+    "decline": r"^\W*no\W*$",
     "question": r"\b(what|where|when|which|how|do i|can i|is there|d[oó]nde|cu[aá]ndo)\b",
     "confirm": r"\b(yes|s[ií]|confirm(ed)?|got it|see you|will (be there|come)|can make it)\b|👍|^(y|ok(ay)?)\W*$",
 }
@@ -38,13 +44,17 @@ _OPEN = {
     "reminder": "reminded",
     "start": "resubscribed",
     "opt_out": "opted_out",
+    "keep_texting": "confirmed",
+    "may_opt_out": "checking_opt_out",
     "wrong_number": "checking_number",
     "opt_in": "resubscribed",
     "reschedule": "offered_callback",
+    "decline": "offered_callback",
     "question": "informed",
     "confirm": "confirmed",
     "unclear": "prompted",
 }
+_CHECKING = _OPEN | {"decline": "reminded"}
 _UNKNOWN_NUMBER = dict.fromkeys(SIGNALS, "stranger") | {name: _OPEN[name] for name in ("reminder", "start", "opt_out")}
 # Only the START command ends an opt-out: neither a new reminder nor a guess at a reply's meaning does.
 _CLOSED = dict.fromkeys(SIGNALS, "silenced") | {"start": "resubscribed"}
@@ -55,10 +65,11 @@ FLOW = {
     "reminded": Step("ask_to_confirm", _OPEN),
     "confirmed": Step("thank_for_confirming", _OPEN),
     "informed": Step("court_information", _OPEN | {"question": "with_clerk"}),
-    "offered_callback": Step("offer_clerk_callback", _OPEN | {"confirm": "with_clerk", "reschedule": "with_clerk"}),
+    "offered_callback": Step("offer_clerk_callback", _CHECKING | {"confirm": "with_clerk", "reschedule": "with_clerk"}),
     "prompted": Step("list_reply_options", _OPEN | {"unclear": "with_clerk"}),
     "with_clerk": Step("clerk_will_call", _OPEN | dict.fromkeys(("question", "reschedule", "unclear"), "with_clerk")),
-    "checking_number": Step("ask_if_wrong_number", _OPEN | dict.fromkeys(("confirm", "wrong_number"), "wrong_number")),
+    "checking_number": Step("ask_if_wrong_number", _CHECKING | {"confirm": "wrong_number"}),
+    "checking_opt_out": Step("ask_if_stop_texts", _CHECKING | {"confirm": "opted_out"}),
     "wrong_number": Step("apologize_and_remove", _CLOSED),
     "opted_out": Step("confirm_opt_out", _CLOSED),
     "silenced": Step(None, _CLOSED),
@@ -68,7 +79,7 @@ FLOW = {
 _SIGNAL_DDL = "e164 string, occurred_at timestamp_ltz, event_id bigint, hearing_id bigint, signal string"
 _POSITION_DDL = (
     "e164 string, flow_state string, next_message string, last_signal string, last_event_at timestamp_ltz, "
-    "hearing_id bigint, reply_count bigint"
+    "last_event_id bigint, hearing_id bigint, reply_count bigint"
 )
 
 
@@ -80,19 +91,34 @@ def signal() -> Column:
     return F.coalesce(plain, labelled, guessed, F.lit("unclear"))
 
 
-def flow_positions(signals: DataFrame) -> DataFrame:
-    """Where each number's signals lead it, in the order in which they occurred, and the message that is due there."""
+def flow_positions(signals: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Where each number's signals lead it, in the order in which they occurred, and the message that is due there.
+
+    A number that has an `earlier` position goes on from there; that position acts as one step that leads to it from
+    anywhere.
+    """
     states = list(FLOW)
     moves = {name: [states.index(step.branches[name]) for step in FLOW.values()] for name in SIGNALS}
-    move = F.coalesce(*[F.when(F.col("signal") == name, F.lit(targets)) for name, targets in moves.items()])
+    is_reminder = F.col("signal") == "reminder"
+    new_steps = signals.withColumns(
+        {
+            "move": F.coalesce(*[F.when(F.col("signal") == name, F.lit(targets)) for name, targets in moves.items()]),
+            "names_hearing": is_reminder,
+            "reply_count": (~is_reminder).cast("bigint"),
+        }
+    )
+    state = (F.array_position(F.lit(states), F.col("flow_state")) - 1).cast("int")
+    resumed = earlier.withColumns({"move": F.array_repeat(state, len(states)), "names_hearing": F.lit(True)})
+    last = {"last_signal": "signal", "last_event_at": "occurred_at", "last_event_id": "event_id"}
+    steps = stage(new_steps.unionByName(resumed.withColumnsRenamed(last).select(*new_steps.columns)))
+
     order = F.struct(*EVENT_ORDER)
-    context = signals.groupBy("e164").agg(
-        F.max_by("signal", order).alias("last_signal"),
-        F.max("occurred_at").alias("last_event_at"),
-        F.max_by("hearing_id", F.when(F.col("signal") == "reminder", order)).alias("hearing_id"),
-        F.count_if(F.col("signal") != "reminder").alias("reply_count"),
+    context = steps.groupBy("e164").agg(
+        *[F.max_by(column, order).alias(name) for name, column in last.items()],
+        F.max_by("hearing_id", F.when(F.col("names_hearing"), order)).alias("hearing_id"),
+        F.sum("reply_count").alias("reply_count"),
     )
-    reached = final_states(signals, ["e164"], EVENT_ORDER, move, "state").select(
+    reached = final_states(steps, ["e164"], EVENT_ORDER, F.col("move"), "state").select(
         "e164",
         F.lit(states)[F.col("state")].alias("flow_state"),
         F.lit([step.message for step in FLOW.values()])[F.col("state")].alias("next_message"),
@@ -104,19 +130,22 @@ def flow_positions(signals: DataFrame) -> DataFrame:
 def advance_message_flows(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Follow each number through the message flows as its replies arrive, and name the next message to send.
 
-    A late reply can change the meaning of those after it, so the numbers in a batch are replayed from their log.
+    A number goes on from its stored position. Only one with a late event, which can change the meaning of the replies
+    after it, is replayed from its log. A guess at a reply's meaning never silences a number without asking first.
     """
     folder = f"{output_folder(spark, out_dir)}/message_flows"
-    log = BatchLog(spark, f"{folder}/signals", _SIGNAL_DDL)
+    log = KeyedTable(spark, f"{folder}/signals", _SIGNAL_DDL, ["e164", "event_id"], found_by=["e164"])
     positions = KeyedTable(spark, f"{folder}/positions", _POSITION_DDL, ["e164"])
 
     def on_batch(signals: DataFrame, batch_id: int) -> None:
-        log.write(signals, batch_id)
-        new = log.read([batch_id])
-        earlier = matching_rows(log.read(log.finished(before=batch_id)), new, ["e164"])
-        positions.upsert(flow_positions(new.unionByName(stage(earlier))), batch_id)
+        log.upsert(signals, batch_id)
+        firsts = signals.groupBy("e164").agg(F.min(F.struct(*EVENT_ORDER)).alias("first"))
+        reached = F.struct(F.col("last_event_at").alias("occurred_at"), F.col("last_event_id").alias("event_id"))
+        known = join_groups(positions.read(before=batch_id, of=signals), firsts, ["e164"])
+        known = stage(known.withColumn("late", F.col("first") < reached))
+        replayed = log.read(before=batch_id, of=known.where("late"))
+        positions.upsert(flow_positions(stack([signals, replayed]), known.where(~F.col("late"))), batch_id)
 
     events = Database(spark, data_dir).stream("message_events").where(is_kind("queued", "reply"))
-    signals = events.select("e164", *EVENT_ORDER, "hearing_id", signal().alias("signal"))
-    run_stream(signals.dropDuplicates(["event_id"]), folder, on_batch)
-    return positions.read()
+    run_on_new_events(events.select("e164", *EVENT_ORDER, "hearing_id", signal().alias("signal")), folder, on_batch)
+    return positions.read().drop("last_event_id")

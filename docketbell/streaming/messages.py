@@ -1,52 +1,40 @@
-"""Tables kept current from the gateway's callbacks, with their state in Spark's state store."""
+"""Tables kept current from the gateway's callbacks."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketbell.functions.dates import MINUTE, micros_between
+from docketbell.functions.columns import floor_to
+from docketbell.functions.dates import HOUR, MINUTE, micros_between
 from docketbell.jobs import job
-from docketbell.plans.messaging.events import EVENT_ORDER, STATUSES, first_time_of, is_kind, opt_out_register
+from docketbell.plans.messaging.events import EVENT_ORDER, STATUSES, first_time_of, is_command, is_kind
 from docketbell.sources.database import Database
 from docketbell.sources.storage import output_folder
-from docketbell.streaming.runner import maintain
-
-
-def message_statuses(events: DataFrame) -> DataFrame:
-    """Per text its highest-ranking status, with the latest failure's code if that status is `failed`."""
-    ranked = F.lit(list(STATUSES))
-    status = ranked[F.max(F.array_position(ranked, F.col("event_kind"))) - 1]
-    last_failure = F.max(F.when(is_kind("failed"), F.struct(*EVENT_ORDER, "error_code")))
-    return (
-        events.where(is_kind(*STATUSES))
-        .dropDuplicates(["event_id"])
-        .groupBy("message_id")
-        .agg(
-            status.alias("message_status"),
-            F.min(F.when(is_kind("queued"), F.col("hearing_id"))).alias("hearing_id"),
-            F.when(status == "failed", last_failure["error_code"]).alias("error_code"),
-            F.min("occurred_at").alias("first_event_at"),
-            F.max("occurred_at").alias("last_event_at"),
-            F.count("*").alias("event_count"),
-        )
-    )
+from docketbell.streaming.runner import keep_totals, maintain
 
 
 @job
 def stream_message_status(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Keep each outgoing text's current status, which a late callback never lowers."""
-    statuses = message_statuses(Database(spark, data_dir).stream("message_events"))
-    return maintain(statuses, f"{output_folder(spark, out_dir)}/message_status", ["message_id"])
+    """Keep each outgoing text's current status, which a late callback never lowers.
 
-
-def hourly_traffic(events: DataFrame, late_minutes: int) -> DataFrame:
-    """Per UTC hour and kind, the distinct events received within `late_minutes` of occurring, and the others."""
-    late = micros_between("occurred_at", "received_at") > late_minutes * MINUTE
-    return (
-        events.dropDuplicates(["event_id"])
-        .groupBy(F.window("occurred_at", "1 hour")["start"].alias("window_start"), "event_kind")
-        .agg(F.count_if(~late).alias("timely_count"), F.count_if(late).alias("late_count"))
+    The status is the highest-ranking one so far. If it is `failed`, the latest failure gives the error code.
+    """
+    ranked = F.lit(list(STATUSES))
+    totals = {
+        "rank": (F.max, F.array_position(ranked, F.col("event_kind"))),
+        "last_failure": (F.max, F.when(is_kind("failed"), F.struct(*EVENT_ORDER, "error_code"))),
+        "hearing_id": (F.min, F.when(is_kind("queued"), F.col("hearing_id"))),
+        "first_event_at": (F.min, F.col("occurred_at")),
+        "last_event_at": (F.max, F.col("occurred_at")),
+        "event_count": (F.sum, F.lit(1)),
+    }
+    status = ranked[F.col("rank") - 1]
+    derived = {"message_status": status, "error_code": F.when(status == "failed", F.col("last_failure.error_code"))}
+    events = Database(spark, data_dir).stream("message_events").where(is_kind(*STATUSES))
+    statuses = keep_totals(events, f"{output_folder(spark, out_dir)}/message_status", ["message_id"], totals, derived)
+    return statuses.select(
+        "message_id", "message_status", "hearing_id", "error_code", "first_event_at", "last_event_at", "event_count"
     )
 
 
@@ -54,9 +42,13 @@ def hourly_traffic(events: DataFrame, late_minutes: int) -> DataFrame:
 def stream_delivery_windows(
     spark: SparkSession, data_dir: str, *, late_minutes: int = 60, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep counts of gateway traffic per hour of event time, with late callbacks counted apart."""
-    traffic = hourly_traffic(Database(spark, data_dir).stream("message_events"), late_minutes)
-    return maintain(traffic, f"{output_folder(spark, out_dir)}/delivery_windows", ["window_start", "event_kind"])
+    """Keep counts of gateway traffic per UTC hour of event time, with late callbacks counted apart."""
+    late = micros_between("occurred_at", "received_at") > late_minutes * MINUTE
+    totals = {"timely_count": (F.sum, (~late).cast("int")), "late_count": (F.sum, late.cast("int"))}
+    hour = F.timestamp_micros(floor_to(F.unix_micros("occurred_at"), HOUR))
+    events = Database(spark, data_dir).stream("message_events").withColumn("window_start", hour)
+    folder = f"{output_folder(spark, out_dir)}/delivery_windows"
+    return keep_totals(events, folder, ["window_start", "event_kind"], totals)
 
 
 def settlement_times(events: DataFrame) -> DataFrame:
@@ -92,5 +84,9 @@ def stream_unconfirmed_messages(
 @job
 def stream_opt_outs(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep the do-not-text register current from STOP and START replies, the latest of which decides."""
-    register = opt_out_register(Database(spark, data_dir).stream("message_events"))
-    return maintain(register, f"{output_folder(spark, out_dir)}/opt_outs", ["e164"])
+    command = F.struct(*EVENT_ORDER, is_command("STOP").alias("opted_out"))
+    totals = {"latest": (F.max, command), "command_count": (F.sum, F.lit(1))}
+    derived = {"opted_out": F.col("latest.opted_out"), "decided_at": F.col("latest.occurred_at")}
+    commands = Database(spark, data_dir).stream("message_events").where(is_command("STOP", "START"))
+    register = keep_totals(commands, f"{output_folder(spark, out_dir)}/opt_outs", ["e164"], totals, derived)
+    return register.select("e164", "opted_out", "decided_at", "command_count")

@@ -1,15 +1,23 @@
 """Running a stream into tables that can be resumed after a stop."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from docketbell.functions.dates import court_date
 from docketbell.settings import STREAM_INTERVAL
 from docketbell.sources.batches import KeyedTable
-from docketbell.sources.storage import scratch_scope
+from docketbell.sources.day_folders import DayFolders, days_in
+from docketbell.sources.storage import scratch_scope, side_by_side, stage
 
+OnBatch = Callable[[DataFrame, int], None]
+Total = tuple[Callable[[str], Column], Column]
 
-def run_stream(rows: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+
+def run_stream(rows: DataFrame, folder: str, on_batch: OnBatch) -> None:
     """Feed each batch of new or updated rows to `on_batch`, which must bear being repeated for the same batch.
 
     This returns once the input is drained, unless the session sets a stream interval: then it polls until stopped.
@@ -30,6 +38,55 @@ def run_stream(rows: DataFrame, folder: str, on_batch: Callable[[DataFrame, int]
         query.stop()
 
 
+def run_on_new_events(events: DataFrame, folder: str, on_batch: OnBatch) -> None:
+    """Like `run_stream`, but pass each `event_id` on only once, however often and however late it comes again.
+
+    Copies within a batch are folded in the tasks that read them. Copies of earlier events share their `occurred_at`,
+    so the ids seen are kept by day, and a batch is checked against just the days that it touches.
+    """
+    spark = events.sparkSession
+    seen = DayFolders(spark, f"{folder}/seen", "day", "day date, event_id bigint, batch bigint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = stage(batch.distinct().withColumn("day", court_date("occurred_at")), spark)
+        if batch_id:
+            earlier = seen.read(days_in(new, "day")).where(F.col("batch") < batch_id)
+            new = stage(new.join(earlier.join(new, "event_id", "left_semi"), "event_id", "left_anti"))
+        remember = partial(seen.add_batch, new.select("day", "event_id"), batch_id)
+        side_by_side(spark, call, [remember, partial(on_batch, new.drop("day"), batch_id)])
+
+    run_stream(events, folder, handle)
+
+
+def keep_totals(
+    events: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    totals: Mapping[str, Total],
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Keep a table of aggregates over the distinct events of each key, with columns `derived` from them, and return it.
+
+    A total is a function that can be applied to its own results, such as sum, min or max, and its input. A batch then
+    needs only the stored rows of its own keys.
+    """
+    values = [value.alias(name) for name, (_, value) in totals.items()]
+    inputs = events.select("event_id", "occurred_at", *keys, *values)
+
+    def summary(rows: DataFrame) -> DataFrame:
+        combined = rows.groupBy(*keys).agg(*[combine(name).alias(name) for name, (combine, _) in totals.items()])
+        return combined.withColumns(dict(derived or {}))
+
+    table = KeyedTable(events.sparkSession, folder, summary(inputs).schema.toDDL(), keys)
+
+    def on_batch(new: DataFrame, batch_id: int) -> None:
+        so_far = table.read(before=batch_id, of=new).select(*keys, *totals)
+        table.upsert(summary(new.select(*keys, *totals).unionByName(so_far)), batch_id)
+
+    run_on_new_events(inputs, folder, on_batch)
+    return table.read()
+
+
 def maintain(aggregate: DataFrame, folder: str, keys: Sequence[str], deleted: Column | bool = False) -> DataFrame:
     """Keep a table equal to a streaming aggregate, less the rows for which `deleted` holds, and return it."""
     table = KeyedTable(aggregate.sparkSession, folder, aggregate.schema.toDDL(), keys)

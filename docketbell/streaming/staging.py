@@ -1,10 +1,13 @@
 """Validating incoming rows as they arrive."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketbell.jobs import job
-from docketbell.operators.joins import flag_matches, join_groups, stack
+from docketbell.operators.joins import join_groups, stack
 from docketbell.plans.loading import incoming
 from docketbell.plans.loading.incoming import PARENT_KEY, TABLE_KEY
 from docketbell.schema import LOAD_ROWS, LOADABLE
@@ -13,9 +16,14 @@ from docketbell.sources.database import Database, Tables
 from docketbell.sources.storage import output_folder, side_by_side, stage
 from docketbell.streaming.runner import run_stream
 
+_PARENT_DDL = "parent_table string, parent_key bigint"
+
 
 class StagingArea:
-    """A folder of staged rows per table, a quarantine, and the rows that still wait for a parent."""
+    """A folder of staged rows per table, a quarantine, and the rows that still wait for a parent.
+
+    A waiting row is filed under one of its missing parents, and is looked at again only when that one arrives.
+    """
 
     def __init__(self, spark: SparkSession, court: Tables, folder: str):
         self._spark = spark
@@ -25,34 +33,49 @@ class StagingArea:
             for spec in LOADABLE
         }
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"{LOAD_ROWS.ddl}, reason string")
-        self._arrived_keys = KeyedTable(spark, f"{folder}/keys", "parent_table string, parent_key bigint", PARENT_KEY)
-        # Each batch writes everything that is waiting at its end, so only the latest one counts.
-        self._waiting = BatchLog(spark, f"{folder}/waiting", LOAD_ROWS.ddl)
+        self._arrived_keys = KeyedTable(spark, f"{folder}/keys", _PARENT_DDL, PARENT_KEY)
+        self._waiting = KeyedTable(
+            spark, f"{folder}/waiting", f"{_PARENT_DDL}, {LOAD_ROWS.ddl}", [*PARENT_KEY, "row_id"], found_by=PARENT_KEY
+        )
 
-    def take(self, rows: DataFrame, batch_id: int) -> None:
+    def take(self, batch: DataFrame, batch_id: int) -> None:
         """Sort a batch into its places, and release the earlier rows whose parents it brings."""
+        rows = stage(batch.withColumn("reason", incoming.shape_fault()), self._spark)
         parents = incoming.supplied_keys(rows.where(incoming.is_for(*incoming.PARENTS)))
-        self._arrived_keys.upsert(parents.select(*TABLE_KEY).distinct().toDF(*PARENT_KEY), batch_id)
+        parents = stage(parents.select(*TABLE_KEY).distinct().toDF(*PARENT_KEY))
+        self._arrived_keys.upsert(parents, batch_id)
 
-        screened = rows.withColumn("reason", incoming.shape_fault())
-        valid = incoming.fill_defaults(screened.where(F.isnull("reason"))).drop("reason")
-        candidates = self._waiting.latest(before=batch_id).unionByName(valid)
-        unstored = incoming.unstored_parents(self._court, candidates, "row_id")
-        blocked = join_groups(unstored, self._arrived_keys.read(), PARENT_KEY, "left_anti")
-        decided = stage(flag_matches(candidates, blocked, ["row_id"], "blocked"))
+        released = stage(self._waiting.read(before=batch_id, of=parents))
+        valid = incoming.fill_defaults(rows.where(F.isnull("reason"))).drop("reason")
+        candidates = released.drop(*PARENT_KEY).unionByName(valid)
+        decided = stage(candidates.join(self._first_missing_parents(candidates, batch_id), "row_id", "left"))
 
-        ready = decided.where(~F.col("blocked"))
-        writes = [(self.staged[spec.name], ready.where(incoming.is_for(spec))) for spec in LOADABLE]
-        writes += [(self._waiting, decided.where("blocked")), (self.quarantine, screened.dropna(subset=["reason"]))]
-        side_by_side(self._spark, lambda write: write[0].write(write[1], batch_id), writes)
+        ready, blocked = decided.where(F.isnull("parent_key")), decided.dropna(subset=["parent_key"])
+        refiled = released.withColumn("left", F.lit(True)).unionByName(blocked.withColumn("left", F.lit(False)))
+        writes = [
+            *[partial(self.staged[spec.name].write, ready.where(incoming.is_for(spec)), batch_id) for spec in LOADABLE],
+            partial(self.quarantine.write, rows.dropna(subset=["reason"]), batch_id),
+            partial(self._waiting.upsert, refiled, batch_id, F.col("left")),
+        ]
+        side_by_side(self._spark, call, writes)
 
     def outcomes(self) -> DataFrame:
         """Where each row that has arrived is now."""
         places = [log.read().select("row_id", F.lit(name), F.lit("staged")) for name, log in self.staged.items()]
-        places.append(self._waiting.latest().select("row_id", "target_table", F.lit("waiting")))
+        places.append(self._waiting.read().select("row_id", "target_table", F.lit("waiting")))
         places.append(self.quarantine.read().select("row_id", "target_table", "reason"))
         return stack(place.toDF("row_id", "target_table", "outcome") for place in places)
 
+    def _first_missing_parents(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Per `row_id` that has any, one of its parents that is neither stored nor has arrived with this batch."""
+        references = incoming.mentioned_keys(rows, "row_id").where(~F.col("supplied"))
+        wanted = stage(references.select(*PARENT_KEY).distinct())
+        stored = incoming.stored_keys(self._court, incoming.PARENTS).toDF(*PARENT_KEY)
+        arrived = self._arrived_keys.read(before=batch_id + 1, of=wanted)
+        missing = wanted.join(stored.join(wanted, PARENT_KEY, "left_semi").union(arrived), PARENT_KEY, "left_anti")
+        first = F.min(F.struct(*PARENT_KEY)).alias("parent")
+        return join_groups(references, missing, PARENT_KEY).groupBy("row_id").agg(first).select("row_id", "parent.*")
+
 
 @job
 def stream_load_rows(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

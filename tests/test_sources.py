@@ -14,7 +14,7 @@ from docketbell.sources.database import Database
 from docketbell.sources.day_folders import DayFolders
 from docketbell.sources.jdbc import scan_jdbc
 from tests.awkward import TEXTS
-from tests.support import assert_same_rows, data_files, rows
+from tests.support import assert_same_rows, data_files, rows, task_loads
 
 
 @pytest.mark.parametrize("file_format", formats.FORMATS)
@@ -34,6 +34,15 @@ def test_staged_rows_go_with_their_scope(spark):
     assert all(file.is_relative_to(urlparse(storage.shared_folder(spark)).path) for file in files)
 
 
+def test_checkpoints_go_with_their_scope(spark):
+    storage.shared_folder(spark)
+    folder = urlparse(spark.sparkContext.getCheckpointDir()).path
+    before = data_files(folder)
+    with storage.scratch_scope(spark):
+        assert storage.stage_sorted(spark.range(3)).count() == 3 and data_files(folder) > before
+    assert data_files(folder) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -74,12 +83,26 @@ def test_a_keyed_table_survives_replays_folding_and_half_written_batches(spark,
     for batch_id in (0, 1, 1, 2, 2, 3, 3, 4):
         table.upsert(spark.createDataFrame(changes[batch_id], "k int, v int"), batch_id, F.isnull("v"))
     (Path(out_dir) / "changes/batch=4/_SUCCESS").unlink()
-    assert {Path(file).parent.name for file in table.changes().inputFiles()} == {"batch=3"}
+    assert {Path(file).parents[1].name for file in table.changes().inputFiles()} == {"batch=3"}
     assert dict(rows(table.read(before=3))) == {1: 11, 3: 3, 4: 4}
     assert dict(rows(table.read())) == {1: 11, 2: 20, 3: 3}
     assert dict(rows(table.read(before=2))) == {1: 10, 3: 3, 4: 4}
 
 
+def test_looking_up_a_key_opens_only_its_bucket_and_groups_only_its_versions(spark, out_dir):
+    table = batches.KeyedTable(spark, out_dir, "id bigint, v int", ["id"])
+    for batch_id in range(4):
+        table.upsert(spark.range(2000).withColumn("v", F.lit(batch_id)), batch_id)
+    table.upsert(spark.range(1).withColumn("v", F.lit(4)), 4)
+    (own_file,) = data_files(f"{out_dir}/changes/batch=4")
+    for file in data_files(out_dir):
+        if file.parent.name != own_file.parent.name:
+            file.write_bytes(b"spoiled on purpose")
+    with task_loads(spark) as loads:
+        assert rows(table.read(of=spark.range(1))) == [(0, 4)]
+    assert sum(loads) < 20
+
+
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_a_text_extract_is_typed_and_its_bad_records_are_kept_raw(spark, tmp_path, out_dir, newline):
     # Made-up records, some of them spoiled on purpose.
@@ -137,6 +160,7 @@ def test_a_database_is_read_in_even_parts_with_each_row_once(spark, court_databa
 def test_importing_again_replaces_the_copy(spark, court_database, out_dir):
     url, hearings = court_database
     for _ in range(2):
-        counts = import_database(spark, url, tables=["hearings", "parties"], source_names=True, out_dir=out_dir)
+        options = {"source_names": True, "properties": {"user": "clerk"}, "connections": 2}
+        counts = import_database(spark, url, tables=["hearings", "parties"], out_dir=out_dir, **options)
     assert dict(rows(counts)) == {"hearings": len(hearings), "parties": 0}
     assert_same_rows(Database(spark, out_dir).hearings, hearings)

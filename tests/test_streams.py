@@ -17,8 +17,8 @@ from docketbell.sources.batches import KeyedTable
 from docketbell.sources.database import Database
 from docketbell.sources.day_folders import DayFolders
 from docketbell.streaming import calendar, conversations, flows, messages, staging
-from tests.scenarios import TODAY, at, scenario_tables
-from tests.support import arrow_table, assert_matches_sql, rows, settings, stopping_after
+from tests.scenarios import TODAY, at, insert, scenario_tables
+from tests.support import arrow_table, assert_matches_sql, data_files, rows, settings, stopping_after, task_loads
 
 NOON = datetime(2024, 3, 4, 12, tzinfo=UTC)
 
@@ -133,6 +133,45 @@ def test_a_waiting_row_is_staged_with_its_defaults_when_its_parent_comes(spark,
     assert rows(spark.read.parquet(f"{out_dir}/staging/staged/cases"), "case_id", "case_type") == [(5, "CRIMINAL")]
 
 
+def test_a_batch_leaves_unrelated_waiting_rows_alone(spark, tmp_path, out_dir):
+    feed = Feed(tmp_path / "in", "load_rows", {"hearing_types": [(1, "PLEA", "Plea")]})
+    values = {"hearing_type_id": 1, "start_at": at(1, "09:00")}
+    feed.deliver([insert(key, "hearings", "hearing_id", case_id=key, session_id=key, **values) for key in range(50)])
+    feed.deliver([insert(50, "cases", case_id=7)])
+    feed.deliver([insert(51, "sessions", session_id=7), insert(52, "sessions", session_id=8)])
+    with settings(spark, {STREAM_BATCH_BYTES: 1}):
+        outcomes = staging.stream_load_rows(spark, feed.data_dir, out_dir=out_dir)
+    assert rows(outcomes.where("outcome = 'staged'"), "row_id") == [(7,)] and outcomes.count() == 53
+    assert set(rows(spark.read.parquet(f"{out_dir}/staging/waiting/changes").where("batch > 0"), "row_id")) == {(7,)}
+
+
+@pytest.mark.parametrize(
+    "job", [messages.stream_opt_outs, conversations.stream_conversations, flows.advance_message_flows]
+)
+def test_copies_do_not_meet_in_one_task_and_a_small_batch_does_not_shuffle_the_history(spark, tmp_path, out_dir, job):
+    feed = Feed(tmp_path / "in", "message_events", {})
+    feed.deliver([event(key, "reply", 0, "STOP", f"+1290555{key:04}") for key in range(3000)])
+    job(spark, feed.data_dir, out_dir=out_dir)
+    feed.deliver([event(3000, "reply", 1, "START", "+12905550000")] * 5000)
+    with task_loads(spark) as loads:
+        table = job(spark, feed.data_dir, out_dir=out_dir)
+    assert sum(loads) < 100 and table.count() == 3000
+
+
+def test_a_flow_reads_its_log_only_for_a_late_event(spark, tmp_path, out_dir):
+    feed = Feed(tmp_path / "in", "message_events", {})
+    feed.deliver([event(1, "queued", 0), event(3, "reply", 2, "Yes")])
+    feed.deliver([event(2, "reply", 1, "I can not make it")])
+    with settings(spark, {STREAM_BATCH_BYTES: 1}):
+        positions = flows.advance_message_flows(spark, feed.data_dir, out_dir=out_dir)
+    assert rows(positions, "next_message", "reply_count") == [("clerk_will_call", 2)]
+    for file in data_files(f"{out_dir}/message_flows/signals"):
+        file.write_bytes(b"spoiled on purpose")
+    feed.deliver([event(4, "reply", 3, "Where?")])
+    positions = flows.advance_message_flows(spark, feed.data_dir, out_dir=out_dir)
+    assert rows(positions, "next_message", "reply_count") == [("clerk_will_call", 3)]
+
+
 def test_flows_end_where_a_plain_replay_does(spark, awkward, awkward_dir, tmp_path):
     events = Database(spark, awkward_dir).message_events.where("event_kind IN ('queued', 'reply')").distinct()
     signals = rows(events.select("occurred_at", "event_id", "e164", flows.signal().alias("signal")))
@@ -158,11 +197,22 @@ def test_the_same_reply_branches_by_what_came_before(spark, tmp_path):
         (None, " stop "): "confirm_opt_out",
         (None, "STOP", None, "Yes"): None,
         (None, "STOP", "start"): "welcome_back",
+        (None, "Can I stop by the clerk first?"): "court_information",
+        (None, "What time does it start?"): "court_information",
+        (None, "Yes, keep texting this number", "Yes"): "thank_for_confirming",
+        (None, "I will be at the bus stop"): "list_reply_options",
+        (None, "Stop!"): "confirm_opt_out",
+        (None, "How do I unsubscribe?"): "ask_if_stop_texts",
+        (None, "please stop texting me", "Yes"): "confirm_opt_out",
+        (None, "please stop texting me", "No"): "ask_to_confirm",
+        (None, "don't stop texting me"): "thank_for_confirming",
+        (None, "Who is this?", "Who is this?"): "ask_if_wrong_number",
+        (None, "Who is this?", "Yes, keep texting this number"): "thank_for_confirming",
     }
     feed = Feed(tmp_path / "in", "message_events", {})
     feed.deliver(
         [
-            event(10 * line - step, "queued" if text is None else "reply", step, text, f"+1202555010{line}")
+            event(10 * line + 9 - step, "queued" if text is None else "reply", step, text, f"+120255501{line:02}")
             for line, exchange in enumerate(expected)
             for step, text in enumerate(exchange)
         ]
