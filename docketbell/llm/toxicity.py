@@ -149,8 +149,9 @@ def _select_cues(sample: DataFrame, toxic: int, clean: int, limit: int) -> pd.In
     def count_documents(batches: Batches) -> Iterator[Columns]:
         for batch in small_batches(batches):
             words, labels = Words.of(batch["text"], ALPHANUMERIC), batch["label"].to_numpy()
+            rows = words.hashes.owners
             for features in _features(words):
-                present = pd.DataFrame({"feature": features.view(np.int64), "row": words.hashes.owners}).drop_duplicates()
+                present = pd.DataFrame({"feature": features.view(np.int64), "row": rows}).drop_duplicates()
                 counts = pd.Series(labels[present["row"]]).groupby(present["feature"].values).agg(["sum", "size"])
                 yield {"feature": counts.index.values, "toxic": counts["sum"].values, "all": counts["size"].values}
 
