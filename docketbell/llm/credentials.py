@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketbell.functions.columns import any_of, first_match
-from docketbell.llm.frames import attach, digest, distil
+from docketbell.llm.frames import attach, digest, distil, explode_keyed
 from docketbell.llm.spans import replace_spans
 from docketbell.sources.storage import stage
 
@@ -100,10 +100,9 @@ def _parts(docs: DataFrame) -> DataFrame:
         found = F.regexp_extract_all("text", F.lit(detector.pattern), 0).alias("match")
         pairs = F.arrays_zip(F.split("text", detector.pattern).alias("gap"), found)
 
-        def describe(pair: Column, ordinal: Column) -> Column:
+        def describe(pair: Column) -> Column:
             return F.struct(
                 F.lit(number).alias("detector"),
-                ordinal.alias("ordinal"),
                 F.length(pair["gap"]).alias("gap"),
                 F.length(pair["match"]).alias("length"),
                 detector.kind(pair["match"]).alias("kind"),
@@ -115,10 +114,10 @@ def _parts(docs: DataFrame) -> DataFrame:
     # Every finding is strong or linked with a secret, so a text without these patterns has none.
     suspects = docs.where(any_of(F.col("text").rlike(pattern) for pattern in (_ASSIGN, _ACCESS, _HEX, _OPAQUE)))
     all_matches = F.concat(*[matches(number, detector) for number, detector in enumerate(_DETECTORS)])
-    found = suspects.select(digest("text").alias("key"), "text").select("key", F.inline(all_matches)).distinct()
+    found = explode_keyed(suspects, digest("text"), all_matches).select("key", "position", "item.*").distinct()
 
     # Copies are folded by now, so each window holds the matches of one text.
-    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("key", "detector").orderBy("ordinal"))
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("key", "detector").orderBy("position"))
     placed = found.repartition("key").withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
     scope = F.count_if(F.col("kind") == "blank_line").over(Window.partitionBy("key").orderBy("start"))
     scoped = placed.select("key", scope.alias("scope"), "kind", "role", "start", "end")

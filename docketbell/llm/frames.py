@@ -45,6 +45,17 @@ def with_result(rows: DataFrame, result: Column, derive: Derive) -> DataFrame:
     return rows.withColumn(name, result).withColumns(dict(derive(F.col(name)))).drop(name)
 
 
+def explode_keyed(rows: DataFrame, key: Column, items: Column) -> DataFrame:
+    """A row of `key`, `position` and `item` per element of an array.
+
+    The key goes through the generator. Beside it, generated code would compute it anew for every element, and hashing
+    a long text once per line takes quadratic time.
+    """
+    listed = rows.select(key.alias("key"), items.alias("item"))
+    pairs = F.arrays_zip(F.array_repeat("key", F.array_size("item")).alias("key"), "item")
+    return listed.select(F.posexplode(pairs).alias("position", "pair")).select("pair.key", "position", "pair.item")
+
+
 def attach(rows: DataFrame, key: Column, results: DataFrame, derive: Derive) -> DataFrame:
     """Add columns derived from the row of `results` with that `key`, which is passed as a struct, or null if none.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketbell.llm.arrays import Ragged, run_starts
-from docketbell.llm.frames import LAST_RANK, attach, distil, document_key, with_result
+from docketbell.llm.frames import LAST_RANK, attach, distil, document_key, explode_keyed, with_result
 from docketbell.llm.set_filters import Profiles, Threshold
 from docketbell.llm.set_join import Signatures, TaskLimits, count_tokens, find_candidates, verify
 from docketbell.llm.tasks import Batches, Columns, small_batches
@@ -48,9 +48,8 @@ def remove_similar_lines(docs: DataFrame, *, similarity: float = 0.8, limits: Ta
 
 def _removals(docs: DataFrame, threshold: Threshold, limits: TaskLimits) -> DataFrame:
     """Per document `key`, the `lines` to remove."""
-    lines = docs.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
-    lines = lines.select("key", F.posexplode_outer("lines").alias("line", "text")).where(F.col("text").rlike(_ANY_WORD))
-    lines = lines.withColumn("place", F.struct("key.rank", "line"))
+    lines = explode_keyed(docs, document_key(), F.split("text", "\n")).toDF("key", "line", "text")
+    lines = lines.where(F.col("text").rlike(_ANY_WORD)).withColumn("place", F.struct("key.rank", "line"))
     distinct = lines.groupBy("text").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
