@@ -125,3 +125,17 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, *, of: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves that remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+JOBS = (
+    quality_scores,
+    document_languages,
+    toxicity_scores,
+    credential_findings,
+    deduplicated_lines,
+    deduplicated_passages,
+    near_duplicate_groups,
+    embedding_duplicates,
+    benchmark_overlap,
+    packed_pieces,
+)
