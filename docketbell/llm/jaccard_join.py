@@ -17,9 +17,19 @@ from docketbell.llm.arrays import Ragged, combine, range_pairs, slices
 from docketbell.llm.frames import attach, digest, distil, document_rank, unused_name
 from docketbell.llm.links import TALLY, LinkTally, fold_copies, link_groups
 from docketbell.llm.set_filters import Profiles, Rarity, Threshold
-from docketbell.llm.set_join import Signatures, TaskLimits, Tokenize, count_tokens, find_candidates, verify
+from docketbell.llm.set_join import (
+    Signatures,
+    TaskLimits,
+    Tokenize,
+    count_tokens,
+    find_candidates,
+    settle_crowds,
+    verify,
+)
 from docketbell.llm.tasks import Batches, Columns, map_batches, small_batches
 from docketbell.llm.words import SPACED, Words, shingles
+from docketbell.operators.joins import join_groups
+from docketbell.operators.ordering import OrderedGroups
 from docketbell.sources.storage import stage
 
 _ANY_WORD = r"[^\x20\x09-\x0D]"
@@ -99,12 +109,27 @@ def _groups(docs: DataFrame, width: int, threshold: Threshold, boundary: int | N
         rarity = count_tokens(nodes, tokenize)
         profiles = _profiles(nodes, tokenize, rarity, threshold)
         candidates = _candidates(profiles, rarity, threshold, boundary, limits)
-        tallies = verify(candidates, nodes.select("node", "text", "copies"), tokenize, tally, TALLY, threshold, limits)
+        # The likeliest original of a crowd is the text with the most exact copies, or else the earliest.
+        texts = nodes.select("node", "text", "copies", F.struct(-F.col("copies"), "first_id").alias("precedence"))
+        candidates, cores = settle_crowds(candidates, texts, tokenize, ["precedence"], threshold.halfway(), limits)
+        tallies = verify(candidates, texts, tokenize, tally, TALLY, threshold, limits)
+        if cores is not None:
+            tallies = tallies.union(_tally_cliques(cores))
         return link_groups(nodes, tallies).join(profiles.select("node", "size"), "node")
 
     return distil(docs.sparkSession, compute)
 
 
+def _tally_cliques(cores: DataFrame) -> DataFrame:
+    """The tally of cores whose sets all match each other, counting the pairs whose smaller set resides there."""
+    copies, resides = F.col("copies"), F.col("resides").cast("long")
+    by_size = OrderedGroups.of(cores, ["home"], ["size", "node"])
+    counted = by_size.total("so_far", copies).total("residents_so_far", resides * copies).rows()
+    counted = join_groups(counted, stage(cores.groupBy("home").agg(F.sum(copies).alias("all"))), ["home"])
+    links = F.col("residents_so_far") + resides * (F.col("all") - F.col("so_far") - copies)
+    return counted.select("node", F.col("pivot.node").alias("leader"), links.alias("links"))
+
+
 def _profiles(nodes: DataFrame, tokenize: Tokenize, rarity: Rarity, threshold: Threshold) -> DataFrame:
     """Stage each set's profile, with its number of `subsets` and the `scan_cost` of entering and reading its lists."""
 

@@ -41,6 +41,10 @@ class Threshold:
             raise ValueError(f"The similarity must be above 0.5 and at most 1, not {similarity}.")
         return cls(*Fraction(similarity).limit_denominator(10_000).as_integer_ratio())
 
+    def halfway(self) -> "Threshold":
+        """Two sets that are this similar to a third match each other, since Jaccard distance is a metric."""
+        return Threshold(self.shared + self.total, 2 * self.total)
+
     def least_overlap(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         return -(-self.shared * (size + other_size) // (self.shared + self.total))
 

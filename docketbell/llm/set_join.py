@@ -3,19 +3,22 @@
 1. Count all tokens, which fixes their order.
 2. Shuffle short postings, not texts, by signature. Each task scans a bucket of whole inverted lists; a list that is
    too long for one task is cut into tiles.
-3. Send only the texts of surviving candidates to the homes of their possible matches, again in tiles, and count their
+3. Where a crowd of near copies gathers, compare each with a single pivot. The pairs among those close to it are
+   settled by that, in linear time.
+4. Send only the texts of surviving candidates to the homes of their possible matches, again in tiles, and count their
    overlaps exactly. Matches are summarised where they are found, so no step emits pairs.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketbell.llm.arrays import Ragged, combine, mix, owners_of, ranges, run_starts
+from docketbell.llm.arrays import Ragged, combine, mix, range_pairs, run_starts
 from docketbell.llm.frames import shuffle_partitions
 from docketbell.llm.set_filters import (
     COUNTERS,
@@ -28,7 +31,7 @@ from docketbell.llm.set_filters import (
     overlaps,
     scan_lists,
 )
-from docketbell.llm.tasks import Batches, Columns, map_batches, map_groups, small_batches, whole_groups
+from docketbell.llm.tasks import Batches, Columns, map_batches, map_groups, small_batches, text_udf, whole_groups
 from docketbell.operators.joins import join_groups
 from docketbell.sources.storage import stage
 
@@ -113,8 +116,8 @@ def find_candidates(
 
     def post(batches: Batches) -> Iterator[Columns]:
         waiting = []
-        for signatures in sign(batches):
-            waiting.append(_route(signatures, threshold, buckets, limits))
+        for routed in chain.from_iterable(_route(some, threshold, buckets, limits) for some in sign(batches)):
+            waiting.append(routed)
             if sum(len(bucket) for bucket, _ in waiting) > _BUFFERED_POSTINGS:
                 yield _parcels(waiting)
                 waiting = []
@@ -132,6 +135,43 @@ def find_candidates(
     return stage(roles.where(F.col("visits") | F.col("resides")))
 
 
+def settle_crowds(
+    candidates: DataFrame,
+    texts: DataFrame,
+    tokenize: Tokenize,
+    order: Sequence[str],
+    closeness: Threshold,
+    limits: TaskLimits,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Find the core of each crowded home: the sets with `closeness` or more to its pivot, the first by `order`.
+
+    Returns the candidates without the pairs inside a core, and the cores' rows, if any home is crowded. These have the
+    columns of `candidates` and `texts` but for the text itself, and the `pivot` as a struct of `order` and `node`.
+    """
+    crowded = stage(_grids(candidates, limits).where(F.least("rows", "columns") > 1).select("home"))
+    if crowded.isEmpty():
+        return candidates, None
+
+    def compare_with_pivot(own_texts: pa.Array, pivot_texts: pa.Array) -> Columns:
+        own, pivots = (distinct_tokens(tokenize(side)) for side in (own_texts, pivot_texts))
+        shared = own.reduce(np.add, np.isin(combine(own.owners, own.values), combine(pivots.owners, pivots.values)))
+        return {"close": shared >= closeness.least_overlap(own.sizes, pivots.sizes)}
+
+    members = stage(join_groups(candidates, crowded, ["home"]).join(texts, "node"))
+    place = F.struct(*order, "node")
+    pivots = members.groupBy("home").agg(F.min(place).alias("pivot"), F.min_by("text", place).alias("pivot_text"))
+    close = text_udf(compare_with_pivot, "close boolean")("text", "pivot_text")["close"]
+    members = stage(join_groups(members, stage(pivots), ["home"]).withColumn("core", close).drop("text", "pivot_text"))
+
+    # What is left of a crowded home becomes two: all its residents for the outer visitors, the outer ones for the rest.
+    visits, resides, core = map(F.col, ("visits", "resides", "core"))
+    halves = [(visits & ~core, resides), (visits & core, resides & ~core)]
+    remaining = join_groups(candidates, crowded, ["home"], "left_anti")
+    for number, roles in enumerate(halves, 1):
+        remaining = remaining.union(members.select(F.col("home") + (number << 32), "node", "size", *roles))
+    return remaining.where(visits | resides), members.where(core)
+
+
 def verify(
     candidates: DataFrame,
     texts: DataFrame,
@@ -166,13 +206,18 @@ def verify(
     return map_batches(by_tile, compare, fields)
 
 
-def _tiles(candidates: DataFrame, limits: TaskLimits) -> DataFrame:
-    """Cut each home into a grid of bounded tiles: a visitor goes to one row of it, a resident to one column."""
+def _grids(candidates: DataFrame, limits: TaskLimits) -> DataFrame:
+    """The `rows` and `columns` of bounded tiles that each home with both visitors and residents needs."""
     share = F.least(F.greatest(F.col("size") / limits.tile_tokens, F.lit(1 / limits.tile_sets)), F.lit(1))
     grids = candidates.groupBy("home").agg(
         F.ceil(F.sum(F.when(F.col("visits"), share))).alias("rows"),
         F.ceil(F.sum(F.when(F.col("resides"), share))).alias("columns"),
     )
+    return grids.dropna()
+
+
+def _tiles(candidates: DataFrame, limits: TaskLimits) -> DataFrame:
+    """Seat each visitor in one row of its home's grid, and each resident in one column."""
     own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in ("rows", "columns"))
 
     def seat(row: Column, column: Column) -> Column:
@@ -189,11 +234,11 @@ def _tiles(candidates: DataFrame, limits: TaskLimits) -> DataFrame:
         along("visits", "columns", lambda column: seat(own_row, column)),
         along("resides", "rows", lambda row: seat(row, own_column)),
     )
-    return join_groups(candidates, grids.dropna(), ["home"]).select("node", tiles.alias("tiles"))
+    return join_groups(candidates, _grids(candidates, limits), ["home"]).select("node", tiles.alias("tiles"))
 
 
-def _route(signatures: Signatures, threshold: Threshold, buckets: int, limits: TaskLimits) -> tuple[np.ndarray, ...]:
-    """The bucket and posting of each signature that passes the prefix filter.
+def _route(signatures: Signatures, threshold: Threshold, buckets: int, limits: TaskLimits) -> Iterator[tuple]:
+    """The bucket and posting of each signature that passes the prefix filter, a bounded number at a time.
 
     A long list is dealt into slices, and every pair of slices meets in a bucket of its own.
     """
@@ -203,15 +248,15 @@ def _route(signatures: Signatures, threshold: Threshold, buckets: int, limits: T
     slices = np.ceil(signatures.lengths / limits.list_postings).astype(np.int64)
     slices[reach < threshold.least_partner(size)] = 0
 
-    entry, other_slice = owners_of(slices), ranges(0, slices)
-    postings, keys = profiles.postings(signatures.rows[entry], reach[entry]), mix(signatures.keys[entry])
-    postings["key"] = keys.astype(np.uint32)
-    bucket = (keys >> 32) % np.uint64(buckets)
-    long = np.flatnonzero(slices[entry] > 1)
-    own_slice = (mix(postings["node"][long]) >> 1).view(np.int64) % slices[entry[long]]
-    lower, upper = np.minimum(own_slice, other_slice[long]), np.maximum(own_slice, other_slice[long])
-    bucket[long] = combine(combine(keys[long], lower), upper)
-    return bucket.view(np.int64), postings
+    for entry, other_slice in range_pairs(np.zeros_like(slices), slices):
+        postings, keys = profiles.postings(signatures.rows[entry], reach[entry]), mix(signatures.keys[entry])
+        postings["key"] = keys.astype(np.uint32)
+        bucket = (keys >> 32) % np.uint64(buckets)
+        long = np.flatnonzero(slices[entry] > 1)
+        own_slice = (mix(postings["node"][long]) >> 1).view(np.int64) % slices[entry[long]]
+        lower, upper = np.minimum(own_slice, other_slice[long]), np.maximum(own_slice, other_slice[long])
+        bucket[long] = combine(combine(keys[long], lower), upper)
+        yield bucket.view(np.int64), postings
 
 
 def _parcels(routed: list[tuple[np.ndarray, ...]]) -> Columns:

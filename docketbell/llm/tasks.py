@@ -23,7 +23,8 @@ def text_udf(function: Callable[..., Columns], fields: str) -> Callable[..., Col
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def in_chunks(*columns):
-        results = (function(*(column[part] for column in columns)) for part in text_chunks(columns[0]))
+        parts = text_chunks(*(column for column in columns if column.type == columns[0].type))
+        results = (function(*(column[part] for column in columns)) for part in parts)
         return pa.concat_arrays([pa.record_batch(result, schema).to_struct_array() for result in results])
 
     in_chunks.__name__ = function.__name__

@@ -27,9 +27,9 @@ ALPHANUMERIC = word_rule(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 SPACED = word_rule(rb"[\x20\x09-\x0D]")
 
 
-def text_chunks(texts: pa.Array) -> Iterator[slice]:
-    """Slices of whole texts that keep working memory to a multiple of a megabyte, or of the longest text."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + 32, CHUNK_BYTES)
+def text_chunks(*columns: pa.Array) -> Iterator[slice]:
+    """Slices of whole rows of texts that keep working memory to a multiple of a megabyte, or of the longest row."""
+    return slices(sum(pc.binary_length(texts).fill_null(0).to_numpy() + 32 for texts in columns), CHUNK_BYTES)
 
 
 def text_bytes(texts: pa.Array, *, before: bytes = b"", after: bytes = b"") -> Ragged:

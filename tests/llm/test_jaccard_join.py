@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     results,
     spaced_words,
 )
-from tests.support import assert_same_rows, settings, task_loads
+from tests.support import assert_same_rows, task_loads
 
 
 def corpus():
@@ -29,6 +29,7 @@ def corpus():
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 60, 4)]
     crowd, footer = author.phrase(120), author.phrase(40)
     texts += [author.edited(crowd, 2) for _ in range(60)] + [f"{author.phrase(15)} {footer}" for _ in range(30)]
+    texts += [crowd] * 3 + [f"{crowd} {author.phrase(author.rng.randint(1, 16))}" for _ in range(25)] * 2
     author.rng.shuffle(texts)
     return [*enumerate(texts), *odd_rows(), (None, crowd)]
 
@@ -67,13 +68,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, [(3, f"{first} more"), (None, second), (8, ""), (9, ""), (10, None)])
 
 
-def test_a_crowd_of_near_copies_is_spread_over_tasks_and_never_listed_as_pairs(spark):
+def test_a_crowd_of_near_copies_is_counted_in_linear_work(spark):
     base, count = Author(3).phrase(150), 1500
     docs = documents(spark, [(doc_id, f"{base} own{doc_id}") for doc_id in range(count)])
-    with settings(spark, {"spark.sql.shuffle.partitions": 32}), task_loads(spark) as loads:
-        found = results(jaccard_groups(docs, limits=TaskLimits(tile_sets=300)), "n_links", "component_id")
+    with task_loads(spark) as loads:
+        found = results(jaccard_groups(docs, limits=TaskLimits(tile_sets=10)), "n_links", "component_id")
     assert found == [(count - 1, 0)] * count
-    assert max(loads) < 2 * count and sum(loads) < count**2 / 20
+    assert max(loads) <= count and sum(loads) < 40 * count
 
 
 def test_the_boundary_is_where_the_total_cost_is_least():
