@@ -15,7 +15,6 @@ from docketbell.llm.line_dedup import remove_similar_lines
 from docketbell.llm.packing import pack_documents
 from docketbell.llm.quality import score_quality, train_quality_model
 from docketbell.llm.queries import read_table, tokenizer_file
-from docketbell.sources.storage import stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,15 +67,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each one's result is written to the shared folder and read by the next."""
+    """Apply all stages to `documents`. Each one's result is written to the shared folder as Parquet.
 
-    def all_stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        for _, apply in STAGES[:-1]:
-            docs = stage(apply(spark, docs, sf_dir))
-        return STAGES[-1][1](spark, docs, sf_dir)
+    The next stage reads it from there, and it is removed as soon as that stage has written its own.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, apply) = stages
+        return distil(spark, lambda: apply(spark, after(earlier), sf_dir))
 
-    return distil(spark, all_stages)
+    return after(STAGES)
 
 
 def _boxed(docs: DataFrame, *columns: str) -> DataFrame:
