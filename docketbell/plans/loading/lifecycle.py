@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docketbell.functions.dates import court_today, shift_days, shift_time
@@ -36,10 +36,10 @@ def build_database(extract: Tables, database: Database, namespace: str | None =
         return database.quarantine(f"extract/{spec.name}")
 
     def load(spec: TableSpec) -> None:
-        rows = extract[spec.name]
-        faults = storage.stage(faulty_keys(rows, spec, parents=database))
+        rows, counted = extract[spec.name], Observation()
+        faults = storage.stage(faulty_keys(rows, spec, parents=database).observe(counted, F.count("*").alias("faults")))
         # Spark drops a join with rows that it knows to be none.
-        faults = faults.limit(0) if faults.isEmpty() else faults
+        faults = faults if counted.get["faults"] else faults.limit(0)
         publish(join_groups(rows, faults, spec.primary_key), quarantine(spec))
         database.replace(spec.name, join_groups(rows, faults, spec.primary_key, "left_anti"))
 
