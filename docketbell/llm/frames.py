@@ -105,6 +105,7 @@ def training_sample(
     chosen = known.where(F.isnotnull("label")).orderBy("fingerprint").limit(labelled)
     chosen = chosen.union(known.where(F.isnull("label")).orderBy("fingerprint").limit(unlabelled))
     if text_bytes is not None:
+        # One window over the bounded choice. An example that is too long by itself must not shut out the rest.
         so_far = F.sum("bytes").over(Window.partitionBy(F.isnull("fingerprint")).orderBy("fingerprint"))
         chosen = chosen.where(F.col("bytes") <= text_bytes).withColumn("bytes", so_far)
         chosen = chosen.where(F.col("bytes") <= text_bytes)

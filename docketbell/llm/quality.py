@@ -85,7 +85,7 @@ def train_quality_model(
     size and number of lines. The content view has the text's characters, words and repetitions.
 
     The fit uses a repeatable sample of at most `max_labelled` and `max_unlabelled` distinct documents with words, and
-    only their measures reach the driver. Null or contradicting labels count as none. With labels of one class all
+    only their measures are collected. Null or contradicting labels count as none. With labels of one class all
     documents lean to that class, and with no labels all score one half.
     """
     layout, categories = _page_metadata(metadata)

@@ -99,9 +99,9 @@ def train_toxicity_model(
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
     The model is fitted on a repeatable sample of at most `max_examples` distinct whole texts and `max_text_bytes`.
-    Spark picks the `max_cues` words and stems that lean most towards toxic documents; the driver sees only where they
-    occur. Texts with null or contradicting labels are left out. Without examples of both classes there are no cues,
-    and every text gets the smoothed share of toxic examples, which is below one half if there are none.
+    Spark picks the `max_cues` words and stems that lean most towards toxic documents, and only their places are
+    collected. Texts with null or contradicting labels are left out. Without examples of both classes there are no
+    cues, and every text gets the smoothed share of toxic examples, which is below one half if there are none.
     """
     with scratch_scope(docs.sparkSession):
         examples, known = docs.select("doc_id", "text"), labels.select("doc_id", F.col("toxic").alias("label"))

@@ -1,3 +1,5 @@
+from functools import cache
+
 import pytest
 
 from docketbell.llm.line_dedup import remove_similar_lines
@@ -7,7 +9,8 @@ from tests.llm.corpus import CRAMPED, LAST, Author, alphanumeric_words, document
 from tests.support import assert_same_rows, rows
 
 
-def by_brute_force(docs):
+@cache
+def by_brute_force(*docs):
     """Per row its id, remaining text, number of lines and removals, from comparing every line with all before it."""
 
     def lines_of(doc_id, text):
@@ -44,7 +47,7 @@ def test_removals_are_those_of_comparing_all_lines(spark, limits):
     docs = [(doc_id, "\n".join(line() for _ in range(7))) for doc_id in author.rng.sample(range(-50, 500), 90)]
     docs += [*odd_rows(), (None, stock[6]), (None, "only here\nHere, only!"), (600, author.phrase(30_000))]
     cleaned = remove_similar_lines(documents(spark, docs), limits=limits)
-    assert_same_rows(results(cleaned, "doc_id", "text", "n_lines", "removed_lines"), by_brute_force(docs))
+    assert_same_rows(results(cleaned, "doc_id", "text", "n_lines", "removed_lines"), by_brute_force(*docs))
 
 
 def test_the_threshold_counts_and_a_removed_line_still_removes_later_ones(spark):
@@ -59,4 +62,4 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_job_agrees_with_brute_force(spark, small_dir):
     docs = rows(read_table(spark, small_dir, "documents"), "doc_id", "text")
-    assert_same_rows(deduplicated_lines(spark, small_dir).drop("n_removed"), by_brute_force(docs))
+    assert_same_rows(deduplicated_lines(spark, small_dir).drop("n_removed"), by_brute_force(*docs))
