@@ -133,7 +133,7 @@ class Database(Tables):
         touched = stored.join(keys, spec.key, "left_semi").select(*layout).distinct()
         flagged = stored.join(keys.withColumn("gone", F.lit(True)), spec.key, "left").fillna({"gone": False})
         if not storage.is_finished(self.spark, draft):
-            # One row per folder, which the listing above has brought to the driver already.
+            # One row per folder, so no more than listing the table has collected already.
             folders = ["/".join(map(str, values)) for values in touched.collect()]
             flagged.where(F.concat_ws("/", *layout).isin(folders)).write.mode("overwrite").parquet(draft)
 
