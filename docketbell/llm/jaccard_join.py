@@ -24,6 +24,7 @@ from docketbell.llm.set_join import (
     count_tokens,
     find_candidates,
     settle_crowds,
+    texts_to_compare,
     verify,
 )
 from docketbell.llm.tasks import Batches, Columns, map_batches, small_batches
@@ -110,7 +111,8 @@ def _groups(docs: DataFrame, width: int, threshold: Threshold, boundary: int | N
         profiles = _profiles(nodes, tokenize, rarity, threshold)
         candidates = _candidates(profiles, rarity, threshold, boundary, limits)
         # The likeliest original of a crowd is the text with the most exact copies, or else the earliest.
-        texts = nodes.select("node", "text", "copies", F.struct(-F.col("copies"), "first_id").alias("precedence"))
+        precedence = F.struct(-F.col("copies"), "first_id").alias("precedence")
+        texts = texts_to_compare(candidates, nodes.select("node", "text", "copies", precedence), limits)
         candidates, cores = settle_crowds(candidates, texts, tokenize, ["precedence"], threshold.halfway(), limits)
         tallies = verify(candidates, texts, tokenize, tally, TALLY, threshold, limits)
         if cores is not None:

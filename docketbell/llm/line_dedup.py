@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from docketbell.llm.arrays import Ragged, run_starts
 from docketbell.llm.frames import LAST_RANK, attach, distil, document_key, explode_keyed, with_result
 from docketbell.llm.set_filters import Profiles, Threshold
-from docketbell.llm.set_join import Signatures, TaskLimits, count_tokens, find_candidates, settle_crowds, verify
+from docketbell.llm.set_join import (
+    Signatures,
+    TaskLimits,
+    count_tokens,
+    find_candidates,
+    settle_crowds,
+    texts_to_compare,
+    verify,
+)
 from docketbell.llm.tasks import Batches, Columns, small_batches
 from docketbell.llm.words import ALPHANUMERIC, Words
 from docketbell.sources.storage import stage
@@ -81,7 +89,7 @@ def _earliest_matches(distinct: DataFrame, threshold: Threshold, limits: TaskLim
     postings = threshold.prefix(rarity.tokens) + distinct.count()
     texts = distinct.select("node", "text")
     candidates = find_candidates(texts, prefix_tokens, threshold.least_hits, postings, threshold, limits)
-    placed = distinct.select("node", "text", "first.rank", "first.line")
+    placed = texts_to_compare(candidates, distinct.select("node", "text", "first.rank", "first.line"), limits)
     candidates, cores = settle_crowds(candidates, placed, _words, ["rank", "line"], threshold, limits)
     matches = verify(candidates, placed, _words, _later_lines, "node long, rank long, line int", threshold, limits)
     if cores is not None:

@@ -32,7 +32,7 @@ from docketbell.llm.set_filters import (
     scan_lists,
 )
 from docketbell.llm.tasks import Batches, Columns, map_batches, map_groups, small_batches, text_udf, whole_groups
-from docketbell.operators.joins import join_groups
+from docketbell.operators.joins import join_groups, matching_rows
 from docketbell.sources.storage import stage
 
 Tokenize = Callable[[pa.Array], Ragged]
@@ -70,7 +70,7 @@ class Signatures:
 
 
 def count_tokens(texts: DataFrame, tokenize: Tokenize) -> Rarity:
-    """Count the tokens of every `text`. Tasks and driver each hold one table of counters, whatever the corpus."""
+    """Count the tokens of every `text`. No process holds more than one table of counters, whatever the corpus."""
 
     def blocks(counts: np.ndarray) -> Columns:
         packed = {}
@@ -135,6 +135,12 @@ def find_candidates(
     return stage(roles.where(F.col("visits") | F.col("resides")))
 
 
+def texts_to_compare(candidates: DataFrame, texts: DataFrame, limits: TaskLimits) -> DataFrame:
+    """Stage the rows of `texts` that meet another at some home, so that no later step moves the rest."""
+    meeting = join_groups(candidates, _grids(candidates, limits), ["home"])
+    return stage(matching_rows(texts, meeting, ["node"]))
+
+
 def settle_crowds(
     candidates: DataFrame,
     texts: DataFrame,
