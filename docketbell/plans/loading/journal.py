@@ -44,6 +44,12 @@ class Journal:
             self._apply(load_id)
         return self
 
+    def retire_all(self) -> None:
+        """Let every verdict of every feed lapse, refusals included, and give up any stopped load."""
+        for load_id in self._recorded():
+            for marker in ("_APPLIED", "_RETIRED"):
+                storage.mark(self._spark, f"{self._entry(load_id)}/{marker}")
+
     def unseen(self, rows: DataFrame, row_key: str) -> DataFrame:
         """The rows on whose `row_key` this feed has no verdict."""
         return rows.join(self.verdicts(rows.select(row_key).schema.toDDL()).distinct(), row_key, "left_anti")
@@ -61,6 +67,7 @@ class Journal:
         folders = [
             f"{self._entry(load_id)}/destination={destination}"
             for load_id in self._own_loads()
+            if not storage.exists(self._spark, f"{self._entry(load_id)}/_RETIRED")
             for destination in self._destinations(load_id)
             if destination == _REFUSED or self._database.has_load(destination.removeprefix(_REVISED), load_id)
         ]

@@ -5,7 +5,7 @@ one's input.
 """
 
 from collections.abc import Callable, Iterable
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +54,14 @@ class Tables:
         """A table's key column under another name."""
         return self[name].select(F.col(TABLES[name].key).alias(alias))
 
+    def listing(self, *names: str) -> DataFrame:
+        """The rows of several tables as one: `table_name`, `row_key`, and all their columns, null where foreign."""
+        labelled = (
+            self[name].select(F.lit(name).alias("table_name"), F.col(TABLES[name].key).alias("row_key"), "*")
+            for name in names
+        )
+        return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)
+
 
 class Database(Tables):
     """Tables in a folder. Each load is a subfolder of its table, and hearings are divided further by day."""

@@ -19,6 +19,7 @@ EMPTY_CASES = [
     "duplicate_party_groups",
     "export_daily_reminders",
     "load_with_quarantine",
+    "maintain_court_database",
     "profile_text_columns",
     "refresh_reminder_lists",
     "reminder_coverage",
