@@ -2,6 +2,7 @@
 
 The units are lines or paragraphs. A passage that is pasted into the middle of a line changes that line's digest, so
 runs of words at anchors that depend on content alone (winnowing: Schleimer, Wilkerson and Aiken, 2003) are units too.
+Anchors stop short of a passage's ends, so only there is every possible passage hashed as well.
 """
 
 from collections.abc import Iterator
@@ -17,12 +18,19 @@ from docketbell.llm.frames import attach, distil, document_key
 from docketbell.llm.spans import merge_spans, no_spans, replace_spans, words_in
 from docketbell.llm.tasks import Batches, Columns, map_batches, small_batches
 from docketbell.llm.words import ALPHANUMERIC, Words
+from docketbell.operators.joins import matching_rows
 from docketbell.sources.storage import stage
 
 # How many line feeds between two words end a unit.
 _LINE_FEEDS = {"line": 1, "paragraph": 2}
 
-_UNIT = "rank long, fingerprint long, digest long, checksum long, start int, end int, first_word int, end_word int"
+_UNIT = (
+    "rank long, fingerprint long, digest long, checksum long, again boolean, "
+    "start int, end int, first_word int, end_word int"
+)
+
+# The first word, the end and the digest of some units.
+Cuts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def remove_repeated_passages(
@@ -39,8 +47,8 @@ def remove_repeated_passages(
     punctuation. Earliest means the lowest integer `rank_column`, then the lowest offset. Repeated units that touch or
     overlap form a stretch, and stretches under `min_words` words stay, since stock phrases repeat by chance.
 
-    Unless `passage_words` is None, every repeat of that many words or more is found wherever it lies, and at most
-    `passage_words - min_words` words of it remain at either end. Only repeated words are ever removed.
+    Unless `passage_words` is None, every repeat of that many words or more is removed whole, wherever it lies. Only
+    repeated words are ever removed.
 
     Adds `removed_spans`, with offsets into the original text, and `n_removed_words`.
 
@@ -51,24 +59,30 @@ def remove_repeated_passages(
         raise ValueError(f"The unit must be one of {', '.join(_LINE_FEEDS)}.")
     if min_words < 1 or (passage_words is not None and passage_words < min_words):
         raise ValueError("min_words must be between 1 and passage_words.")
-    key = document_key(rank_column)
+    key, margin = document_key(rank_column), (passage_words or min_words) - min_words
+    texts = docs.select(key.alias("key"), "text")
 
     def hash_units(batches: Batches) -> Iterator[Columns]:
-        return (_units(batch, _LINE_FEEDS[unit], min_words, passage_words) for batch in small_batches(batches))
+        for batch in small_batches(batches):
+            words = Words.of(batch["text"], ALPHANUMERIC)
+            runs = [_anchored_runs(words.hashes, min_words, passage_words)] if passage_words else []
+            yield _units(batch, words, [_blocks(words, _LINE_FEEDS[unit]), *runs], margin)
+
+    def hash_passages(batches: Batches) -> Iterator[Columns]:
+        for batch in small_batches(batches):
+            words, anchors = Words.of(batch["text"], ALPHANUMERIC), batch["anchors"].flatten().to_numpy()
+            yield _units(batch, words, [_passages_at(words.hashes, anchors, min_words, passage_words)], 0)
 
     def removals() -> DataFrame:
-        units = stage(map_batches(docs.select(key.alias("key"), "text").select("key.*", "text"), hash_units, _UNIT))
-        ranks = units.where(F.isnotnull("digest")).groupBy("digest", "checksum")
-        ranks = ranks.agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"))
-        shared = stage(ranks.where(F.col("earliest") < F.col("latest")).drop("latest"))
-        later = units.join(shared, ["digest", "checksum"]).where(F.col("rank") > F.col("earliest"))
-
-        span = F.struct("start", "end", "first_word", "end_word").alias("span")
-        repeats = later.drop("earliest").unionByName(units.where(F.isnull("digest")))
-        repeats = repeats.select(F.struct("rank", "fingerprint").alias("key"), span).distinct()
-        stretches = repeats.groupBy("key").agg(F.collect_list("span").alias("spans"))
-        long = F.filter(merge_spans(F.col("spans")), lambda span: span["end_word"] - span["first_word"] >= min_words)
-        return stretches.select("key", long.alias("spans"))
+        units = stage(map_batches(texts.select("key.*", "text"), hash_units, _UNIT))
+        repeats = stage(_repeats(units))
+        if margin:
+            anchors = stage(_outer_anchors(repeats, min_words, margin))
+            held = matching_rows(units, anchors, ["digest"]).groupBy(_unit_key())
+            holders = texts.join(stage(held.agg(F.collect_set("digest").alias("anchors"))), "key")
+            passages = stage(map_batches(holders.select("key.*", "text", "anchors"), hash_passages, _UNIT))
+            repeats = repeats.union(_repeats(passages))
+        return _stretches(repeats, min_words)
 
     def columns(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], no_spans())
@@ -77,26 +91,57 @@ def remove_repeated_passages(
     return attach(docs, key, distil(docs.sparkSession, removals), columns)
 
 
-def _units(docs: pa.RecordBatch, line_feeds: int, width: int, passage_words: int | None) -> Columns:
-    """The units of some documents. Those that repeat one of their own document need no grouping and get no digest."""
-    words = Words.of(docs["text"], ALPHANUMERIC)
-    feeds = np.flatnonzero(words.text.values == ord("\n"))
-    line = np.searchsorted(feeds, words.starts)
-    feeds_before = np.diff(line, prepend=-1)
+def _unit_key() -> Column:
+    return F.struct("rank", "fingerprint").alias("key")
+
+
+def _repeats(units: DataFrame) -> DataFrame:
+    """The `key`, `digest` and `span` of each unit that occurs earlier, in another document or in its own."""
+    firsts = units.where(~F.col("again"))
+    ranks = firsts.groupBy("digest", "checksum").agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"))
+    shared = stage(ranks.where(F.col("earliest") < F.col("latest")).drop("latest"))
+    later = firsts.join(shared, ["digest", "checksum"]).where(F.col("rank") > F.col("earliest")).drop("earliest")
+    span = F.struct("start", "end", "first_word", "end_word").alias("span")
+    return later.unionByName(units.where("again")).select(_unit_key(), "digest", span).distinct()
+
+
+def _stretches(repeats: DataFrame, min_words: int) -> DataFrame:
+    """Per `key`, the `spans` of `min_words` or more that touching repeats form."""
+    gathered = repeats.groupBy("key").agg(F.collect_list("span").alias("spans"))
+    long = F.filter(merge_spans(F.col("spans")), lambda span: span["end_word"] - span["first_word"] >= min_words)
+    return gathered.select("key", long.alias("spans"))
+
+
+def _outer_anchors(repeats: DataFrame, width: int, margin: int) -> DataFrame:
+    """The `digest` of the runs within `margin` words of a stretch's end. A repeated passage that juts out has one."""
+    stretches = stage(_stretches(repeats, width)).select("key", F.inline("spans"))
+    first, last = F.col("first_word"), F.col("end_word") - width
+    opening = F.when(first > 0, F.sequence(first, first + margin - 1)).otherwise(F.array())
+    places = stretches.select("key", F.explode(F.concat(opening, F.sequence(last - margin + 1, last))).alias("place"))
+    outer = repeats.withColumn("place", F.col("span.first_word")).join(places, ["key", "place"], "left_semi")
+    return outer.select("digest").dropna().distinct()
 
-    kinds = [_blocks(words.hashes, feeds_before >= line_feeds)]
-    if passage_words is not None:
-        kinds.append(_anchored_runs(words.hashes, width, passage_words))
+
+def _units(docs: pa.RecordBatch, words: Words, kinds: list[Cuts], margin: int) -> Columns:
+    """The units of some documents, flagged `again` where they repeat one of their own document.
+
+    Such repeats need no grouping. They are joined into ranges without a digest, and listed singly only within
+    `margin` words of a range's ends.
+    """
     first, end, digest = map(np.concatenate, zip(*kinds))
     order = np.argsort(first, kind="stable")
     first, end, digest = first[order], end[order], digest[order]
 
     again = pd.Index(combine(words.rows_of(first), digest)).duplicated()
     own_first, own_end = _overlapping_joined(first[again], end[again])
-    digest = np.concatenate([digest[~again], np.zeros(len(own_first), np.uint64)])
-    first, end = np.concatenate([first[~again], own_first]), np.concatenate([end[~again], own_end])
+    own_range, listed = np.searchsorted(own_first, first[again], "right") - 1, ~again
+    listed[again] = np.minimum(first[again] - own_first[own_range], own_end[own_range] - end[again]) < margin
+    digest = np.concatenate([digest[listed], np.zeros(len(own_first), np.uint64)])
+    again = np.concatenate([again[listed], np.ones(len(own_first), bool)])
+    first, end = np.concatenate([first[listed], own_first]), np.concatenate([end[listed], own_end])
 
     # A unit takes along the punctuation that follows it in its line, and that which opens the line.
+    feeds, line, feeds_before = _line_feeds(words)
     start_byte = np.where(feeds_before[first] > 0, np.append(-1, feeds)[line[first]] + 1, words.starts[first])
     end_byte = np.minimum(np.append(words.starts, feeds[-1])[end], feeds[line[end - 1]])
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes.values)])
@@ -106,6 +151,7 @@ def _units(docs: pa.RecordBatch, line_feeds: int, width: int, passage_words: int
         "fingerprint": docs["fingerprint"].take(rows),
         "digest": pa.array(digest.view(np.int64), mask=np.arange(len(first)) >= len(first) - len(own_first)),
         "checksum": (sums[end] - sums[first]).view(np.int64),
+        "again": again,
         "start": words.code_points(rows, start_byte),
         "end": words.code_points(rows, end_byte),
         "first_word": first - words.hashes.offsets[rows],
@@ -113,14 +159,22 @@ def _units(docs: pa.RecordBatch, line_feeds: int, width: int, passage_words: int
     }
 
 
-def _blocks(words: Ragged, opens: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First word, end and digest of the blocks that begin at the flagged words and at each document's first."""
-    blocks = Ragged(words.values, np.append(run_starts(np.cumsum(opens), words.owners), len(opens)))
-    return blocks.offsets[:-1], blocks.offsets[1:], blocks.reduce(np.add, combine(blocks.positions, words.values))
+def _line_feeds(words: Words) -> tuple[np.ndarray, ...]:
+    """Where the line feeds are, how many precede each word, and how many of those follow the word before."""
+    feeds = np.flatnonzero(words.text.values == ord("\n"))
+    line = np.searchsorted(feeds, words.starts)
+    return feeds, line, np.diff(line, prepend=-1)
 
 
-def _anchored_runs(words: Ragged, width: int, passage_words: int) -> tuple[np.ndarray, ...]:
-    """The same for runs of `width` words: the one with the least digest in each passage, and a document's outermost."""
+def _blocks(words: Words, line_feeds: int) -> Cuts:
+    """The blocks that begin after so many line feeds, and at each document's first word."""
+    hashes, opens = words.hashes, _line_feeds(words)[-1] >= line_feeds
+    blocks = Ragged(hashes.values, np.append(run_starts(np.cumsum(opens), hashes.owners), len(opens)))
+    return blocks.offsets[:-1], blocks.offsets[1:], blocks.reduce(np.add, combine(blocks.positions, hashes.values))
+
+
+def _anchored_runs(words: Ragged, width: int, passage_words: int) -> Cuts:
+    """Runs of `width` words: the one with the least digest in each passage, and a document's outermost."""
     digests, choices = sliding(words.values, width, combine), passage_words - width + 1
     passages = ranges(words.offsets[:-1], np.maximum(words.sizes - passage_words + 1, 0))
     least = np.zeros(len(digests) + choices - 1, np.uint64)
@@ -132,6 +186,14 @@ def _anchored_runs(words: Ragged, width: int, passage_words: int) -> tuple[np.nd
     return first, first + width, digests[first]
 
 
+def _passages_at(words: Ragged, anchors: np.ndarray, width: int, passage_words: int) -> Cuts:
+    """Every passage whose anchored run has one of the given digests."""
+    least = sliding(sliding(words.values, width, combine), passage_words - width + 1, np.minimum)
+    first = ranges(words.offsets[:-1], np.maximum(words.sizes - passage_words + 1, 0))
+    first = first[pd.Index(least[first].view(np.int64)).isin(anchors)]
+    return first, first + passage_words, sliding(words.values, passage_words, combine)[first]
+
+
 def _overlapping_joined(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join the overlapping ones of ranges that are sorted by their start."""
     opens = np.flatnonzero(first >= np.append(0, np.maximum.accumulate(end))[:-1])

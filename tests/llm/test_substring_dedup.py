@@ -9,8 +9,8 @@ from tests.llm.corpus import Author, alphanumeric_words, documents, odd_rows, re
 from tests.support import assert_same_rows, rows
 
 
-def repeated_words(docs, units, margin=0):
-    """Per document, the numbers of the words in a unit that occurred before, but for `margin` at either end of it.
+def repeated_words(docs, units):
+    """Per document, the numbers of the words in a unit that occurred before.
 
     `units` gives the first word's number and the words of each unit of a text.
     """
@@ -19,7 +19,7 @@ def repeated_words(docs, units, margin=0):
         repeated[doc_id] = set()
         for first, words in units(text):
             if words in seen:
-                repeated[doc_id].update(range(first + margin, first + len(words) - margin))
+                repeated[doc_id].update(range(first, first + len(words)))
             seen.add(words)
     return repeated
 
@@ -70,14 +70,33 @@ def test_later_copies_of_a_unit_go_whatever_their_case_and_punctuation(spark, un
     assert {doc_id: removed_words(docs[doc_id], text, spans) for doc_id, text, spans in found} == expected
 
 
-def test_every_passage_of_fifty_words_is_found_inside_lines(spark):
+def test_every_passage_of_fifty_words_is_removed_whole_inside_lines(spark):
     author = Author(6)
     passages = [author.phrase(50) for _ in range(60)]
     docs = {doc_id: f"{author.phrase(20)} {passages[doc_id % 60]} {author.phrase(20)}" for doc_id in range(120)}
     cleaned = remove_repeated_passages(documents(spark, docs.items()))
     for doc_id, text, spans, count in results(cleaned, "doc_id", "text", "removed_spans", "n_removed_words"):
         assert len(removed_words(docs[doc_id], text, spans)) == count
-        assert count == 0 if doc_id < 60 else count >= 32
+        assert count == (0 if doc_id < 60 else 50)
+
+
+@pytest.mark.parametrize("min_words, passage_words", [(32, 50), (4, 15), (6, 6)])
+def test_overlapping_excerpts_go_to_their_last_word_within_and_across_documents(spark, min_words, passage_words):
+    author = Author(8)
+    sources = [author.phrase(4 * passage_words).split() for _ in range(40)] + [author.phrase(3).split() * 99]
+
+    def excerpt(source):
+        first = author.rng.randrange(2 * passage_words)
+        return " ".join(source[first : first + author.rng.randint(min_words, 2 * passage_words)])
+
+    def text():
+        return " ".join(map(excerpt, author.rng.choices(author.rng.sample(sources, 2), k=5)))
+
+    docs = {doc_id: text() for doc_id in author.rng.sample(range(999), 150)}
+    whole, runs = (repeated_words(docs.items(), runs_of(width)) for width in (passage_words, min_words))
+    cleaned = remove_repeated_passages(documents(spark, docs.items()), min_words=min_words, passage_words=passage_words)
+    for doc_id, rest, spans in results(cleaned, "doc_id", "text", "removed_spans"):
+        assert whole[doc_id] <= removed_words(docs[doc_id], rest, spans) <= runs[doc_id]
 
 
 def test_odd_rows_and_short_repeats_stay_and_the_rank_decides(spark):
@@ -93,10 +112,10 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
 
-def test_the_job_removes_only_repeats_and_the_core_of_every_long_one(spark, medium_dir):
+def test_the_job_removes_only_repeats_and_all_of_every_long_one(spark, medium_dir):
     docs = dict(rows(read_table(spark, medium_dir, "documents"), "doc_id", "text"))
-    cores = repeated_words(docs.items(), runs_of(50), margin=50 - 32)
+    passages = repeated_words(docs.items(), runs_of(50))
     runs, lines = (repeated_words(docs.items(), units) for units in (runs_of(32), blocks_between("\n")))
-    assert any(cores.values())
+    assert any(passages.values())
     for doc_id, text, _, spans in rows(deduplicated_passages(spark, medium_dir)):
-        assert cores[doc_id] <= removed_words(docs[doc_id], text, spans) <= runs[doc_id] | lines[doc_id]
+        assert passages[doc_id] <= removed_words(docs[doc_id], text, spans) <= runs[doc_id] | lines[doc_id]
