@@ -5,6 +5,7 @@ arithmetic coder would need the fewest bits for it.
 """
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketbell.llm.arrays import Ragged, lookup, run_starts
-from docketbell.llm.frames import with_result
-from docketbell.llm.tasks import Batches, Columns, map_batches, text_udf
+from docketbell.llm.frames import attach, digest, distil, with_result
+from docketbell.llm.tasks import Batches, Columns, map_batches, small_batches, text_udf
 from docketbell.llm.words import BREAK, text_bytes, text_chunks
-from docketbell.operators.joins import join_groups
+from docketbell.operators.joins import stack
+from docketbell.operators.ordering import number_rows
 from docketbell.sources.storage import scratch_scope, stage
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 
+# Multiples of this add up without rounding to millions of bits, so a tie stays one however its terms are grouped.
+_TERM_STEP = 2.0**-30
+
 
 @dataclass(frozen=True)
 class ContextTree:
@@ -86,14 +91,43 @@ class LanguageModel:
         return {"language": pa.array(list(self.trees)).take(bits.argmin(axis=1)), "score": posterior, "bits": least}
 
 
-def train_language_model(docs: DataFrame, *, order: int = 3, max_nodes: int = 2_000_000) -> LanguageModel:
+@dataclass(frozen=True)
+class StagedLanguageModel:
+    """Trees too large for one process, as a table of numbered `terms` that is applied `part_terms` at a time."""
+
+    order: int
+    terms: DataFrame
+    part_terms: int
+
+    def code_lengths(self, docs: DataFrame) -> DataFrame:
+        """The `bits` for each distinct whole `text`, whose digest is the `key`, in each `lang`."""
+        texts = docs.where(F.isnotnull("text")).select(digest("text").alias("key"), "text")
+        firsts = range(1, self.terms.count() + 1, self.part_terms)
+        parts = (self.terms.where(F.col("number").between(first, first + self.part_terms - 1)) for first in firsts)
+        sums = stack(_sum_terms(texts, part, self.order) for part in parts)
+        bits = 8 * F.max("bytes") + F.sum("bits")
+        return sums.groupBy("key", "lang").agg(bits.alias("bits"))
+
+    def predict(self, docs: DataFrame) -> DataFrame:
+        costs = F.sort_array(F.collect_list(F.struct("bits", "lang"))).alias("costs")
+        ranked, best = self.code_lengths(docs).groupBy("key").agg(costs), F.col("costs")[0]
+        odds = F.aggregate("costs", F.lit(0.0), lambda total, cost: total + F.pow(2.0, best["bits"] - cost["bits"]))
+        found = {"language": best["lang"], "score": 1 / odds, "bits": best["bits"]}
+        return ranked.withColumns(found).drop("costs")
+
+
+def train_language_model(
+    docs: DataFrame, *, order: int = 3, max_nodes: int = 2_000_000
+) -> LanguageModel | StagedLanguageModel:
     """Count the contexts of up to `order` bytes in every whole `text` that has a `lang`; repeated rows count again.
 
-    The model goes to every executor, so it has at most `max_nodes` nodes. Each language and depth has an equal part
-    of them and keeps the nodes whose frequency reaches one in that many. Rarer bytes are coded through escapes.
+    Every node is kept, however rare. A model of up to `max_nodes` nodes goes whole to every executor. A larger one
+    stays in the shared folder and gives the same code lengths in several passes, each with a part of that size.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}.")
+    if max_nodes < 1:
+        raise ValueError("max_nodes must be at least 1.")
 
     def count_grams(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -111,17 +145,18 @@ def train_language_model(docs: DataFrame, *, order: int = 3, max_nodes: int = 2_
     total = F.sum("count").alias("count")
     grams = map_batches(examples, count_grams, "lang string, gram long, count long").groupBy("lang", "gram").agg(total)
     nodes = grams.select("lang", F.explode(F.array(*map(suffix, range(1, order + 2)))).alias("node"), "count")
+    outside = copy_context()
     with scratch_scope(docs.sparkSession):
         nodes = stage(nodes.groupBy("lang", "node").agg(total))
-        # Every depth counts all bytes once, so this is a language's bytes times the number of depths.
-        languages = nodes.groupBy("lang").agg(F.sum("count").alias("all_depths"))
-        frequent = F.col("count") >= F.col("all_depths") * (languages.count() / max_nodes)
-        kept = join_groups(nodes, languages, ["lang"]).where(frequent).select(*nodes.columns).toArrow().to_pandas()
-    trees = {name: ContextTree.of(own["node"].values, own["count"].values) for name, own in kept.groupby("lang")}
+        if nodes.count() > max_nodes:
+            terms = number_rows(stage(_terms(nodes)), [], ["lang", "entry"], "number")
+            return StagedLanguageModel(order, outside.run(stage, terms), max_nodes)
+        whole = nodes.toArrow().to_pandas()
+    trees = {name: ContextTree.of(own["node"].values, own["count"].values) for name, own in whole.groupby("lang")}
     return LanguageModel(order, trees)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel | StagedLanguageModel) -> DataFrame:
     """Add `lang_pred`, its posterior `lang_score` under equal priors, and the `bits_per_byte` that it needs.
 
     Only `text` is read, and all of it, so equal texts get equal results. A tie goes to the first language by name. A
@@ -136,11 +171,66 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "bits_per_byte": F.when(known, found["bits"] / F.octet_length("text")),
         }
 
+    if isinstance(model, StagedLanguageModel):
+        return attach(docs, digest("text"), distil(docs.sparkSession, lambda: model.predict(docs)), columns)
     fields = "language string, score double, bits double"
     prediction = text_udf(model.predict, fields)("text") if model.trees else F.lit(None).cast(f"struct<{fields}>")
     return with_result(docs, prediction, columns)
 
 
+def _terms(nodes: DataFrame) -> DataFrame:
+    """The trees as `bits` per `lang` and `entry`, which is a node or a negated context.
+
+    A byte costs eight bits plus the terms of all its contexts and nodes that the tree has, so the terms can be applied
+    in any grouping. A context's term pays for escaping from it, less what the exclusion of its symbols saves in the
+    next shorter one. A node's term refunds that escape and the coding below it, and pays for the byte itself. Below the
+    empty context, each of the 256 bytes counts once.
+    """
+    marker = F.expr("shiftleft(1L, length(bin(node)) - 9)")
+    shorter = nodes.select("lang", F.col("node").alias("suffix"), F.col("count").alias("suffix_count"))
+    linked = nodes.withColumn("suffix", marker + F.col("node") % marker).join(shorter, ["lang", "suffix"], "left")
+    parents = {"context": F.shiftright("node", 8), "below": F.shiftright("suffix", 8)}
+    linked = stage(linked.fillna({"suffix_count": 1}).withColumns(parents))
+    contexts = linked.groupBy("lang", "context", "below").agg(
+        F.sum(F.col("count") + 1).alias("weight"),
+        F.count("*").alias("symbols"),
+        F.sum("suffix_count").alias("inherited"),
+    )
+    weights = contexts.select("lang", F.col("context").alias("below"), F.col("weight").alias("weight_below"))
+    contexts = stage(contexts.join(weights, ["lang", "below"], "left").fillna({"weight_below": 256}))
+
+    def term(entry: Column, ratio: Column) -> list[Column]:
+        return [F.col("lang"), entry.alias("entry"), (F.rint(F.log2(ratio) / _TERM_STEP) * _TERM_STEP).alias("bits")]
+
+    escape = (F.col("weight_below") - F.col("inherited")) / F.col("symbols")
+    escapes = contexts.select(term(-F.col("context"), F.col("weight") / F.col("weight_below") * escape))
+    hits = linked.join(contexts, ["lang", "context"])
+    return escapes.union(hits.select(term(F.col("node"), F.col("suffix_count") / F.col("count") / escape)))
+
+
+def _sum_terms(texts: DataFrame, terms: DataFrame, order: int) -> DataFrame:
+    """Per `key` of a text and `lang` of the terms, the text's `bytes` and the `bits` that those terms give it."""
+    held = terms.select("lang", "entry", "bits").toArrow().sort_by("entry").to_pandas().groupby("lang")
+    tables = {name: (own["entry"].values, own["bits"].values) for name, own in held}
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
+
+    def sum_terms(batches: Batches) -> Iterator[Columns]:
+        for batch in small_batches(batches):
+            grams = _grams(batch["text"], order)
+            codes, distinct = pd.factorize(grams.values, sort=True)
+            nodes = _node(distinct, np.arange(1, order + 2)[:, None])
+            wanted = np.vstack([nodes, -(nodes >> 8)])
+            for name, (entries, bits) in shared.value.items():
+                place, found = lookup(entries, wanted)
+                sums = grams.reduce(np.add, (bits[place] * found).sum(axis=0)[codes])
+                yield {"key": batch["key"], "lang": pa.repeat(name, len(sums)), "bytes": grams.sizes, "bits": sums}
+
+    try:
+        return stage(map_batches(texts, sum_terms, "key binary, lang string, bytes long, bits double").distinct())
+    finally:
+        shared.destroy()
+
+
 def _grams(texts: pa.Array, order: int) -> Ragged:
     """Each byte with the `order` bytes before it, as one number. A byte that UTF-8 never uses precedes each text."""
     padded = text_bytes(texts, before=bytes([BREAK]) * order)

@@ -56,12 +56,53 @@ def test_code_lengths_are_those_of_the_textbook_coder(model, examples):
     np.testing.assert_allclose(model.code_lengths(pa.array(texts)), expected)
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark, examples):
-    pruned = train_language_model(documents(spark, examples, ", lang string"), order=6, max_nodes=3000)
-    assert 100 < sum(len(tree.nodes) for tree in pruned.trees.values()) <= 3000
+def test_rare_nodes_of_the_largest_language_count_in_a_skewed_corpus(spark, examples):
+    # A made-up address, which occurs once in three megabytes.
+    address, pages = "Box 4071, 98 Quay Way", [Author(seed).prose(100) for seed in range(10)] * 45
+    docs = [(1, text, "big") for text in (*pages, address)] + examples
+    skewed = train_language_model(documents(spark, docs, ", lang string"))
+    bits = dict(zip(skewed.trees, skewed.code_lengths(pa.array([address]))[0]))
+    assert sum(len(page.encode()) for page in pages) > 3_000_000
+    assert bits["big"] == pytest.approx(textbook_bits([*pages, address], address))
+    assert results(identify_language(documents(spark, [(1, address)]), skewed), "lang_pred") == [("big",)]
+
+
+def test_a_deep_model_sums_to_one(spark, examples):
+    deep = train_language_model(documents(spark, examples, ", lang string"), order=6)
     for context in (b"ung sc", b"zzzzan", b"zzzzzz", b"\xff" * 6):
         grams = (int.from_bytes(context) << 8) + np.arange(256)
-        assert np.exp2(-pruned.trees["bb"].code_lengths(grams, 6)).sum() == pytest.approx(1)
+        assert np.exp2(-deep.trees["bb"].code_lengths(grams, 6)).sum() == pytest.approx(1)
+
+
+def test_a_model_over_its_bound_is_applied_whole_in_bounded_parts(spark, examples, monkeypatch):
+    large = train_language_model(documents(spark, examples, ", lang string"), order=6, max_nodes=3000)
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(tables):
+        sizes.append(sum(len(entries) for entries, _ in tables.values()))
+        return broadcast(tables)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    texts = [examples[0][1], examples[-1][1], Author(13).prose(3), "Unseen 字 bytes\x00", "an", "an", "12", "", None]
+    found = identify_language(documents(spark, [(None, text) for text in texts]), large)
+    found = results(found, "text", "lang_pred", "lang_score", "bits_per_byte")
+    assert Counter(text for text, *_ in found) == Counter(texts)
+    assert max(sizes) <= 3000 < sum(sizes) == large.terms.count()
+    training = {language: [text for _, text, name in examples if name == language] for language in ("aa", "bb")}
+    for text, language, score, bits_per_byte in found:
+        if text in ("12", "", None):
+            assert (language, score, bits_per_byte) == ("und", 0, None)
+        else:
+            bits = {name: textbook_bits(own, text, order=6) for name, own in training.items()}
+            assert language == min(bits, key=bits.get)
+            assert bits_per_byte == pytest.approx(bits[language] / len(text.encode()))
+            assert score == pytest.approx(1 / sum(2 ** (bits[language] - other) for other in bits.values()))
+
+
+def test_a_tie_stays_one_across_parts(spark):
+    docs = documents(spark, [(1, "same", "zz"), (2, "same", "yy")], ", lang string")
+    in_parts = train_language_model(docs, max_nodes=20)
+    assert results(identify_language(docs, in_parts), "lang_pred", "lang_score") == [("yy", 0.5)] * 2
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
