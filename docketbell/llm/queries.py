@@ -92,8 +92,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the long stretches that an earlier one holds, and where they were."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    """Each document without the lines of any length and the long passages that occur earlier, and where they were."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), keep_short_units=False)
     return cleaned.select("doc_id", "text", "n_removed_words", "removed_spans")
 
 

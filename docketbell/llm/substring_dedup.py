@@ -39,13 +39,15 @@ def remove_repeated_passages(
     unit: str = "line",
     min_words: int = 32,
     passage_words: int | None = 50,
+    keep_short_units: bool = True,
     rank_column: str = "doc_id",
 ) -> DataFrame:
     """Keep the earliest occurrence of each unit, and cut the others out of `text`.
 
     Units are compared as sequences of words: runs of letters and digits with A-Z lower-cased, whatever the spacing and
     punctuation. Earliest means the lowest integer `rank_column`, then the lowest offset. Repeated units that touch or
-    overlap form a stretch, and stretches under `min_words` words stay, since stock phrases repeat by chance.
+    overlap form a stretch. With `keep_short_units`, stretches under `min_words` words stay, which spares stock phrases.
+    Without it, every later copy of a line or paragraph goes, and `min_words` is only the width of the anchored runs.
 
     Unless `passage_words` is None, every repeat of that many words or more is removed whole, wherever it lies. Only
     repeated words are ever removed.
@@ -82,7 +84,7 @@ def remove_repeated_passages(
             holders = texts.join(stage(held.agg(F.collect_set("digest").alias("anchors"))), "key")
             passages = stage(map_batches(holders.select("key.*", "text", "anchors"), hash_passages, _UNIT))
             repeats = repeats.union(_repeats(passages))
-        return _stretches(repeats, min_words)
+        return _stretches(repeats, min_words if keep_short_units else 1)
 
     def columns(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], no_spans())

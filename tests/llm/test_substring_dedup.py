@@ -112,10 +112,18 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
 
+def test_the_job_removes_later_copies_of_lines_however_short(spark, tmp_path):
+    docs = [(1, "Menu\nFirst page\nAll rights reserved."), (2, "Own line\nOwn line\nall rights reserved"), (3, "Menu")]
+    documents(spark, docs).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    cleaned = rows(deduplicated_passages(spark, str(tmp_path)), "doc_id", "text", "n_removed_words")
+    assert_same_rows(cleaned, [(*docs[0], 0), (2, "Own line\n", 5), (3, "", 1)])
+
+
 def test_the_job_removes_only_repeats_and_all_of_every_long_one(spark, medium_dir):
     docs = dict(rows(read_table(spark, medium_dir, "documents"), "doc_id", "text"))
     passages = repeated_words(docs.items(), runs_of(50))
     runs, lines = (repeated_words(docs.items(), units) for units in (runs_of(32), blocks_between("\n")))
     assert any(passages.values())
     for doc_id, text, _, spans in rows(deduplicated_passages(spark, medium_dir)):
-        assert passages[doc_id] <= removed_words(docs[doc_id], text, spans) <= runs[doc_id] | lines[doc_id]
+        removed = removed_words(docs[doc_id], text, spans)
+        assert passages[doc_id] | lines[doc_id] <= removed <= runs[doc_id] | lines[doc_id]
