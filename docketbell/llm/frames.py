@@ -85,29 +85,35 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_labels(examples: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct examples, with the `label` that `labels` gives their `doc_id` in place of it: 0, 1 or null.
+
+    Labels other than 0 and 1 are ignored, and an example that carries both counts as unlabelled.
+    """
+    usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1)).distinct()
+    agreed = F.when(F.min("label") == F.max("label"), F.min("label")).alias("label")
+    return examples.distinct().join(usable, "doc_id", "left").groupBy(*examples.drop("doc_id").columns).agg(agreed)
+
+
 def training_sample(
-    examples: DataFrame, labels: DataFrame, *, labelled: int, unlabelled: int = 0, text_bytes: int | None = None
+    examples: DataFrame, labels: DataFrame, *, labelled: int, text_bytes: int | None = None
 ) -> DataFrame:
-    """A repeatable sample of distinct examples with their `label`, which is 0, 1 or null.
+    """A repeatable sample of the distinct examples that `with_labels` gives a `label`.
 
     `examples` has `doc_id`, `text` and any other inputs of a model; `labels` has `doc_id` and `label`. The sample has
-    at most `labelled` rows with a label and `unlabelled` without, and at most `text_bytes` of text if that is given.
-    Labels other than 0 and 1 are ignored, and an example that carries both counts as unlabelled. Only hashes are
-    shuffled to choose the rows.
+    at most `labelled` rows, and at most `text_bytes` of text if that is given. Only hashes are shuffled to choose the
+    rows.
     """
     inputs = [name for name in examples.columns if name != "doc_id"]
     keyed = examples.withColumn("fingerprint", F.xxhash64(*inputs))
-    usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1)).distinct()
-    slim = keyed.select("doc_id", "fingerprint", F.zeroifnull(F.octet_length("text")).alias("bytes")).distinct()
-    agreed = F.when(F.min("label") == F.max("label"), F.min("label")).alias("label")
-    known = stage(slim.join(usable, "doc_id", "left").groupBy("fingerprint", "bytes").agg(agreed))
+    slim = keyed.select("doc_id", "fingerprint", F.zeroifnull(F.octet_length("text")).alias("bytes"))
+    known = stage(with_labels(slim, labels))
 
     chosen = known.where(F.isnotnull("label")).orderBy("fingerprint").limit(labelled)
-    chosen = chosen.union(known.where(F.isnull("label")).orderBy("fingerprint").limit(unlabelled))
     if text_bytes is not None:
         # One window over the bounded choice. An example that is too long by itself must not shut out the rest.
         so_far = F.sum("bytes").over(Window.partitionBy(F.isnull("fingerprint")).orderBy("fingerprint"))
         chosen = chosen.where(F.col("bytes") <= text_bytes).withColumn("bytes", so_far)
         chosen = chosen.where(F.col("bytes") <= text_bytes)
-    # At most `labelled + unlabelled` short rows.
+    # At most `labelled` short rows.
     return keyed.join(F.broadcast(chosen), "fingerprint").select("fingerprint", *inputs, "label").distinct()

@@ -6,7 +6,7 @@ true labels, so a view that knows little is never sure, teaches little and gets
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketbell.llm.arrays import Ragged, combine
-from docketbell.llm.frames import training_sample, with_result
+from docketbell.llm.frames import with_labels, with_result
 from docketbell.llm.logistic import Logistic, sigmoid
-from docketbell.llm.tasks import Columns, text_udf
+from docketbell.llm.tasks import Batches, Columns, map_batches, text_udf
 from docketbell.llm.words import SPACED, Words, shingles
-from docketbell.sources.storage import scratch_scope
+from docketbell.operators.joins import stack
+from docketbell.sources.storage import scratch_scope, stage
 
 # Bytes outside these classes are symbols.
 _BYTE_CLASSES = (
@@ -70,6 +71,35 @@ class QualityModel:
         return {"content": content, "metadata": metadata, "combined": sigmoid(self.combination.logits(logits))}
 
 
+class UnlabelledPool:
+    """The staged measures of all unlabelled examples, of which each view may learn from about `limit`."""
+
+    def __init__(self, measures: DataFrame, knots: tuple[np.ndarray, np.ndarray], limit: int):
+        self.size, self.limit = measures.count(), limit
+        self._measures, self._knots, self._taken = measures, knots, np.zeros(0, np.int64)
+
+    def take_surest(self, views: Sequence[Logistic], quotas: dict[int, int], confidence: float) -> list[np.ndarray]:
+        """Score all examples not yet taken, and collect the features of each view's surest, up to a label's quota."""
+        knots, taken = self._knots, self._taken
+
+        def judge(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                fresh = batch.filter(~np.isin(batch["fingerprint"].to_numpy(), taken))
+                content, metadata = (sigmoid(view.logits(own)) for view, own in zip(views, _features(fresh, knots)))
+                yield {"fingerprint": fresh["fingerprint"], "content": content, "metadata": metadata}
+
+        with scratch_scope(self._measures.sparkSession):
+            opinions = stage(map_batches(self._measures, judge, "fingerprint long, content double, metadata double"))
+            chosen = stack(
+                opinions.where(sureness >= confidence).orderBy(sureness.desc(), "fingerprint").limit(quotas[label])
+                for view in ("content", "metadata")
+                for label, sureness in ((1, F.col(view)), (0, 1 - F.col(view)))
+            )
+            surest = self._measures.join(F.broadcast(chosen), "fingerprint", "left_semi").toArrow()
+        self._taken = np.append(taken, surest["fingerprint"].to_numpy())
+        return _features(_in_order(surest), knots)
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -79,14 +109,15 @@ def train_quality_model(
     max_unlabelled: int = 10_000,
     schedule: CoTraining = CoTraining(),
 ) -> QualityModel:
-    """Co-train on the documents that `labels` (`doc_id`, `quality`) marks 0 or 1, and on some that it does not.
+    """Co-train on the documents that `labels` (`doc_id`, `quality`) marks 0 or 1, and on those that it does not.
 
     The metadata view has the categorical `metadata` columns, in which null is a value like any other, and the page's
     size and number of lines. The content view has the text's characters, words and repetitions.
 
-    The fit uses a repeatable sample of at most `max_labelled` and `max_unlabelled` distinct documents with words, and
-    only their measures are collected. Null or contradicting labels count as none. With labels of one class all
-    documents lean to that class, and with no labels all score one half.
+    The fit starts from a repeatable sample of at most `max_labelled` distinct labelled documents with words. In every
+    round both views score all the unlabelled ones, and only the measures of the surest are collected: each view passes
+    on at most `max_unlabelled` over all rounds, apart from rounding each quota up. Null or contradicting labels count
+    as none. With labels of one class all documents lean to that class, and with no labels all score one half.
     """
     layout, categories = _page_metadata(metadata)
     examples = docs.where(F.col("text").rlike(_ANY_WORD))
@@ -97,16 +128,15 @@ def train_quality_model(
         return {"content": list(_content_measures(texts))}
 
     with scratch_scope(docs.sparkSession):
-        sample = training_sample(examples, known, labelled=max_labelled, unlabelled=max_unlabelled)
         content = text_udf(measure, "content array<double>")("text")["content"].alias("content")
-        sample = sample.select("fingerprint", "label", "categories", layout.alias("layout"), content)
-        sample = sample.toArrow().sort_by("fingerprint")
-    content, layout, categories = (sample[name].combine_chunks() for name in ("content", "layout", "categories"))
-    content, layout = _matrix(content), _matrix(layout)
-    knots = _knots(content), _knots(layout)
-    features = _view_features(content, layout, Ragged.from_arrow(categories), knots)
-    truth = sample["label"].cast(pa.float64()).to_numpy()
-    return QualityModel(tuple(metadata), knots, *co_train(features, truth, schedule))
+        fingerprint = F.xxhash64("text", "categories").alias("fingerprint")
+        measures = examples.select("doc_id", fingerprint, "categories", layout.alias("layout"), content)
+        measures = stage(with_labels(measures, known))
+        sample = _in_order(measures.where(F.isnotnull("label")).orderBy("fingerprint").limit(max_labelled).toArrow())
+        knots = _knots(_matrix(sample["content"])), _knots(_matrix(sample["layout"]))
+        truth = sample["label"].cast(pa.float64()).to_numpy()
+        pool = UnlabelledPool(measures.where(F.isnull("label")), knots, max_unlabelled) if len(truth) else None
+        return QualityModel(tuple(metadata), knots, *co_train(_features(sample, knots), truth, schedule, pool))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.5) -> DataFrame:
@@ -127,9 +157,9 @@ def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.
 
 
 def co_train(
-    features: Sequence[np.ndarray], labels: np.ndarray, schedule: CoTraining
+    features: Sequence[np.ndarray], labels: np.ndarray, schedule: CoTraining, pool: UnlabelledPool | None = None
 ) -> tuple[list[Logistic], Logistic, list[int]]:
-    """Train two views of the same examples, whose missing labels are NaN.
+    """Train two views of the same examples, whose missing labels are NaN. Each round adds the surest of `pool`.
 
     Returns the calibrated views, the model that combines their log-odds, and the pseudo-labels that each received.
     """
@@ -137,15 +167,24 @@ def co_train(
     targets = [labels.copy(), labels.copy()]
     fits = [_fit_view(own, labels, labelled) for own in features]
     prior = (np.nansum(labels) + 1) / (labelled.sum() + 2)
+    per_round = schedule.share * (~labelled).sum()
+    if pool:
+        per_round += min(schedule.share * pool.size, pool.limit / max(schedule.rounds, 1))
+    # Quotas in the ratio of the classes keep the pupil's idea of the base rate.
+    quotas = {label: int(np.ceil(per_round * rate)) for label, rate in ((1, prior), (0, 1 - prior))}
     for _ in range(schedule.rounds):
+        if pool:
+            surest = pool.take_surest([view for view, _ in fits], quotas, schedule.confidence)
+            unknown = np.full(len(surest[0]), np.nan)
+            features = [np.vstack(both) for both in zip(features, surest)]
+            labels, *targets = (np.append(own, unknown) for own in (labels, *targets))
+            labelled = ~np.isnan(labels)
         opinions = [sigmoid(view.logits(own)) for (view, _), own in zip(fits, features)]
         for teacher, pupil in ((0, 1), (1, 0)):
             untaught = np.isnan(targets[pupil])
-            # Quotas in the ratio of the classes keep the pupil's idea of the base rate.
-            for label, sureness, rate in ((1, opinions[teacher], prior), (0, 1 - opinions[teacher], 1 - prior)):
+            for label, sureness in ((1, opinions[teacher]), (0, 1 - opinions[teacher])):
                 sure = np.flatnonzero(untaught & (sureness >= schedule.confidence))
-                quota = int(np.ceil(schedule.share * rate * (~labelled).sum()))
-                targets[pupil][sure[np.argsort(-sureness[sure], kind="stable")[:quota]]] = label
+                targets[pupil][sure[np.argsort(-sureness[sure], kind="stable")[: quotas[label]]]] = label
             if not np.isnan(targets[pupil][untaught]).all():
                 fits[pupil] = _fit_view(features[pupil], targets[pupil], labelled)
     views, held_out = zip(*fits)
@@ -208,6 +247,16 @@ def _knots(measures: np.ndarray) -> np.ndarray:
     return np.quantile(measures, _KNOT_QUANTILES, axis=0) if len(measures) else np.zeros((1, 1))
 
 
+def _in_order(measures: pa.Table) -> pa.RecordBatch:
+    columns = [column.combine_chunks() for column in measures.sort_by("fingerprint").columns]
+    return pa.record_batch(columns, schema=measures.schema)
+
+
+def _features(measures: pa.RecordBatch, knots: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    content, layout = _matrix(measures["content"]), _matrix(measures["layout"])
+    return _view_features(content, layout, Ragged.from_arrow(measures["categories"]), knots)
+
+
 def _view_features(
     content: np.ndarray, layout: np.ndarray, categories: Ragged, knots: tuple[np.ndarray, np.ndarray]
 ) -> list[np.ndarray]:

@@ -54,6 +54,21 @@ def test_held_out_documents_are_judged_rightly_from_a_bounded_sample(spark, medi
     assert np.mean([quality == keep for quality, keep in verdicts]) > 0.97 and 0 < sum(model.pseudo_labels) <= 800
 
 
+def test_the_surest_of_all_unlabelled_documents_teach_their_rare_sources(spark):
+    author = Author(19)
+    good = [author.prose(12) for _ in range(660)]
+    # Made-up spam.
+    junk = [f"{author.phrase(2).upper()}!!! " * 30 for _ in range(60)]
+    rare = ["north", "south", "west"]
+    texts = [(text, "common") for text in junk + good] + [(junk[0], source) for source in rare]
+    docs = documents(spark, [(doc_id, *page) for doc_id, page in enumerate(texts)], ", source string")
+    labels = labels_of(spark, [(doc_id, int(doc_id >= 60)) for doc_id in range(120)])
+    model = train_quality_model(docs, labels, metadata=["source"], max_unlabelled=24)
+    probes = documents(spark, [(1, junk[1], source) for source in (*rare, "unseen")], ", source string")
+    scores = dict(results(score_quality(probes, model), "source", "metadata_score"))
+    assert all(scores[source] < scores["unseen"] for source in rare) and max(model.pseudo_labels) <= 24
+
+
 def test_odd_rows_get_defined_scores(spark):
     author = Author(18)
     good = [(doc_id, author.prose(author.rng.randint(3, 80))) for doc_id in range(80)]
