@@ -2,11 +2,13 @@ import random
 import string
 import unicodedata
 
+from docketbell.plans.identity import candidates, comparisons
 from docketbell.plans.identity.linkage import learn_party_matches
 from docketbell.plans.identity.parties import merge_duplicate_parties
 from docketbell.plans.identity.spelling import similar_party_names
 from docketbell.plans.quality.names import repair_name_encoding
 from docketbell.sources.database import Database
+from docketbell.sources.storage import stage
 from tests.support import assert_matches_sql, assert_same_rows, rows, write_tables
 
 
@@ -138,3 +140,17 @@ def test_matching_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_
     assert len({pair[:2] for pair in scored}) == len(scored) > 0
     assert all(0 <= probability <= 1 for *_, probability in scored)
     assert learn_party_matches(spark, empty_dir).isEmpty()
+
+
+def test_matching_broadcasts_nothing_that_grows_with_the_parties(spark, tmp_path, monkeypatch, capsys):
+    def explain_and_stage(frame):
+        frame.explain()
+        return stage(frame)
+
+    for module in (candidates, comparisons):
+        monkeypatch.setattr(module, "stage", explain_and_stage)
+    # A made-up person, entered twice.
+    data_dir = write_tables(tmp_path, parties=[(1, "Daniel", "Okafor"), (2, "Daneil", "Okafor")])
+    assert rows(learn_party_matches(spark, data_dir), "party_id_a", "party_id_b") == [(1, 2)]
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
