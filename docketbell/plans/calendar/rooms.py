@@ -5,31 +5,39 @@ from pyspark.sql import functions as F
 
 from docketbell.jobs import job
 from docketbell.operators.lookups import decode_rooms
-from docketbell.operators.ordering import number_rows
+from docketbell.operators.ordering import number_rows, number_small_groups
+from docketbell.operators.partitioning import groups_fit_tasks, tasks_for
 from docketbell.plans.reminders.pairing import describe_hearings, join_sessions
 from docketbell.sources.database import Database, Tables
 from docketbell.sources.day_folders import DayFolders
 from docketbell.sources.storage import output_folder
 
 ROOM_DAY = ["room_code", "hearing_date"]
+CALLING_ORDER = ["start_at", "case_number", "hearing_id"]
 
 
 def docket_entries(court: Tables) -> DataFrame:
-    """Every hearing with its `docket_position`, in order of day, room and position."""
+    """Every hearing with its `docket_position`, in order of day, room and position.
+
+    Dockets are numbered whole, unless one room's day is too much for a task; then they are numbered in slices.
+    """
     docket = ["hearing_date", "room_code"]
     shown = ["start_at", "case_number", "hearing_type", "court_room", "judge_name"]
     hearings = describe_hearings(court, court.calendar.join(court.cases, "case_id"))
     entries = hearings.select("hearing_id", *docket, *shown)
-    entries = number_rows(entries, docket, ["start_at", "case_number", "hearing_id"], "docket_position")
+    small = groups_fit_tasks(join_sessions(court.calendar, court.sessions), docket, "hearing_id")
+    number = number_small_groups if small else number_rows
+    entries = number(entries, docket, CALLING_ORDER, "docket_position", tasks_for(court.hearings))
     return entries.select("hearing_id", *docket, "docket_position", *shown)
 
 
 @job
 def daily_docket(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Publish each room's numbered list of hearings, one folder per day."""
-    entries = docket_entries(Database(spark, data_dir))
+    entries = docket_entries(Database(spark, data_dir).snapshot())
     dockets = DayFolders(spark, f"{output_folder(spark, out_dir)}/dockets", "hearing_date", entries.schema.toDDL())
-    dockets.replace_all(entries, "room_code", "docket_position")
+    # This is the order of the positions, in terms that let Spark see that the rows are sorted already.
+    dockets.replace_all(entries, "room_code", *CALLING_ORDER)
     return dockets.read()
 
 

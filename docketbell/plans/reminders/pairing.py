@@ -103,7 +103,7 @@ def with_run_date(reminders: DataFrame) -> DataFrame:
 
 def describe_hearings(court: Tables, hearings: DataFrame) -> DataFrame:
     """Add each hearing's session, type and room description, dropping hearings without a stored session or type."""
-    return join_sessions(join_hearing_types(hearings, court.hearing_types), decode_rooms(court.sessions, court.lookups))
+    return _spell_out(court, join_sessions(hearings, court.sessions))
 
 
 def appearances(court: Tables, hearings: DataFrame) -> DataFrame:
@@ -147,3 +147,8 @@ def calendar_reminders(court: Tables, hearings: DataFrame, contacts: DataFrame |
     if contacts is None:
         contacts = join_phones(join_first_defendant(court.cases, court.case_parties), distinct_entries(court.phones))
     return with_run_date(project_reminders(join_hearings(contacts, appearances(court, hearings))))
+
+
+def _spell_out(court: Tables, hearings: DataFrame) -> DataFrame:
+    """Add the descriptions of type and room. They are long, so they come after the shuffles wherever they can."""
+    return decode_rooms(join_hearing_types(hearings, court.hearing_types), court.lookups)

@@ -1,9 +1,12 @@
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
+import pytest
 
+from docketbell.operators import ordering
 from docketbell.plans.calendar.conflicts import defendant_conflicts
 from docketbell.plans.calendar.rooms import daily_docket
 from docketbell.plans.changes.edits import merge_hearing_changes
@@ -11,8 +14,9 @@ from docketbell.plans.changes.extracts import compare_extracts
 from docketbell.plans.changes.follow_up import refresh_reminder_lists
 from docketbell.plans.messaging.outbox import reminder_outbox
 from docketbell.plans.reminders.publishing import backfill_reminders, published_lists
+from docketbell.settings import TASK_ROWS
 from tests.scenarios import TODAY, at, scenario_tables
-from tests.support import assert_matches_sql, assert_same_rows, data_files, rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, data_files, rows, settings, task_loads, write_tables
 
 NOON = datetime(2024, 3, 4, 12, tzinfo=UTC)
 
@@ -41,6 +45,25 @@ def test_docket_files_are_in_calling_order(spark, awkward_dir, out_dir):
     assert len(entries) > 50 and entries == sorted(entries)
 
 
+@pytest.mark.parametrize(("rooms", "saved_copies"), [(60, 0), (1, 1)])
+def test_dockets_are_numbered_in_small_tasks_and_saved_only_if_crowded(spark, tmp_path, out_dir, rooms, saved_copies):
+    calendar = {
+        "sessions": [(key, f"R{key}", None) for key in range(rooms)],
+        "hearings": [(key, 1 + key % 2, key % rooms, 1, at(7, f"09:{key % 59:02}")) for key in range(3000)],
+    }
+    data_dir = write_tables(tmp_path / "in", **scenario_tables() | calendar)
+    with (
+        settings(spark, {TASK_ROWS: 500, "spark.sql.shuffle.partitions": 2}),
+        patch.object(ordering, "stage_sorted", wraps=ordering.stage_sorted) as save,
+        task_loads(spark) as loads,
+    ):
+        assert assert_matches_sql(daily_docket(spark, data_dir, out_dir=out_dir), daily_docket, data_dir) == 3000
+    assert save.call_count == saved_copies and max(loads) < 750
+    files = sorted(data_files(out_dir))
+    entries = [entry for file in files for entry in rows(pq.ParquetFile(file).read(), "room_code", "docket_position")]
+    assert entries == sorted(entries)
+
+
 def test_merging_a_feed_again_changes_nothing(spark, awkward, awkward_dir, tmp_path, out_dir):
     once = rows(merge_hearing_changes(spark, awkward_dir, out_dir=out_dir))
     again = write_tables(tmp_path / "again", **awkward | {"hearings": [row[:5] for row in once]})
