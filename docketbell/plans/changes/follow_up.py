@@ -7,8 +7,9 @@ from docketbell.functions.columns import first_match
 from docketbell.functions.dates import run_date, shift_days
 from docketbell.jobs import job
 from docketbell.operators.joins import join_groups
+from docketbell.operators.partitioning import tasks_for
 from docketbell.plans.changes.edits import apply_winners, is_delete, winning_changes
-from docketbell.plans.reminders.pairing import reminders_for, with_run_date
+from docketbell.plans.reminders.pairing import calendar_reminders, defendant_contacts
 from docketbell.plans.reminders.publishing import publish_missing_lists
 from docketbell.settings import LEAD_DAYS
 from docketbell.sources.database import DAY_COLUMN, Database, Tables
@@ -16,7 +17,7 @@ from docketbell.sources.day_folders import DayFolders, days_in
 from docketbell.sources.storage import output_folder, stage
 
 
-def refresh_lists(court: Tables, changes: DataFrame, lists: DayFolders) -> DataFrame:
+def refresh_lists(court: Tables, changes: DataFrame, lists: DayFolders, contacts: DataFrame | None = None) -> DataFrame:
     """Rewrite the published lists that the edits alter, and return the rows `added` and `removed`.
 
     Only the dates that an edit leaves or lands on are made again. They are compared with what is published, so a run
@@ -26,16 +27,19 @@ def refresh_lists(court: Tables, changes: DataFrame, lists: DayFolders) -> DataF
     old_starts = court.hearings.join(winners, "hearing_id", "left_semi").select("start_at")
     touched = days_in(old_starts.union(winners.where(~is_delete()).select("start_at")), run_date("start_at"))
 
-    calendar = apply_winners(court.calendar.where(shift_days(DAY_COLUMN, -LEAD_DAYS).isin(touched)), winners)
-    fresh = with_run_date(reminders_for(court, calendar))
+    edited = apply_winners(court.calendar.where(shift_days(DAY_COLUMN, -LEAD_DAYS).isin(touched)), winners)
+    calendar = stage(edited.drop("last_change_id"))
+    fresh = calendar_reminders(court, calendar, contacts)
     sides = fresh.withColumn("fresh", F.lit(True)).unionByName(lists.read(touched).withColumn("fresh", F.lit(False)))
+    # Ranges bring equal rows together and each day as well, so one shuffle serves comparing and rewriting.
+    sides = sides.repartitionByRange(2 * tasks_for(calendar), *fresh.columns)
     difference = first_match({"added": F.bool_and("fresh"), "removed": ~F.bool_or("fresh")})
     compared = stage(sides.groupBy(*fresh.columns).agg(difference.alias("difference")))
 
     differences = compared.dropna(subset=["difference"]).select("difference", *fresh.columns)
     if stale := days_in(differences, "as_of"):
         current = compared.where(F.col("as_of").isin(stale) & ~F.col("difference").eqNullSafe("removed"))
-        lists.replace_days(current.drop("difference"), stale)
+        lists.replace_days(current.drop("difference"), stale, gathered=True)
     return differences
 
 
@@ -46,8 +50,10 @@ def refresh_reminder_lists(spark: SparkSession, data_dir: str, *, out_dir: str |
     Lists of the stored calendar that were never published in `out_dir` are published first.
     """
     court = Database(spark, data_dir).snapshot()
-    lists = publish_missing_lists(spark, court, output_folder(spark, out_dir))
-    return refresh_lists(court, court.hearing_changes, lists)
+    out_dir = output_folder(spark, out_dir)
+    contacts = stage(defendant_contacts(court))
+    lists = publish_missing_lists(spark, court, out_dir, contacts=contacts)
+    return refresh_lists(court, court.hearing_changes, lists, contacts)
 
 
 def notices_due(court: Tables) -> DataFrame:

@@ -72,7 +72,7 @@ def codefendant_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     codefendants = pairing.join_codefendants(court.cases, court.case_parties)
     contacts = stage(pairing.join_phones(codefendants, pairing.distinct_entries(court.phones)))
     # Most cases have no co-defendant, so their hearings are dropped before any work is done on them.
-    return pairing.calendar_reminders(court, matching_rows(court.hearings, contacts, ["case_id"]), contacts)
+    return pairing.calendar_reminders(court, stage(matching_rows(court.hearings, contacts, ["case_id"])), contacts)
 
 
 def count_reminders(court: Tables) -> DataFrame:

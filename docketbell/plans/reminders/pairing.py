@@ -17,6 +17,7 @@ from docketbell.functions.names import is_defendant
 from docketbell.functions.phones import is_listed_type
 from docketbell.operators.joins import matching_rows
 from docketbell.operators.lookups import decode_rooms
+from docketbell.operators.partitioning import groups_fit_tasks, tasks_for
 from docketbell.settings import LEAD_DAYS, TEXTABLE_TYPES
 from docketbell.sources.database import DAY_COLUMN, Tables
 
@@ -108,7 +109,17 @@ def describe_hearings(court: Tables, hearings: DataFrame) -> DataFrame:
 
 def appearances(court: Tables, hearings: DataFrame) -> DataFrame:
     """The distinct appearances among `hearings`, with the `hearing_count` of each."""
-    return describe_hearings(court, hearings).groupBy(*APPEARANCE).agg(F.count("*").alias("hearing_count"))
+    return _fold(describe_hearings(court, hearings))
+
+
+def calendar_appearances(court: Tables, hearings: DataFrame) -> DataFrame:
+    """The `appearances` in much of the calendar, folded in tasks of bounded size. This reads `hearings` thrice.
+
+    One shuffle by case serves both the folding and a later join on `case_id`. If a case is too much for one task, the
+    hearings are dealt by case and start instead, and that join gets a shuffle of its own, which Spark can split.
+    """
+    keys = ["case_id"] if groups_fit_tasks(hearings, ["case_id"], "hearing_id") else ["case_id", "start_at"]
+    return _fold(_spell_out(court, join_sessions(hearings, court.sessions).repartition(tasks_for(hearings), *keys)))
 
 
 def distinct_entries(phones: DataFrame, types: Sequence[str] = TEXTABLE_TYPES) -> DataFrame:
@@ -117,6 +128,12 @@ def distinct_entries(phones: DataFrame, types: Sequence[str] = TEXTABLE_TYPES) -
     return entries.agg(F.count("*").alias("entry_count"))
 
 
+def defendant_contacts(court: Tables) -> DataFrame:
+    """Each case with every distinct textable entry of its first defendant."""
+    contacts = join_phones(join_first_defendant(court.cases, court.case_parties), distinct_entries(court.phones))
+    return contacts.select("case_id", "case_party_id", "case_number", "phone_type", "phone_number")
+
+
 def phones_concerned(court: Tables, hearings: DataFrame) -> DataFrame:
     """The phone entries of some hearings' first defendants, so that nobody else's are parsed or grouped."""
     defendants = join_hearings(court.cases, hearings).select(F.col("first_defendant_id").alias("party_id"))
@@ -145,10 +162,14 @@ def calendar_reminders(court: Tables, hearings: DataFrame, contacts: DataFrame |
     Defendants meet their phones first, so that hearings, the largest table, pass through only one large join.
     """
     if contacts is None:
-        contacts = join_phones(join_first_defendant(court.cases, court.case_parties), distinct_entries(court.phones))
-    return with_run_date(project_reminders(join_hearings(contacts, appearances(court, hearings))))
+        contacts = defendant_contacts(court)
+    return with_run_date(project_reminders(join_hearings(contacts, calendar_appearances(court, hearings))))
 
 
 def _spell_out(court: Tables, hearings: DataFrame) -> DataFrame:
     """Add the descriptions of type and room. They are long, so they come after the shuffles wherever they can."""
     return decode_rooms(join_hearing_types(hearings, court.hearing_types), court.lookups)
+
+
+def _fold(described: DataFrame) -> DataFrame:
+    return described.groupBy(*APPEARANCE).agg(F.count("*").alias("hearing_count"))

@@ -61,19 +61,23 @@ def export_daily_reminders(
 
 
 def publish_missing_lists(
-    spark: SparkSession, court: Tables, out_dir: str, days_per_step: int = DAYS_PER_STEP
+    spark: SparkSession,
+    court: Tables,
+    out_dir: str,
+    days_per_step: int = DAYS_PER_STEP,
+    contacts: DataFrame | None = None,
 ) -> DayFolders:
     """Publish the list of each run date that is not yet recorded as complete.
 
     Dates are taken in steps and recorded after each. Smaller steps lose less work to a stop, but every step reads
-    the cases and phones again.
+    the cases and phones again, unless they are given as staged `contacts`.
     """
     lists = published_lists(spark, out_dir)
     completed = BatchLog(spark, f"{out_dir}/completed_dates", "as_of date")
     as_of = shift_days(DAY_COLUMN, -LEAD_DAYS)
     pending = sorted(set(days_in(court.calendar, as_of)).difference(days_in(completed.read(), "as_of")))
     for dates in map(list, batched(pending, days_per_step)):
-        lists.replace_days(calendar_reminders(court, court.calendar.where(as_of.isin(dates))), dates)
+        lists.replace_days(calendar_reminders(court, court.calendar.where(as_of.isin(dates)), contacts), dates)
         completed.append(spark.range(1, numPartitions=1).select(F.explode(F.lit(dates)).alias("as_of")))
     return lists
 

@@ -50,13 +50,16 @@ class DayFolders:
         """Make `rows`, which must come sorted by day and then by `order`, the whole content in that order."""
         self._write(rows.sortWithinPartitions(self.day_column, *order), "static")
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make `rows`, which must not be read from here, the content of `days`. A day without rows is emptied."""
+    def replace_days(self, rows: DataFrame, days: Collection[date], *, gathered: bool = False) -> None:
+        """Make `rows`, which must not be read from here, the content of `days`. A day without rows is emptied.
+
+        Rows that are `gathered` by day already make few files as they are, and are written without a shuffle.
+        """
         if published := self.days().intersection(days):
             nothing = no_rows(self.spark, self.ddl).drop(self.day_column)
             for day in published.difference(days_in(rows, self.day_column)):
                 nothing.write.mode("overwrite").parquet(self._folder(day))
-        self._write(rows.hint("rebalance", self.day_column), "dynamic")
+        self._write(rows if gathered else rows.hint("rebalance", self.day_column), "dynamic")
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows to their days in a `batch` subfolder, which a replay of the batch replaces."""

@@ -95,10 +95,11 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 
 @contextmanager
-def task_loads(spark: SparkSession) -> Iterator[list[int]]:
+def task_loads(spark: SparkSession, *, written: bool = False) -> Iterator[list[int]]:
     """After the block, the list holds how many shuffled rows each of its tasks read, from an event log of its own.
 
-    Small partitions are left unmerged meanwhile, so a task is large only if its keys are.
+    Small partitions are left unmerged meanwhile, so a task is large only if its keys are. With `written`, the list
+    holds the rows that each task put into a shuffle instead.
     """
     context, java, loads = spark.sparkContext._jsc.sc(), spark._jvm, []
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -115,7 +116,8 @@ def task_loads(spark: SparkSession) -> Iterator[list[int]]:
             log.stop()
         with Path(folder, "tasks").open(encoding="utf-8") as lines:
             metrics = [json.loads(line).get("Task Metrics") for line in lines if "SparkListenerTaskEnd" in line]
-    loads += [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics if task]
+    side, figure = ("Write", "Shuffle Records Written") if written else ("Read", "Total Records Read")
+    loads += [task[f"Shuffle {side} Metrics"][figure] for task in metrics if task]
 
 
 class Stopped(Exception):

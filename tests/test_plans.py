@@ -13,7 +13,7 @@ from docketbell.operators.joins import join_groups
 from docketbell.plans.reminders.daily import hearing_reminders, verify_reminder_counts
 from docketbell.settings import HOT_GROUP_ROWS
 from tests.scenarios import TODAY, at, scenario_tables
-from tests.support import final_plan, rows, settings, task_loads, write_tables
+from tests.support import assert_matches_sql, final_plan, rows, settings, task_loads, write_tables
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -38,6 +38,19 @@ def crowded_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("crowded"), **scenario_tables() | crowd)
 
 
+def busy_calendar(folder, cases):
+    """Made-up tables with 6000 hearings on three days, each giving one reminder, and a cancellation on each day."""
+    noon = at(0, "12:00").replace(tzinfo=UTC)
+    busy = {
+        "cases": [(key, str(key), key, "CRIMINAL", None) for key in range(cases)],
+        "case_parties": [(key, key, key, "DEFENDANT") for key in range(cases)],
+        "phones": [(key, key, "CELL", f"290{key:07}") for key in range(cases)],
+        "hearings": [(n, n % cases, 1, 1, at(7 + n % 3, "09:00") + timedelta(seconds=n)) for n in range(6000)],
+        "hearing_changes": [(key, key, "delete", noon, noon, *[None] * 4) for key in range(3)],
+    }
+    return write_tables(folder, **scenario_tables() | busy)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -85,6 +98,13 @@ def test_no_task_sweeps_much_of_one_defendants_crowded_hour(spark, tmp_path):
     assert max(loads) < 15_000
 
 
+def test_a_refresh_shuffles_a_hearing_twice_to_publish_and_thrice_to_revise(spark, tmp_path):
+    data_dir, refresh = busy_calendar(tmp_path, cases=100), all_jobs()["refresh_reminder_lists"]
+    with task_loads(spark, written=True) as loads:
+        assert assert_matches_sql(refresh(spark, data_dir), refresh, data_dir) == 3
+    assert sum(loads) < 5.5 * 6000
+
+
 def test_the_sample_is_cut_down_before_it_is_shuffled(spark, small_dir):
     plan = final_plan(all_jobs()["sample_hearings_for_review"](spark, small_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
