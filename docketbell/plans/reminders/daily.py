@@ -10,6 +10,7 @@ from docketbell.functions.dates import court_today, date_of, run_date
 from docketbell.jobs import job
 from docketbell.operators.joins import join_groups, matching_rows
 from docketbell.operators.ordering import number_rows
+from docketbell.operators.partitioning import tasks_for
 from docketbell.plans.reminders import pairing
 from docketbell.settings import EXTRACT_DATE, LEAD_DAYS, TEXTABLE_TYPES
 from docketbell.sources.database import Database, Tables
@@ -62,7 +63,7 @@ def order_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily list with each row's `list_position` in the sending order."""
     court = Database(spark, data_dir)
     reminders = pairing.calendar_reminders(court, court.hearings)
-    return number_rows(reminders, ["as_of"], pairing.SENDING_ORDER, "list_position")
+    return number_rows(reminders, ["as_of"], pairing.SENDING_ORDER, "list_position", tasks_for(court.hearings))
 
 
 @job

@@ -11,7 +11,7 @@ from docketbell.jobs import all_jobs
 from docketbell.operators import ordering
 from docketbell.operators.joins import join_groups
 from docketbell.plans.reminders.daily import hearing_reminders, verify_reminder_counts
-from docketbell.settings import HOT_GROUP_ROWS
+from docketbell.settings import HOT_GROUP_ROWS, TASK_ROWS
 from tests.scenarios import TODAY, at, scenario_tables
 from tests.support import assert_matches_sql, final_plan, rows, settings, task_loads, write_tables
 
@@ -51,6 +51,20 @@ def busy_calendar(folder, cases):
     return write_tables(folder, **scenario_tables() | busy)
 
 
+def largest_task(spark, name, data_dir, partitions):
+    """The most rows that one task of a job reads in a session with so many partitions, given a right result."""
+    job = all_jobs()[name]
+    miniature = {
+        TASK_ROWS: 500,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": partitions,
+    }
+    with settings(spark, miniature), task_loads(spark) as loads:
+        assert assert_matches_sql(job(spark, data_dir), job, data_dir) > 0
+    return max(loads)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -105,6 +119,11 @@ def test_a_refresh_shuffles_a_hearing_twice_to_publish_and_thrice_to_revise(spar
     assert sum(loads) < 5.5 * 6000
 
 
+@pytest.mark.parametrize(("cases", "partitions"), [(1000, 2), (1, 16)])
+def test_lists_are_folded_and_ordered_in_small_tasks(spark, tmp_path, cases, partitions):
+    assert largest_task(spark, "order_reminders", busy_calendar(tmp_path, cases), partitions) < 1000
+
+
 def test_the_sample_is_cut_down_before_it_is_shuffled(spark, small_dir):
     plan = final_plan(all_jobs()["sample_hearings_for_review"](spark, small_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
