@@ -86,7 +86,7 @@ def count_reminders(court: Tables) -> DataFrame:
     contacts = join_groups(pairing.join_first_defendant(court.cases, court.case_parties), per_party, ["party_id"])
     as_of = run_date("start_at").alias("as_of")
     listed = (
-        pairing.join_hearings(contacts, pairing.appearances(court, court.hearings))
+        pairing.join_hearings(contacts, pairing.calendar_appearances(court, court.hearings))
         .groupBy(as_of)
         .agg(
             F.sum(F.col("hearing_count") * F.col("entries")).alias("paired_rows"),
