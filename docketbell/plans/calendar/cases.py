@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docketbell.functions.dates import date_of, month_of
 from docketbell.jobs import job
 from docketbell.operators.ordering import OrderedGroups
+from docketbell.operators.partitioning import groups_fit_tasks, tasks_for
 from docketbell.operators.quantiles import exact_percentiles
 from docketbell.settings import EXTRACT_DATE, LEAD_DAYS
 from docketbell.sources.database import Database, Tables
@@ -66,8 +67,12 @@ def case_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_daily_runs(calendar: DataFrame, min_days: int) -> DataFrame:
     """One row per unbroken stretch of at least `min_days` dates; a free weekend day ends a stretch too."""
+    tasks, case_day = tasks_for(calendar), ["case_id", "hearing_date"]
+    # If a case is too much for one task, hearings are counted where they are read instead.
+    if groups_fit_tasks(calendar, ["case_id"], "hearing_id"):
+        calendar = calendar.repartition(tasks, *case_day)
     # With one row per case and date, the calendar's length bounds each window.
-    days = calendar.groupBy("case_id", "hearing_date").count()
+    days = calendar.groupBy(*case_day).count().repartition(tasks, "case_id")
     run = F.unix_date("hearing_date") - F.row_number().over(Window.partitionBy("case_id").orderBy("hearing_date"))
     runs = (
         days.withColumn("run", run)

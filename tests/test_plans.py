@@ -129,6 +129,11 @@ def test_reminders_are_counted_in_small_tasks(spark, tmp_path, cases, partitions
     assert largest_task(spark, "verify_reminder_counts", busy_calendar(tmp_path, cases), partitions) < 1000
 
 
+@pytest.mark.parametrize(("cases", "partitions"), [(1000, 2), (1, 16)])
+def test_daily_runs_are_found_in_small_tasks(spark, tmp_path, cases, partitions):
+    assert largest_task(spark, "daily_hearing_runs", busy_calendar(tmp_path, cases), partitions) < 1000
+
+
 def test_the_sample_is_cut_down_before_it_is_shuffled(spark, small_dir):
     plan = final_plan(all_jobs()["sample_hearings_for_review"](spark, small_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
